@@ -89,8 +89,14 @@ def is_gzip(path: Column) -> Column:
 
 
 def decoded_bytes(path: Column, content: Column) -> Column:
-    """File bytes after gzip decompression of ``.gz`` paths."""
-    return F.when(is_gzip(path), gunzip(content)).otherwise(content)
+    """File bytes after gzip decompression of ``.gz`` paths.
+
+    Python UDFs are evaluated for every row whatever the surrounding
+    condition, so only ``.gz`` rows hand their bytes to Python; the others
+    pass NULL and keep their content on the JVM side.
+    """
+    gz = is_gzip(path)
+    return F.when(gz, gunzip(F.when(gz, content))).otherwise(content)
 
 
 def decode_text(data: Column) -> Column:
