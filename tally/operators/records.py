@@ -45,6 +45,21 @@ MATRIX_REJECT_REASONS = ["field_count", "bad_index", "bad_value", "out_of_range"
 MATRIX_SIZE = 1000
 
 
+def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add computed columns that later filters cannot inline.
+
+    Filters are pushed below projections with every alias substituted, so a
+    ``where(status == ...)`` over a projected parse would run the split and
+    number checks again inside the filter, once per reference. Emitting the
+    columns through a one-element ``inline`` (a Generate node, which
+    predicates on its output are not pushed through) evaluates them exactly
+    once per row and stays inside whole-stage code generation.
+    """
+    struct = F.struct(*[c.alias(name) for name, c in columns.items()])
+    keep = [c for c in df.columns if not c.startswith("_")]
+    return df.select(*keep, F.inline(F.array(struct)))
+
+
 def _is_header(header: str) -> Column:
     return (F.col("offset") == 0) & F.col("line").contains(header)
 
@@ -53,8 +68,8 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """Add ``customer_id``, ``product_id``, ``quantity`` (INT) and ``status``."""
     fields = split_fields(F.col("line"))
     parsed = lines.withColumn("_f", fields)
-    quantity_text = java_trim(field(F.col("_f"), 2))
-    quantity = parse_int(quantity_text)
+    parsed = parsed.withColumn("_q", parse_int(java_trim(field(F.col("_f"), 2))))
+    quantity = F.col("_q")
     n = F.size("_f")
     status = (
         F.when(_is_header(SALES_HEADER), F.lit(HEADER))
@@ -62,13 +77,12 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
         .when(quantity.isNull(), F.lit("bad_quantity"))
         .otherwise(F.lit(ACCEPTED))
     )
-    return parsed.select(
-        *[c for c in lines.columns],
-        java_trim(field(F.col("_f"), 0)).alias("customer_id"),
-        java_trim(field(F.col("_f"), 1)).alias("product_id"),
-        quantity.alias("quantity"),
-        status.alias("status"),
-    )
+    return evaluate_once(parsed, {
+        "customer_id": java_trim(field(F.col("_f"), 0)),
+        "product_id": java_trim(field(F.col("_f"), 1)),
+        "quantity": quantity,
+        "status": status,
+    })
 
 
 def parse_txn_lines(lines: DataFrame) -> DataFrame:
@@ -88,16 +102,15 @@ def parse_txn_lines(lines: DataFrame) -> DataFrame:
         .when(amount.isNull(), F.lit("amount_overflow"))
         .otherwise(F.lit(ACCEPTED))
     )
-    return parsed.select(
-        *[c for c in lines.columns],
-        java_trim(field(F.col("_f"), 0)).alias("transaction_id"),
-        java_trim(field(F.col("_f"), 1)).alias("product_id"),
-        java_trim(field(F.col("_f"), 2)).alias("category"),
-        F.col("_q").alias("quantity"),
-        F.col("_p").alias("price"),
-        amount.alias("amount"),
-        status.alias("status"),
-    )
+    return evaluate_once(parsed, {
+        "transaction_id": java_trim(field(F.col("_f"), 0)),
+        "product_id": java_trim(field(F.col("_f"), 1)),
+        "category": java_trim(field(F.col("_f"), 2)),
+        "quantity": F.col("_q"),
+        "price": F.col("_p"),
+        "amount": amount,
+        "status": status,
+    })
 
 
 def parse_matrix_lines(lines: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -124,13 +137,12 @@ def parse_matrix_lines(lines: DataFrame, max_rows: int | None = None) -> DataFra
         .when(~in_range, F.lit("out_of_range"))
         .otherwise(F.lit(ACCEPTED))
     )
-    return parsed.select(
-        *[c for c in lines.columns],
-        F.col("_r").alias("row"),
-        F.col("_c").alias("col"),
-        F.col("_v").alias("v"),
-        status.alias("status"),
-    )
+    return evaluate_once(parsed, {
+        "row": F.col("_r"),
+        "col": F.col("_c"),
+        "v": F.col("_v"),
+        "status": status,
+    })
 
 
 def fail_on(status: Column, bad: list[str], message: str, value: Column) -> Column:

@@ -187,3 +187,91 @@ def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, o
     distinct_lines(rejects(pa, "A").unionByName(rejects(pb, "B"))).write.mode("errorifexists").parquet(
         quarantine_path)
     write_kv(_ij(multiply(by_row(clean_cells(pa)), clean_cells(pb))), output_path, ["i", "j"], "v")
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------------
+# Indices: untrimmed optional sign and ASCII digits in 32-bit range; value: the
+# trimmed third field, a finite decimal; the last line by (path, offset) wins.
+
+JAVA_TRIM_RE = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+
+
+def _parsed_matrix_sql(table: str, name: str, max_rows: str) -> str:
+    return f"""
+SELECT '{name}' AS matrix, path, "offset", line, r AS "row", c AS col, v,
+       CASE WHEN len(f) < 3 THEN 'field_count'
+            WHEN r IS NULL OR c IS NULL THEN 'bad_index'
+            WHEN v IS NULL THEN 'bad_value'
+            WHEN r < 0 OR r >= {max_rows} OR c < 0 OR c > 999 THEN 'out_of_range'
+            ELSE 'accepted' END AS status
+FROM (SELECT *, CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS r,
+                CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS c,
+                CASE WHEN regexp_full_match(vt, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                      AND isfinite(TRY_CAST(vt AS DOUBLE)) THEN TRY_CAST(vt AS DOUBLE) END AS v
+      FROM (SELECT *, regexp_replace(f[3], '{JAVA_TRIM_RE}', '', 'g') AS vt
+            FROM (SELECT DISTINCT path, "offset", line, string_split(rtrim(line, ','), ',') AS f FROM {table})))
+"""
+
+
+PARSED_A_SQL = _parsed_matrix_sql("mat_a_lines", "A", "2147483647")
+PARSED_A_SHAPE_SQL = _parsed_matrix_sql("mat_a_lines", "A", "1000")
+PARSED_B_SQL = _parsed_matrix_sql("mat_b_lines", "B", "1000")
+
+
+def _cells_sql(parsed: str) -> str:
+    return f"""
+SELECT matrix, "row", col, v FROM (
+  SELECT *, row_number() OVER (PARTITION BY "row", col ORDER BY path DESC, "offset" DESC) AS rn
+  FROM ({parsed}) WHERE status = 'accepted') WHERE rn = 1
+"""
+
+
+def _product_sql(a_parsed: str) -> str:
+    return f"""
+SELECT a."row" AS i, b.col AS j, sum(a.v * b.v) AS v
+FROM ({_cells_sql(a_parsed)}) a JOIN ({_cells_sql(PARSED_B_SQL)}) b ON a.col = b."row"
+GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0
+"""
+
+
+MATRIX_MULTIPLY_CHECKED_SQL = _product_sql(PARSED_A_SQL)
+MATRIX_MULTIPLY_REFERENCE_SHAPE_SQL = _product_sql(PARSED_A_SHAPE_SQL)
+MATRIX_CELLS_SQL = f"{_cells_sql(PARSED_A_SQL)} UNION ALL {_cells_sql(PARSED_B_SQL)}"
+
+MATRIX_LINE_REJECTS_SQL = f"""
+SELECT matrix, path, "offset", line, status AS reason
+FROM ({PARSED_A_SQL} UNION ALL {PARSED_B_SQL}) WHERE status <> 'accepted'
+"""
+
+MATRIX_ROW_SUMS_SQL = f"""
+SELECT matrix, "row", sum(v) AS total, count(*) AS cells FROM ({MATRIX_CELLS_SQL}) GROUP BY 1, 2
+"""
+
+MATRIX_COLUMN_SUMS_SQL = f"""
+SELECT matrix, col, sum(v) AS total, count(*) AS cells FROM ({MATRIX_CELLS_SQL}) GROUP BY 1, 2
+"""
+
+MATRIX_NORMS_SQL = f"""
+SELECT matrix, count(*) AS cells, count(*) FILTER (WHERE v <> 0) AS nonzero, count(DISTINCT "row") AS "rows",
+       max(abs(v)) AS max_abs, sqrt(sum(v * v)) AS frobenius
+FROM ({MATRIX_CELLS_SQL}) GROUP BY matrix
+"""
+
+MATRIX_SQUARE_SQL = f"""
+SELECT x."row" AS i, y.col AS j, sum(x.v * y.v) AS v
+FROM ({_cells_sql(PARSED_B_SQL)}) x JOIN ({_cells_sql(PARSED_B_SQL)}) y ON x.col = y."row"
+GROUP BY 1, 2 HAVING sum(x.v * y.v) <> 0
+"""
+
+MATRIX_GRAM_SQL = f"""
+SELECT x.col AS k, y.col AS l, sum(x.v * y.v) AS g
+FROM ({_cells_sql(PARSED_A_SQL)}) x JOIN ({_cells_sql(PARSED_A_SQL)}) y ON x."row" = y."row"
+GROUP BY 1, 2 HAVING sum(x.v * y.v) <> 0
+"""
+
+PRODUCT_ROW_SUMS_SQL = f"""
+SELECT a."row" AS i, coalesce(sum(a.v * b.s), 0.0) AS s
+FROM ({_cells_sql(PARSED_A_SQL)}) a
+LEFT JOIN (SELECT "row", sum(v) AS s FROM ({_cells_sql(PARSED_B_SQL)}) GROUP BY 1) b ON a.col = b."row"
+GROUP BY 1
+"""

@@ -159,3 +159,72 @@ def quantity_by_product_by_day_job(spark: SparkSession, lines_path: str, output_
     totals = records.groupBy("dt", "product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"), F.count(F.lit(1)).alias("lines"))
     write_by_day(totals, output_path, mode="overwrite")
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------------
+# The line rules stated once: distinct (path, offset) lines, header at offset 0,
+# comma split without quoting (trailing empty fields dropped), trim of
+# U+0000..U+0020, quantity = optional sign and ASCII digits in 32-bit range.
+
+JAVA_TRIM_RE = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+
+PARSED_SALES_SQL = f"""
+WITH l AS (SELECT DISTINCT path, "offset", line, dt, loaded_at FROM sales_lines),
+f AS (SELECT *, string_split(rtrim(line, ','), ',') AS f FROM l),
+t AS (SELECT *, regexp_replace(f[3], '{JAVA_TRIM_RE}', '', 'g') AS qt FROM f)
+SELECT path, "offset", line, dt, loaded_at,
+       regexp_replace(f[1], '{JAVA_TRIM_RE}', '', 'g') AS customer_id,
+       regexp_replace(f[2], '{JAVA_TRIM_RE}', '', 'g') AS product_id,
+       CASE WHEN regexp_full_match(qt, '[+-]?[0-9]+') THEN TRY_CAST(qt AS INTEGER) END AS quantity,
+       CASE WHEN "offset" = 0 AND contains(line, 'CustomerID,ProductID,Quantity') THEN 'header'
+            WHEN len(f) <> 3 THEN 'field_count'
+            WHEN NOT regexp_full_match(qt, '[+-]?[0-9]+') OR TRY_CAST(qt AS INTEGER) IS NULL THEN 'bad_quantity'
+            ELSE 'accepted' END AS status
+FROM t
+"""
+
+SALES_RECORDS_SQL = f"""
+SELECT path, "offset", dt, customer_id, product_id, quantity
+FROM ({PARSED_SALES_SQL}) WHERE status = 'accepted'
+"""
+
+QUANTITY_BY_PRODUCT_CHECKED_SQL = f"""
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM ({SALES_RECORDS_SQL}) GROUP BY product_id
+"""
+
+SALES_LINE_REJECTS_SQL = f"""
+SELECT path, "offset", line, status AS reason
+FROM ({PARSED_SALES_SQL}) WHERE status IN ('field_count', 'bad_quantity')
+"""
+
+SALES_FILE_SUMMARY_SQL = f"""
+SELECT path, any_value(dt) AS dt, any_value(loaded_at) AS loaded_at, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'header') AS headers,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'field_count') AS field_count,
+       count(*) FILTER (WHERE status = 'bad_quantity') AS bad_quantity,
+       count(*) FILTER (WHERE status = 'header') > 0 AS has_header
+FROM ({PARSED_SALES_SQL}) GROUP BY path
+"""
+
+QUANTITY_BY_CUSTOMER_SQL = f"""
+SELECT customer_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM ({SALES_RECORDS_SQL}) GROUP BY customer_id
+"""
+
+QUANTITY_BY_CUSTOMER_PRODUCT_SQL = f"""
+SELECT customer_id, product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM ({SALES_RECORDS_SQL}) GROUP BY customer_id, product_id
+"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, product_id ASC) AS INTEGER) AS rank,
+       product_id, total_quantity
+FROM ({QUANTITY_BY_PRODUCT_CHECKED_SQL}) ORDER BY total_quantity DESC, product_id ASC LIMIT 20
+"""
+
+QUANTITY_BY_PRODUCT_BY_DAY_SQL = f"""
+SELECT dt, product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM ({SALES_RECORDS_SQL}) GROUP BY dt, product_id
+"""

@@ -205,3 +205,58 @@ def word_count_two_inputs_job(spark: SparkSession, first: str, second: str, outp
 def word_count_table_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
     """``word_count`` over a stored line table (Parquet with ``path, offset, line``)."""
     write_kv(count_line_tokens(spark.read.parquet(lines_path)), output_path, ["word"], "cnt")
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------------
+# Used by the tests as an independent statement of each result.
+
+PROSE_LINES_SQL = "SELECT DISTINCT path, \"offset\", line, dt FROM text_lines"
+NOTE_LINES_SQL = "SELECT DISTINCT path, \"offset\", line, dt FROM note_lines"
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({PROSE_LINES_SQL}))
+GROUP BY word
+"""
+
+WORD_COUNT_SPLIT_SQL = f"""
+WITH l AS ({PROSE_LINES_SQL}),
+t AS (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+')) AS word FROM l
+      UNION ALL
+      SELECT '' FROM l WHERE line = '' OR regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]+[^ \\t\\n\\x0B\\f\\r]'))
+SELECT word, count(*) AS cnt FROM t GROUP BY word
+"""
+
+WORD_COUNT_TWO_INPUTS_SQL = f"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({PROSE_LINES_SQL})
+      UNION ALL
+      SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({NOTE_LINES_SQL}))
+GROUP BY word
+"""
+
+WORD_COUNT_BY_FILE_SQL = f"""
+SELECT path, word, count(*) AS cnt
+FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({PROSE_LINES_SQL}))
+GROUP BY path, word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word ASC) AS INTEGER) AS rank, word, cnt
+FROM ({WORD_COUNT_SQL}) ORDER BY cnt DESC, word ASC LIMIT 100
+"""
+
+WORD_FILE_FREQUENCY_SQL = f"""
+SELECT word, count(*) AS files, CAST(sum(cnt) AS BIGINT) AS cnt FROM ({WORD_COUNT_BY_FILE_SQL}) GROUP BY word
+"""
+
+DUPLICATE_TEXT_LINES_SQL = f"""
+SELECT line, count(*) AS occurrences, count(DISTINCT path) AS files
+FROM ({PROSE_LINES_SQL}) GROUP BY line HAVING count(*) >= 2
+"""
+
+BIGRAM_COUNT_SQL = f"""
+WITH t AS (SELECT regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS w FROM ({PROSE_LINES_SQL})),
+p AS (SELECT w[i] AS first, w[i + 1] AS second FROM t, range(1, len(w)) r(i))
+SELECT first, second, count(*) AS cnt FROM p GROUP BY first, second
+"""

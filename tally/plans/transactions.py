@@ -204,3 +204,106 @@ def daily_sales_by_category_job(spark: SparkSession, lines_path: str, output_pat
     totals = records.groupBy("dt", "category").agg(
         F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
     write_by_day(totals, output_path)
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------------
+# Quantity and price: optional sign and ASCII digits in 64-bit range; the
+# amount must fit 64 bits (computed in 128 bits, then narrowed).
+
+JAVA_TRIM_RE = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+
+PARSED_TXNS_SQL = f"""
+WITH l AS (SELECT DISTINCT path, "offset", line, dt, loaded_at FROM txn_lines),
+f AS (SELECT *, string_split(rtrim(line, ','), ',') AS f FROM l),
+t AS (SELECT *, regexp_replace(f[4], '{JAVA_TRIM_RE}', '', 'g') AS qt,
+                regexp_replace(f[5], '{JAVA_TRIM_RE}', '', 'g') AS pt FROM f),
+n AS (SELECT *, CASE WHEN regexp_full_match(qt, '[+-]?[0-9]+') THEN TRY_CAST(qt AS BIGINT) END AS quantity,
+                CASE WHEN regexp_full_match(pt, '[+-]?[0-9]+') THEN TRY_CAST(pt AS BIGINT) END AS price FROM t)
+SELECT path, "offset", line, dt, loaded_at,
+       regexp_replace(f[1], '{JAVA_TRIM_RE}', '', 'g') AS transaction_id,
+       regexp_replace(f[2], '{JAVA_TRIM_RE}', '', 'g') AS product_id,
+       regexp_replace(f[3], '{JAVA_TRIM_RE}', '', 'g') AS category,
+       quantity, price,
+       TRY_CAST(CAST(quantity AS HUGEINT) * CAST(price AS HUGEINT) AS BIGINT) AS amount,
+       CASE WHEN "offset" = 0 AND contains(line, 'TransactionID,ProductID,Category,Quantity,Price') THEN 'header'
+            WHEN len(f) <> 5 THEN 'field_count'
+            WHEN quantity IS NULL THEN 'bad_quantity'
+            WHEN price IS NULL THEN 'bad_price'
+            WHEN TRY_CAST(CAST(quantity AS HUGEINT) * CAST(price AS HUGEINT) AS BIGINT) IS NULL THEN 'amount_overflow'
+            ELSE 'accepted' END AS status
+FROM n
+"""
+
+TXN_RECORDS_SQL = f"""
+SELECT path, "offset", dt, transaction_id, product_id, category, quantity, price, amount
+FROM ({PARSED_TXNS_SQL}) WHERE status = 'accepted'
+"""
+
+SALES_BY_CATEGORY_CHECKED_SQL = f"""
+SELECT category, CAST(sum(amount) AS BIGINT) AS total_sales FROM ({TXN_RECORDS_SQL}) GROUP BY category
+"""
+
+TXN_LINE_REJECTS_SQL = f"""
+SELECT path, "offset", line, status AS reason FROM ({PARSED_TXNS_SQL})
+WHERE status NOT IN ('header', 'accepted')
+"""
+
+TXN_FILE_SUMMARY_SQL = f"""
+SELECT path, any_value(dt) AS dt, any_value(loaded_at) AS loaded_at, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'header') AS headers,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'field_count') AS field_count,
+       count(*) FILTER (WHERE status = 'bad_quantity') AS bad_quantity,
+       count(*) FILTER (WHERE status = 'bad_price') AS bad_price,
+       count(*) FILTER (WHERE status = 'amount_overflow') AS amount_overflow,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'accepted'), 0) AS BIGINT) AS amount
+FROM ({PARSED_TXNS_SQL}) GROUP BY path
+"""
+
+SALES_BY_PRODUCT_SQL = f"""
+SELECT product_id, CAST(sum(amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       count(*) AS lines
+FROM ({TXN_RECORDS_SQL}) GROUP BY product_id
+"""
+
+SALES_ROLLUP_SQL = f"""
+SELECT category, product_id, CAST(sum(amount) AS BIGINT) AS total_sales
+FROM ({TXN_RECORDS_SQL}) GROUP BY ROLLUP (category, product_id)
+"""
+
+CATEGORY_SALES_SHARE_SQL = f"""
+SELECT category, total_sales,
+       CASE WHEN sum(total_sales) OVER () <> 0
+            THEN CAST(total_sales AS DOUBLE) / CAST(sum(total_sales) OVER () AS DOUBLE) END AS share
+FROM ({SALES_BY_CATEGORY_CHECKED_SQL})
+"""
+
+PRICE_STATS_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS lines, min(price) AS min_price, max(price) AS max_price,
+       avg(CAST(price AS DOUBLE)) AS avg_price, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM ({TXN_RECORDS_SQL}) GROUP BY category
+"""
+
+REPEATED_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, count(*) AS lines,
+       count(DISTINCT (product_id, category, quantity, price)) AS versions,
+       CAST(sum(amount) AS BIGINT) AS total_amount
+FROM ({TXN_RECORDS_SQL}) GROUP BY transaction_id HAVING count(*) >= 2
+"""
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = f"""
+SELECT product_id, count(DISTINCT category) AS categories, list_sort(list(DISTINCT category)) AS category_list
+FROM ({TXN_RECORDS_SQL}) GROUP BY product_id HAVING count(DISTINCT category) >= 2
+"""
+
+DAILY_SALES_BY_CATEGORY_SQL = f"""
+SELECT dt, category, CAST(sum(amount) AS BIGINT) AS total_sales, count(*) AS lines
+FROM ({TXN_RECORDS_SQL}) GROUP BY dt, category
+"""
+
+TRANSACTION_UPSERT_SQL = f"""
+SELECT transaction_id, product_id, category, quantity, price, amount, path, "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC, path DESC, "offset" DESC) AS rn
+      FROM ({PARSED_TXNS_SQL}) WHERE status = 'accepted')
+WHERE rn = 1
+"""
