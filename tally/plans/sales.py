@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.cooccurrence import pair_counts
 from tally.operators.keyed import top_k
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, SALES_REJECT_REASONS, fail_on, parse_sales_lines
@@ -126,6 +127,14 @@ def distinct_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame
         F.approx_count_distinct("customer_id", rsd=0.01).alias("customers"))
 
 
+def product_copurchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of products, how many customers bought both (quantity > 0 on an accepted line)."""
+    records = accepted_sales(parsed_sales(spark, tables_dir), ["customer_id", "product_id", "quantity"])
+    bought = records.where(F.col("quantity") > 0)
+    return pair_counts(bought, "customer_id", "product_id", names=("product_a", "product_b"),
+                       count="customers")
+
+
 # --- file-to-file jobs -----------------------------------------------------------
 
 def quantity_by_product_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
@@ -224,6 +233,13 @@ SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, product_id ASC) AS
 FROM ({QUANTITY_BY_PRODUCT_CHECKED_SQL}) ORDER BY total_quantity DESC, product_id ASC LIMIT 20
 """
 
+PRODUCT_COPURCHASE_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM ({SALES_RECORDS_SQL}) WHERE quantity > 0)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS customers
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id
+GROUP BY 1, 2
+"""
+
 QUANTITY_BY_PRODUCT_BY_DAY_SQL = f"""
 SELECT dt, product_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
 FROM ({SALES_RECORDS_SQL}) GROUP BY dt, product_id
