@@ -61,3 +61,24 @@ def test_incremental_run_stopped_midway_leaves_no_partial_counts(spark, scratch,
     got = incremental.latest_table(spark, store, incremental.WORD_TABLE)
     want = count_line_tokens(spark.read.parquet(path))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_matrix_stream_replaces_cells_across_batches(spark, scratch):
+    from tally.operators.records import parse_matrix_lines
+    from tally.operators.matrix import clean_cells
+    from tally.streaming.matrix import current_product, run_matrix_stream
+
+    source, store = os.path.join(scratch, "a"), os.path.join(scratch, "store")
+    b = clean_cells(parse_matrix_lines(spark.createDataFrame(
+        file_rows("mats/b/p0.txt", ["0,0,1", "0,1,2", "1,1,3"]), LINE_SCHEMA).drop("dt"), max_rows=1000))
+    # Batch 1: cells (0,0)=2 and (1,1)=4 from file m1; batch 2: file m2 overrides (0,0); batch 3: file m0
+    # (smaller path) arrives late and must not override anything; it also holds a malformed line.
+    _write_part(spark, source, file_rows("mats/a/m1.txt", ["0,0,2", "1,1,4"]), "p1")
+    run_matrix_stream(spark, os.path.join(source, "*"), b, store, max_files_per_trigger=1)
+    _write_part(spark, source, file_rows("mats/a/m2.txt", ["0,0,5"]), "p2")
+    run_matrix_stream(spark, os.path.join(source, "*"), b, store, max_files_per_trigger=1)
+    _write_part(spark, source, file_rows("mats/a/m0.txt", ["0,0,7", "1,1,NaN"]), "p3")
+    run_matrix_stream(spark, os.path.join(source, "*"), b, store, max_files_per_trigger=1)
+    got = {(r.i, r.j): r.v for r in current_product(spark, store).collect()}
+    assert got == {(0, 0): 5.0, (0, 1): 10.0, (1, 1): 12.0}
+    assert spark.read.parquet(f"{store}/quarantine").count() == 1
