@@ -90,3 +90,16 @@ def late_file_report(spark: SparkSession, tables_dir: str, days: int = 3) -> Dat
 
 __all__ = ["file_decode_report", "late_file_report", "split_file_lines", "word_count_files",
            "word_count_files_job", "count_by_key", "explode_tokens"]
+
+
+LATE_FILE_REPORT_SQL = """
+WITH l AS (SELECT 'text_lines' AS source, * FROM (SELECT DISTINCT path, "offset", dt, loaded_at FROM text_lines)
+           UNION ALL SELECT 'note_lines', * FROM (SELECT DISTINCT path, "offset", dt, loaded_at FROM note_lines)
+           UNION ALL SELECT 'sales_lines', * FROM (SELECT DISTINCT path, "offset", dt, loaded_at FROM sales_lines)
+           UNION ALL SELECT 'txn_lines', * FROM (SELECT DISTINCT path, "offset", dt, loaded_at FROM txn_lines)),
+f AS (SELECT source, path, any_value(dt) AS dt, any_value(loaded_at) AS loaded_at, count(*) AS lines
+      FROM l GROUP BY source, path)
+SELECT source, path, dt, loaded_at, lines,
+       (epoch_us(loaded_at) - epoch_us(CAST(dt AS TIMESTAMP))) / 3600000000.0 AS delay_hours
+FROM f WHERE epoch_us(loaded_at) - epoch_us(CAST(dt AS TIMESTAMP)) >= 3 * 86400000000
+"""

@@ -275,3 +275,31 @@ FROM ({_cells_sql(PARSED_A_SQL)}) a
 LEFT JOIN (SELECT "row", sum(v) AS s FROM ({_cells_sql(PARSED_B_SQL)}) GROUP BY 1) b ON a.col = b."row"
 GROUP BY 1
 """
+
+MATRIX_DUPLICATE_CELLS_SQL = f"""
+SELECT matrix, "row", col, count(*) AS lines,
+       count(DISTINCT CASE WHEN v = 0 THEN 0.0 ELSE v END) AS distinct_values,
+       arg_max(v, path || chr(0) || lpad(CAST("offset" AS VARCHAR), 20, '0')) AS kept
+FROM ({PARSED_A_SQL} UNION ALL {PARSED_B_SQL}) WHERE status = 'accepted'
+GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+_B_CELLS_SQL = _cells_sql(PARSED_B_SQL)
+_B_SQUARE_SQL = f"""
+SELECT x."row" AS "row", y.col AS col, sum(x.v * y.v) AS v
+FROM ({_B_CELLS_SQL}) x JOIN ({_B_CELLS_SQL}) y ON x.col = y."row" GROUP BY 1, 2
+"""
+
+MATRIX_POWER_SQL = f"""
+SELECT x."row" AS i, y.col AS j, sum(x.v * y.v) AS v
+FROM ({_B_SQUARE_SQL}) x JOIN ({_B_SQUARE_SQL}) y ON x.col = y."row"
+GROUP BY 1, 2 HAVING sum(x.v * y.v) <> 0
+"""
+
+MATRIX_CHAIN_PRODUCT_SQL = f"""
+WITH ab AS (SELECT a."row" AS "row", b.col AS col, sum(a.v * b.v) AS v
+            FROM ({_cells_sql(PARSED_A_SQL)}) a JOIN ({_B_CELLS_SQL}) b ON a.col = b."row" GROUP BY 1, 2)
+SELECT ab."row" AS i, b.col AS j, sum(ab.v * b.v) AS v
+FROM ab JOIN ({_B_CELLS_SQL}) b ON ab.col = b."row"
+GROUP BY 1, 2 HAVING sum(ab.v * b.v) <> 0
+"""

@@ -260,3 +260,50 @@ WITH t AS (SELECT regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS w FROM ({PROS
 p AS (SELECT w[i] AS first, w[i + 1] AS second FROM t, range(1, len(w)) r(i))
 SELECT first, second, count(*) AS cnt FROM p GROUP BY first, second
 """
+
+LINE_TOKENS_SQL = f"""
+SELECT path, "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS word
+FROM (SELECT path, "offset", regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t FROM ({PROSE_LINES_SQL}))
+"""
+
+LINE_PIECES_SQL = f"""
+WITH p AS (SELECT path, "offset",
+                  CASE WHEN line = '' OR regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]+[^ \\t\\n\\x0B\\f\\r]')
+                       THEN list_prepend('', regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+'))
+                       ELSE regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+') END AS t
+           FROM ({PROSE_LINES_SQL}))
+SELECT path, "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS word FROM p
+"""
+
+_SIDE_COUNTS_SQL = f"""
+SELECT word, count(*) FILTER (WHERE side = 'text') AS cnt_text, count(*) FILTER (WHERE side = 'notes') AS cnt_notes
+FROM (SELECT 'text' AS side, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({PROSE_LINES_SQL})
+      UNION ALL
+      SELECT 'notes' AS side, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({NOTE_LINES_SQL}))
+GROUP BY word
+"""
+
+WORD_COUNT_BY_SOURCE_SQL = f"SELECT word, cnt_text, cnt_notes, cnt_text + cnt_notes AS cnt FROM ({_SIDE_COUNTS_SQL})"
+
+VOCABULARY_DIFFERENCE_SQL = f"""
+SELECT word, CASE WHEN cnt_notes = 0 THEN 'text' ELSE 'notes' END AS side, cnt_text + cnt_notes AS cnt
+FROM ({_SIDE_COUNTS_SQL}) WHERE cnt_text = 0 OR cnt_notes = 0
+"""
+
+TOP_WORDS_BY_DAY_SQL = f"""
+SELECT dt, rank, word, cnt FROM (
+  SELECT dt, word, cnt, CAST(row_number() OVER (PARTITION BY dt ORDER BY cnt DESC, word ASC) AS INTEGER) AS rank
+  FROM (SELECT dt, word, count(*) AS cnt
+        FROM (SELECT dt, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({PROSE_LINES_SQL}))
+        GROUP BY dt, word))
+WHERE rank <= 20
+"""
+
+WORD_TFIDF_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+f AS (SELECT path, sum(cnt) AS total FROM c GROUP BY path),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+n AS (SELECT count(*) AS n FROM f)
+SELECT c.path, c.word, c.cnt / f.total AS tf, (c.cnt / f.total) * ln(n.n / d.df) AS tfidf
+FROM c JOIN f USING (path) JOIN d USING (word), n
+"""

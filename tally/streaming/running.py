@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.records import ACCEPTED, HEADER, parse_sales_lines, parse_txn_lines
 from tally.operators.text import explode_tokens
+from tally.plans.transactions import PARSED_TXNS_SQL
 from tally.streaming.store import new_store
 
 TXN_QUARANTINE = ["bad_quantity", "bad_price", "amount_overflow"]
@@ -197,9 +198,15 @@ def daily_sales_by_category_stream(spark: SparkSession, tables_dir: str) -> Data
                           "dt date, category string, total_sales bigint, lines bigint")
 
 
+def utc_hour(ts: str) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def monitor_increments(batch: DataFrame) -> DataFrame:
     parsed = parse_txn_lines(batch).where(F.col("status") != HEADER)
-    hour = F.date_trunc("hour", F.col("loaded_at"))
+    hour = utc_hour("loaded_at")
     accepted = F.col("status") == ACCEPTED
     return parsed.groupBy(hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -218,3 +225,22 @@ def txn_load_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_txn_load_monitor_stream(spark, f"{tables_dir}/txn_lines.parquet", store)
     return running_totals(spark, f"{store}/hours", ["window_start"],
                           "window_start timestamp, lines bigint, accepted bigint, rejected bigint, amount bigint")
+
+
+# --- reference SQL (DuckDB): the final state of the streams, stated over the whole table ----
+
+DAILY_SALES_BY_CATEGORY_STREAM_SQL = f"""
+SELECT dt, category, CAST(sum(amount) AS BIGINT) AS total_sales, count(*) AS lines
+FROM ({PARSED_TXNS_SQL})
+WHERE status = 'accepted' AND epoch_us(loaded_at) < epoch_us(CAST(dt AS TIMESTAMP)) + 3 * 86400000000
+GROUP BY dt, category
+"""
+
+TXN_LOAD_MONITOR_STREAM_SQL = f"""
+SELECT to_timestamp((epoch_us(loaded_at) - epoch_us(loaded_at) % 3600000000) / 1000000) AS window_start,
+       count(*) AS lines,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status <> 'accepted') AS rejected,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'accepted'), 0) AS BIGINT) AS amount
+FROM ({PARSED_TXNS_SQL}) WHERE status <> 'header' GROUP BY 1
+"""
