@@ -26,7 +26,7 @@ from tally.operators.matrix import (
     top_singular_value,
 )
 from tally.operators.records import ACCEPTED, MATRIX_SIZE, fail_on, parse_matrix_lines
-from tally.sources.sinks import write_kv
+from tally.sources.sinks import require_absent, write_kv
 from tally.sources.tables import read_table
 
 MALFORMED = ["field_count", "bad_index", "bad_value"]
@@ -172,7 +172,7 @@ def matrix_multiply_job(spark: SparkSession, a_path: str, b_path: str, output_pa
     """Strict product of two stored matrix line tables, written as ``i,j<TAB>v`` in row-major order."""
     a = by_row(_strict_cells(parse_matrix_lines(spark.read.parquet(a_path))))
     b = _strict_cells(parse_matrix_lines(spark.read.parquet(b_path), max_rows=MATRIX_SIZE))
-    write_kv(_ij(multiply(a, b)), output_path, ["i", "j"], "v")
+    write_kv(_ij(multiply(a, b)), output_path, ["i", "j"], "v", validate=True)
 
 
 def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
@@ -182,6 +182,7 @@ def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, o
         return parsed.where(F.col("status").isin(*MALFORMED)).select(
             F.lit(name).alias("matrix"), "path", "offset", "line", F.col("status").alias("reason"))
 
+    require_absent(spark, output_path, quarantine_path)
     pa = parse_matrix_lines(spark.read.parquet(a_path))
     pb = parse_matrix_lines(spark.read.parquet(b_path), max_rows=MATRIX_SIZE)
     distinct_lines(rejects(pa, "A").unionByName(rejects(pb, "B"))).write.mode("errorifexists").parquet(

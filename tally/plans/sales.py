@@ -16,7 +16,7 @@ from tally.operators.cooccurrence import pair_counts
 from tally.operators.keyed import top_k
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, SALES_REJECT_REASONS, fail_on, parse_sales_lines
-from tally.sources.sinks import write_by_day, write_kv
+from tally.sources.sinks import require_absent, write_by_day, write_kv
 from tally.sources.tables import read_table
 
 RECORD_COLUMNS = ["path", "offset", "dt", "customer_id", "product_id", "quantity"]
@@ -145,12 +145,14 @@ def quantity_by_product_job(spark: SparkSession, lines_path: str, output_path: s
     parsed = parse(lines).where(F.col("status").isin(ACCEPTED, "bad_quantity"))
     checked = parsed.select("path", "offset", "product_id", fail_on(
         F.col("status"), ["bad_quantity"], "unparseable quantity", F.col("quantity")).alias("quantity"))
-    write_kv(quantity_totals(distinct_lines(checked)), output_path, ["product_id"], "total_quantity")
+    write_kv(quantity_totals(distinct_lines(checked)), output_path, ["product_id"], "total_quantity",
+             validate=True)
 
 
 def quantity_by_product_checked_job(spark: SparkSession, lines_path: str, output_path: str,
                                     quarantine_path: str) -> None:
     """Write the quarantine of bad lines, then the sorted totals of the accepted ones."""
+    require_absent(spark, output_path, quarantine_path)
     parsed = parse_sales_lines(spark.read.parquet(lines_path))
     sales_quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
     totals = quantity_totals(accepted_sales(parsed, ["product_id", "quantity"]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, TXN_REJECT_REASONS, fail_on, parse_txn_lines
 from tally.operators.scalar import with_scalars
-from tally.sources.sinks import write_by_day, write_kv
+from tally.sources.sinks import require_absent, write_by_day, write_kv
 from tally.sources.tables import read_table
 
 RECORD_COLUMNS = ["path", "offset", "dt", "transaction_id", "product_id", "category",
@@ -184,11 +184,12 @@ def sales_by_category_job(spark: SparkSession, lines_path: str, output_path: str
     parsed = parse_txn_lines(spark.read.parquet(lines_path)).where(F.col("status").isin(ACCEPTED, *FATAL))
     checked = parsed.select("path", "offset", "category", fail_on(
         F.col("status"), FATAL, "unparseable transaction", F.col("amount")).alias("amount"))
-    write_kv(category_totals(distinct_lines(checked)), output_path, ["category"], "total_sales")
+    write_kv(category_totals(distinct_lines(checked)), output_path, ["category"], "total_sales", validate=True)
 
 
 def sales_by_category_checked_job(spark: SparkSession, lines_path: str, output_path: str,
                                   quarantine_path: str) -> None:
+    require_absent(spark, output_path, quarantine_path)
     parsed = parse_txn_lines(spark.read.parquet(lines_path))
     txn_quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
     totals = category_totals(accepted_txns(parsed, ["category", "amount"]))

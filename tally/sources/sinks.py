@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.strings import java_double_text
@@ -25,8 +25,30 @@ def format_kv(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.select(F.concat(key_text, F.lit("\t"), value_text).alias("value"))
 
 
-def write_kv(df: DataFrame, path: str, keys: Sequence[str], value: str) -> None:
-    """Write ``df`` sorted by ``keys`` as key/value text lines; fail if ``path`` exists."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work when an output location already exists."""
+    existing = [p for p in paths if path_exists(spark, p)]
+    if existing:
+        raise FileExistsError(f"output already exists: {', '.join(existing)}")
+
+
+def write_kv(df: DataFrame, path: str, keys: Sequence[str], value: str, validate: bool = False) -> None:
+    """Write ``df`` sorted by ``keys`` as key/value text lines; fail if ``path`` exists.
+
+    With ``validate`` the result is first materialized in the session's
+    checkpoint folder, so a job that fails on bad input (the strict jobs
+    raise on a bad number) fails before the output folder is created.
+    """
+    require_absent(df.sparkSession, path)
+    if validate:
+        df = df.checkpoint(eager=True)
     ordered = df.orderBy(*keys)
     format_kv(ordered, keys, value).write.mode("errorifexists").text(path)
 
