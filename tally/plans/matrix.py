@@ -27,6 +27,7 @@ from tally.operators.matrix import (
 )
 from tally.operators.records import ACCEPTED, MATRIX_SIZE, fail_on, parse_matrix_lines
 from tally.sources.sinks import require_absent, write_kv
+from tally.sources.files import load_lines
 from tally.sources.tables import read_table
 
 MALFORMED = ["field_count", "bad_index", "bad_value"]
@@ -168,23 +169,24 @@ def matrix_top_singular_value(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- file-to-file jobs -----------------------------------------------------------
 
-def matrix_multiply_job(spark: SparkSession, a_path: str, b_path: str, output_path: str) -> None:
+def matrix_multiply_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
+                        text_files: bool = False) -> None:
     """Strict product of two stored matrix line tables, written as ``i,j<TAB>v`` in row-major order."""
-    a = by_row(_strict_cells(parse_matrix_lines(spark.read.parquet(a_path))))
-    b = _strict_cells(parse_matrix_lines(spark.read.parquet(b_path), max_rows=MATRIX_SIZE))
+    a = by_row(_strict_cells(parse_matrix_lines(load_lines(spark, a_path, text_files))))
+    b = _strict_cells(parse_matrix_lines(load_lines(spark, b_path, text_files), max_rows=MATRIX_SIZE))
     write_kv(_ij(multiply(a, b)), output_path, ["i", "j"], "v", validate=True)
 
 
 def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
-                                quarantine_path: str) -> None:
+                                quarantine_path: str, text_files: bool = False) -> None:
     """Product over valid lines; malformed lines of both inputs are written to ``quarantine_path``."""
     def rejects(parsed: DataFrame, name: str) -> DataFrame:
         return parsed.where(F.col("status").isin(*MALFORMED)).select(
             F.lit(name).alias("matrix"), "path", "offset", "line", F.col("status").alias("reason"))
 
     require_absent(spark, output_path, quarantine_path)
-    pa = parse_matrix_lines(spark.read.parquet(a_path))
-    pb = parse_matrix_lines(spark.read.parquet(b_path), max_rows=MATRIX_SIZE)
+    pa = parse_matrix_lines(load_lines(spark, a_path, text_files))
+    pb = parse_matrix_lines(load_lines(spark, b_path, text_files), max_rows=MATRIX_SIZE)
     distinct_lines(rejects(pa, "A").unionByName(rejects(pb, "B"))).write.mode("errorifexists").parquet(
         quarantine_path)
     write_kv(_ij(multiply(by_row(clean_cells(pa)), clean_cells(pb))), output_path, ["i", "j"], "v")

@@ -17,6 +17,7 @@ from tally.operators.keyed import top_k
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, SALES_REJECT_REASONS, fail_on, parse_sales_lines
 from tally.sources.sinks import require_absent, write_by_day, write_kv
+from tally.sources.files import load_lines
 from tally.sources.tables import read_table
 
 RECORD_COLUMNS = ["path", "offset", "dt", "customer_id", "product_id", "quantity"]
@@ -137,11 +138,12 @@ def product_copurchase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- file-to-file jobs -----------------------------------------------------------
 
-def quantity_by_product_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
+def quantity_by_product_job(spark: SparkSession, lines_path: str, output_path: str,
+                            text_files: bool = False) -> None:
     """Strict job over a stored line table: fails on a bad quantity, else writes sorted totals."""
     from tally.operators.records import parse_sales_lines as parse
 
-    lines = spark.read.parquet(lines_path)
+    lines = load_lines(spark, lines_path, text_files)
     parsed = parse(lines).where(F.col("status").isin(ACCEPTED, "bad_quantity"))
     checked = parsed.select("path", "offset", "product_id", fail_on(
         F.col("status"), ["bad_quantity"], "unparseable quantity", F.col("quantity")).alias("quantity"))
@@ -150,23 +152,26 @@ def quantity_by_product_job(spark: SparkSession, lines_path: str, output_path: s
 
 
 def quantity_by_product_checked_job(spark: SparkSession, lines_path: str, output_path: str,
-                                    quarantine_path: str) -> None:
+                                    quarantine_path: str, text_files: bool = False) -> None:
     """Write the quarantine of bad lines, then the sorted totals of the accepted ones."""
     require_absent(spark, output_path, quarantine_path)
-    parsed = parse_sales_lines(spark.read.parquet(lines_path))
+    parsed = parse_sales_lines(load_lines(spark, lines_path, text_files))
     sales_quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
     totals = quantity_totals(accepted_sales(parsed, ["product_id", "quantity"]))
     write_kv(totals, output_path, ["product_id"], "total_quantity")
 
 
-def sales_records_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
+def sales_records_job(spark: SparkSession, lines_path: str, output_path: str,
+                      text_files: bool = False) -> None:
     """Write the typed records as a table partitioned by ``dt``."""
-    write_by_day(accepted_sales(parse_sales_lines(spark.read.parquet(lines_path))), output_path)
+    write_by_day(accepted_sales(parse_sales_lines(load_lines(spark, lines_path, text_files))), output_path)
 
 
-def quantity_by_product_by_day_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
+def quantity_by_product_by_day_job(spark: SparkSession, lines_path: str, output_path: str,
+                                   text_files: bool = False) -> None:
     """Write per-day totals, replacing only the days present in the input."""
-    records = accepted_sales(parse_sales_lines(spark.read.parquet(lines_path)), ["dt", "product_id", "quantity"])
+    lines = load_lines(spark, lines_path, text_files)
+    records = accepted_sales(parse_sales_lines(lines), ["dt", "product_id", "quantity"])
     totals = records.groupBy("dt", "product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"), F.count(F.lit(1)).alias("lines"))
     write_by_day(totals, output_path, mode="overwrite")

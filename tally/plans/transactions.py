@@ -16,6 +16,7 @@ from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, TXN_REJECT_REASONS, fail_on, parse_txn_lines
 from tally.operators.scalar import with_scalars
 from tally.sources.sinks import require_absent, write_by_day, write_kv
+from tally.sources.files import load_lines
 from tally.sources.tables import read_table
 
 RECORD_COLUMNS = ["path", "offset", "dt", "transaction_id", "product_id", "category",
@@ -179,29 +180,33 @@ def transaction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- file-to-file jobs -----------------------------------------------------------
 
-def sales_by_category_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
+def sales_by_category_job(spark: SparkSession, lines_path: str, output_path: str,
+                          text_files: bool = False) -> None:
     """Strict job over a stored line table: fails on a bad number, else writes sorted totals."""
-    parsed = parse_txn_lines(spark.read.parquet(lines_path)).where(F.col("status").isin(ACCEPTED, *FATAL))
+    lines = load_lines(spark, lines_path, text_files)
+    parsed = parse_txn_lines(lines).where(F.col("status").isin(ACCEPTED, *FATAL))
     checked = parsed.select("path", "offset", "category", fail_on(
         F.col("status"), FATAL, "unparseable transaction", F.col("amount")).alias("amount"))
     write_kv(category_totals(distinct_lines(checked)), output_path, ["category"], "total_sales", validate=True)
 
 
 def sales_by_category_checked_job(spark: SparkSession, lines_path: str, output_path: str,
-                                  quarantine_path: str) -> None:
+                                  quarantine_path: str, text_files: bool = False) -> None:
     require_absent(spark, output_path, quarantine_path)
-    parsed = parse_txn_lines(spark.read.parquet(lines_path))
+    parsed = parse_txn_lines(load_lines(spark, lines_path, text_files))
     txn_quarantine(parsed).write.mode("errorifexists").parquet(quarantine_path)
     totals = category_totals(accepted_txns(parsed, ["category", "amount"]))
     write_kv(totals, output_path, ["category"], "total_sales")
 
 
-def txn_records_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
-    write_by_day(accepted_txns(parse_txn_lines(spark.read.parquet(lines_path))), output_path)
+def txn_records_job(spark: SparkSession, lines_path: str, output_path: str, text_files: bool = False) -> None:
+    write_by_day(accepted_txns(parse_txn_lines(load_lines(spark, lines_path, text_files))), output_path)
 
 
-def daily_sales_by_category_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
-    records = accepted_txns(parse_txn_lines(spark.read.parquet(lines_path)), ["dt", "category", "amount"])
+def daily_sales_by_category_job(spark: SparkSession, lines_path: str, output_path: str,
+                                text_files: bool = False) -> None:
+    lines = load_lines(spark, lines_path, text_files)
+    records = accepted_txns(parse_txn_lines(lines), ["dt", "category", "amount"])
     totals = records.groupBy("dt", "category").agg(
         F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
     write_by_day(totals, output_path)

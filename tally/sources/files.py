@@ -20,7 +20,7 @@ import zlib
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,14 +114,57 @@ def text_lines(text: Column) -> Column:
 def decoded_files(files: DataFrame) -> DataFrame:
     """Add ``skipped``, ``data`` (decompressed bytes) and ``text`` to file rows."""
     skipped = is_hidden(F.col("path"))
-    data = F.when(~skipped, decoded_bytes(F.col("path"), F.col("content")))
+    data = F.when(~F.col("skipped"), decoded_bytes(F.col("path"), F.col("content")))
     return (
-        files.select("path", "content", skipped.alias("skipped"))
+        files.withColumn("skipped", skipped)
         .withColumn("data", data)
         .withColumn("text", decode_text(F.col("data")))
     )
 
 
+# A line with its terminator, or a last line without one.
+LINE_WITH_BREAK = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\z"
+
+
+def file_line_table(files: DataFrame, modified: str | None = "modified_at") -> DataFrame:
+    """A line table (``path, offset, line, loaded_at``) from binary file rows.
+
+    ``offset`` is the byte offset of the line in the (decompressed) file, so
+    the first line of a file has offset 0 and ``(path, offset)`` identifies
+    a line, exactly as in stored line tables. ``loaded_at`` is the file's
+    modification time.
+    """
+    decoded = decoded_files(files).where(~F.col("skipped"))
+    bom_bytes = F.when(F.hex(F.substring("data", 1, 3)) == "EFBBBF", 3).otherwise(0)
+    extra = [F.col(modified).alias("loaded_at")] if modified else []
+    segments = decoded.select(
+        "path", *extra, bom_bytes.alias("_bom"),
+        F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(LINE_WITH_BREAK), 0)).alias("_pos", "_seg"))
+    before = Window.partitionBy("path").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.when(F.col("_pos") == 0, F.lit(0)).otherwise(
+        F.col("_bom") + F.sum(F.octet_length("_seg")).over(before))
+    return segments.select(
+        "path", offset.cast("bigint").alias("offset"),
+        F.regexp_replace("_seg", r"(?:\r\n|\r|\n)\z", "").alias("line"),
+        *(["loaded_at"] if modified else []))
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as a line table, ready for the record parsers.
+
+    ``dt`` is the business day named by a ``dt=YYYY-MM-DD`` folder in the
+    file's path (NULL when there is none).
+    """
+    lines = file_line_table(read_binary_files(spark, path))
+    day = F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return lines.withColumn("dt", F.when(day != "", F.to_date(day)))
+
+
+def load_lines(spark: SparkSession, location: str, text_files: bool = False) -> DataFrame:
+    """A line table from a stored Parquet line table, or from a folder of text files."""
+    return read_line_files(spark, location) if text_files else spark.read.parquet(location)
+
+
 def split_file_lines(files: DataFrame) -> DataFrame:
     """``path, line_no, line``: one row per line of every non-hidden file."""
     decoded = decoded_files(files).where(~F.col("skipped"))

@@ -69,3 +69,32 @@ def test_records_table_is_partitioned_by_day(spark, scratch):
     sales.sales_records_job(spark, lines, out)
     assert os.path.isdir(os.path.join(out, "dt=2026-02-03"))
     assert spark.read.parquet(out).count() == 2
+
+
+def test_line_files_have_byte_offsets_and_days(spark, scratch):
+    from tally.sources.files import read_line_files
+
+    folder = os.path.join(scratch, "sales", "dt=2026-01-07")
+    os.makedirs(folder)
+    data = "﻿CustomerID,ProductID,Quantity\r\nC1,P1,5\rC2,é,3\n\nC3,P1,2".encode("utf-8")
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(data)
+    rows = sorted((r.offset, r.line, r.dt) for r in read_line_files(spark, os.path.join(scratch, "sales")).collect())
+    day = dt.date(2026, 1, 7)
+    assert rows == [(0, "CustomerID,ProductID,Quantity", day), (34, "C1,P1,5", day), (42, "C2,é,3", day),
+                    (50, "", day), (51, "C3,P1,2", day)]
+    # The byte offsets point at the lines in the file.
+    for offset, line, _ in rows[1:]:
+        assert data[offset:offset + len(line.encode())].decode() == line
+
+
+def test_command_line_runs_a_job_on_text_files(spark, scratch):
+    from tally.__main__ import main
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "sales.txt"), "w") as f:
+        f.write("CustomerID,ProductID,Quantity\nC1,P1,5\nC2,P2,2\nC1,P1,3\nC3,P2,4\nC4,P2,1\n")
+    out = os.path.join(scratch, "out")
+    assert main(["quantity-by-product", "--text", folder, out]) == 0
+    assert _read_parts(out) == ["P1\t8", "P2\t7"]
