@@ -41,7 +41,7 @@ SALES_REJECT_REASONS = ["field_count", "bad_quantity"]
 TXN_REJECT_REASONS = ["field_count", "bad_quantity", "bad_price", "amount_overflow"]
 MATRIX_REJECT_REASONS = ["field_count", "bad_index", "bad_value", "out_of_range"]
 
-# The matrix shape of the reference jobs: indices 0..999 on every axis.
+# The fixed matrix shape: indices 0..999 on every axis.
 MATRIX_SIZE = 1000
 
 

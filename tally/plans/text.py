@@ -1,5 +1,5 @@
 """Word counts and text statistics over the prose (``text_lines``) and note
-(``note_lines``) line tables, and the reference's file-to-file word count jobs.
+(``note_lines``) line tables, and file-to-file word count jobs over text files.
 
 Every query counts each ``(path, offset)`` line once and tokenizes with the
 rules of ``tally.functions.tokens``.
@@ -40,7 +40,7 @@ def _unique(lines: DataFrame, *extra: str) -> DataFrame:
     return distinct_lines(lines.select("path", "offset", "line", *extra))
 
 
-# --- the reference's three word counts -------------------------------------
+# --- the three word counts: tokens, whitespace pieces, two inputs combined ---------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every whitespace-delimited token of the prose lines."""

@@ -1,4 +1,4 @@
-"""Build small line tables on disk for tests."""
+"""Build small line tables on disk for tests; every line the tests pass in is made up."""
 
 from __future__ import annotations
 

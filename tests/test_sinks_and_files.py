@@ -35,6 +35,7 @@ def test_matrix_output_is_row_major_with_java_doubles(spark, scratch):
 
 
 def test_split_file_lines_decodes_like_a_text_reader(spark):
+    # Made up for the test: a byte-order mark, mixed line ends and an invalid byte.
     files = [
         ("up/a.txt", b"\xef\xbb\xbfh\r\nb\rc\n\nd\xff"),
         ("up/b.txt.gz", gzip.compress(b"x y\nz")),
