@@ -172,22 +172,63 @@ def late_rows(batch: DataFrame) -> DataFrame:
     return late.select("path", "offset", "dt", "loaded_at", "category", "amount")
 
 
+def _day_close(dt_col: str = "dt") -> Column:
+    return F.unix_date(dt_col).cast("bigint") * F.lit(86_400_000_000) + F.lit(CLOSE_AFTER_DAYS * 86_400_000_000)
+
+
+def _epochs(spark: SparkSession, folder: str, upto: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(folder).where(F.col("epoch") <= upto)
+    except Exception:
+        return None
+
+
 def run_daily_sales_stream(spark: SparkSession, lines_path: str, store: str, **opts) -> None:
-    run_increments(stream_lines(spark, lines_path, **opts), store,
-                   {"late": late_rows, "daily": daily_increments})
+    """On-time sales per day and category, late lines to a side output, closed days emitted.
+
+    Each micro-batch records the latest load time it saw (``seen``). A day
+    closes when that horizon passes 00:00 UTC of the day plus three days;
+    the batch that closes a day writes the day's totals to ``closed``, and
+    a later batch that still adds on-time lines to a closed day (the stream
+    may arrive in any order) writes the corrected totals again. The
+    newest emission per ``(dt, category)`` is the day's row.
+    """
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        _write_epoch(late_rows(batch), f"{store}/late", epoch)
+        _write_epoch(daily_increments(batch), f"{store}/daily", epoch)
+        _write_epoch(batch.agg(F.max("loaded_at").alias("latest")).where(F.col("latest").isNotNull()),
+                     f"{store}/seen", epoch)
+        seen = _epochs(spark, f"{store}/seen", epoch)
+        daily = _epochs(spark, f"{store}/daily", epoch)
+        if seen is not None and daily is not None:
+            horizons = seen.agg(
+                F.max(F.unix_micros("latest")).alias("now"),
+                F.max(F.when(F.col("epoch") < epoch, F.unix_micros("latest"))).alias("before"))
+            totals = daily.groupBy("dt", "category").agg(
+                F.sum("total_sales").alias("total_sales"), F.sum("lines").alias("lines"),
+                F.max(F.when(F.col("epoch") == epoch, True)).alias("changed"))
+            closing = totals.join(F.broadcast(horizons), how="inner").where(
+                (_day_close() <= F.col("now"))
+                & (F.col("changed").isNotNull() | F.col("before").isNull() | (_day_close() > F.col("before"))))
+            _write_epoch(closing.select("dt", "category", "total_sales", "lines"), f"{store}/closed", epoch)
+        batch.unpersist()
+
+    stream = stream_lines(spark, lines_path, **opts)
+    query = (stream.writeStream.option("checkpointLocation", f"{store}/_checkpoint")
+             .foreachBatch(per_batch).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def closed_days(spark: SparkSession, store: str) -> DataFrame:
-    """Daily totals of the days already closed: the latest load seen is past the day's close."""
-    daily = running_totals(spark, f"{store}/daily", ["dt", "category"],
-                           "dt date, category string, total_sales bigint, lines bigint")
+    """The emitted rows of closed days: the newest emission per ``(dt, category)``."""
     try:
-        seen = spark.read.parquet(f"{store}/seen")
+        closed = spark.read.parquet(f"{store}/closed")
     except Exception:
-        return daily
-    horizon = seen.agg(F.max("latest").alias("latest"))
-    close = F.unix_date("dt").cast("bigint") * F.lit(86_400_000_000) + F.lit(CLOSE_AFTER_DAYS * 86_400_000_000)
-    return daily.join(F.broadcast(horizon), how="inner").where(F.unix_micros("latest") >= close).drop("latest")
+        return spark.createDataFrame([], "dt date, category string, total_sales bigint, lines bigint")
+    newest = closed.groupBy("dt", "category").agg(
+        F.max_by(F.struct("total_sales", "lines"), "epoch").alias("r"))
+    return newest.select("dt", "category", "r.total_sales", "r.lines")
 
 
 def daily_sales_by_category_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

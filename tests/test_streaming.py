@@ -82,3 +82,24 @@ def test_matrix_stream_replaces_cells_across_batches(spark, scratch):
     got = {(r.i, r.j): r.v for r in current_product(spark, store).collect()}
     assert got == {(0, 0): 5.0, (0, 1): 10.0, (1, 1): 12.0}
     assert spark.read.parquet(f"{store}/quarantine").count() == 1
+
+
+def test_daily_stream_closes_days_and_sets_late_lines_aside(spark, scratch):
+    import datetime as dt
+
+    source, store = os.path.join(scratch, "txn"), os.path.join(scratch, "store")
+    files = [
+        ("t/1.csv", "T1,P1,Books,1,10", dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 12)),
+        ("t/2.csv", "T2,P1,Books,1,20", dt.date(2026, 1, 2), dt.datetime(2026, 1, 2, 12)),
+        ("t/3.csv", "T3,P1,Books,1,30", dt.date(2026, 1, 3), dt.datetime(2026, 1, 4, 6)),   # closes Jan 1
+        ("t/4.csv", "T4,P1,Books,1,40", dt.date(2026, 1, 1), dt.datetime(2026, 1, 5, 0)),   # late; closes Jan 2
+    ]
+    for i, (path, line, day, loaded) in enumerate(files):
+        _write_part(spark, source, file_rows(path, [line], day, loaded), f"p{i}")
+    running.run_daily_sales_stream(spark, os.path.join(source, "*"), store, max_files_per_trigger=1)
+    closed = sorted((r.dt.day, r.total_sales) for r in running.closed_days(spark, store).collect())
+    assert closed == [(1, 10), (2, 20)]
+    final = sorted((r.dt.day, r.total_sales) for r in running.running_totals(
+        spark, f"{store}/daily", ["dt", "category"], "dt date, category string, total_sales bigint, lines bigint").collect())
+    assert final == [(1, 10), (2, 20), (3, 30)]
+    assert [r.amount for r in spark.read.parquet(f"{store}/late").collect()] == [40]
