@@ -4,7 +4,7 @@ columns 0..999) and ``mat_b_lines`` (right operand B, 1000 x 1000).
 Lines are ``row,col,value``. Cells come from ``clean_cells``: valid lines
 only, clipped to the shape, and one value per coordinate taken from the
 line with the greatest ``(path, offset)``. B is clipped to 1000 x 1000, so
-it has at most 10^6 cells and every job broadcasts it; A is hash-partitioned
+it has at most 10^6 cells and every job broadcasts it (``right_is_bounded``); A is hash-partitioned
 by row so that sums per result cell stay inside the task that made them.
 """
 
@@ -62,21 +62,22 @@ def _strict_cells(parsed: DataFrame) -> DataFrame:
     return latest_cells(rows)
 
 
-def matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+def matrix_multiply(spark: SparkSession, tables_dir: str, right_is_bounded=True) -> DataFrame:
     """A x B without zero cells; fails on any blank, short or non-numeric line."""
     a = by_row(_strict_cells(parsed_a(spark, tables_dir)))
     b = _strict_cells(parsed_b(spark, tables_dir))
-    return _ij(multiply(a, b))
+    return _ij(multiply(a, b, right_is_bounded=True))
 
 
 def matrix_multiply_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A x B over valid lines only; malformed lines go to the quarantine instead."""
-    return _ij(multiply(cells_a(spark, tables_dir), cells_b(spark, tables_dir)))
+    return _ij(multiply(cells_a(spark, tables_dir), cells_b(spark, tables_dir), right_is_bounded=True))
 
 
 def matrix_multiply_reference_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A x B with A also clipped to rows 0..999: the fixed 1000 x 1000 x 1000 shape."""
-    return _ij(multiply(cells_a(spark, tables_dir, MATRIX_SIZE), cells_b(spark, tables_dir)))
+    a = cells_a(spark, tables_dir, MATRIX_SIZE)
+    return _ij(multiply(a, cells_b(spark, tables_dir), right_is_bounded=True))
 
 
 def matrix_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,21 +138,21 @@ def matrix_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = cells_b(spark, tables_dir)
-    return _ij(multiply(by_row(b), b))
+    return _ij(multiply(by_row(b), b, right_is_bounded=True))
 
 
 def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     """B^4 as (B^2)^2; B^2 is again a 1000 x 1000 matrix, so it is broadcast too."""
     b = cells_b(spark, tables_dir)
-    square = multiply(by_row(b), b)
-    return _ij(multiply(square, square))
+    square = multiply(by_row(b), b, right_is_bounded=True)
+    return _ij(multiply(square, square, right_is_bounded=True))
 
 
 def matrix_chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(A x B) x B. The first product stays partitioned by row, so neither step shuffles products."""
     b = cells_b(spark, tables_dir)
-    ab = multiply(cells_a(spark, tables_dir), b)
-    return _ij(multiply(ab, b))
+    ab = multiply(cells_a(spark, tables_dir), b, right_is_bounded=True)
+    return _ij(multiply(ab, b, right_is_bounded=True))
 
 
 def matrix_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +175,7 @@ def matrix_multiply_job(spark: SparkSession, a_path: str, b_path: str, output_pa
     """Strict product of two stored matrix line tables, written as ``i,j<TAB>v`` in row-major order."""
     a = by_row(_strict_cells(parse_matrix_lines(load_lines(spark, a_path, text_files))))
     b = _strict_cells(parse_matrix_lines(load_lines(spark, b_path, text_files), max_rows=MATRIX_SIZE))
-    write_kv(_ij(multiply(a, b)), output_path, ["i", "j"], "v", validate=True)
+    write_kv(_ij(multiply(a, b, right_is_bounded=True)), output_path, ["i", "j"], "v", validate=True)
 
 
 def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
@@ -189,7 +190,8 @@ def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, o
     pb = parse_matrix_lines(load_lines(spark, b_path, text_files), max_rows=MATRIX_SIZE)
     distinct_lines(rejects(pa, "A").unionByName(rejects(pb, "B"))).write.mode("errorifexists").parquet(
         quarantine_path)
-    write_kv(_ij(multiply(by_row(clean_cells(pa)), clean_cells(pb))), output_path, ["i", "j"], "v")
+    product = multiply(by_row(clean_cells(pa)), clean_cells(pb), right_is_bounded=True)
+    write_kv(_ij(product), output_path, ["i", "j"], "v")
 
 
 # --- reference SQL (DuckDB) over the same tables ---------------------------------

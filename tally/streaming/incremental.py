@@ -18,7 +18,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.lines import distinct_lines
@@ -57,28 +57,30 @@ def committed_output(spark: SparkSession, store: str, name: str, schema: str) ->
     rows = _read(spark, f"{store}/{name}")
     if runs is None or rows is None:
         return spark.createDataFrame([], schema)
-    return rows.join(F.broadcast(runs), "run", "left_semi").drop("run")
+    return rows.join(runs, "run", "left_semi").drop("run")
 
 
 def run_once(spark: SparkSession, lines: DataFrame, store: str, merge: Merge, table_schema: str,
              outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-             select_files: Column | None = None) -> bool:
-    """One run over the files not yet finished (optionally only those matching ``select_files``).
+             max_files: int | None = None) -> bool:
+    """One run over the files not yet finished: all of them, or the first ``max_files`` in
+    arrival order (``loaded_at``, then ``path``).
 
     ``merge(union_of_previous_table_and_new_rows)`` gives the new table; the
     new rows come from ``outputs["increments"]``. Returns False when there
     was nothing to do.
     """
     run = f"r{time.time_ns():020d}"
-    paths = lines.select("path").distinct()
+    paths = lines.groupBy("path").agg(F.min("loaded_at").alias("loaded_at"))
     done = _read(spark, f"{store}/ledger")
     committed = committed_runs(spark, store)
     if done is not None:
-        finished = done.join(F.broadcast(committed), "run", "left_semi").select("path")
+        finished = done.join(committed, "run", "left_semi").select("path")
         paths = paths.join(finished, "path", "left_anti")
-    if select_files is not None:
-        paths = paths.where(select_files)
-    paths.write.mode("errorifexists").parquet(f"{store}/files/run={run}")
+    if max_files is not None:
+        # A distributed top-n (each task keeps its first n files), not a global sort.
+        paths = paths.orderBy("loaded_at", "path").limit(max_files)
+    paths.select("path").write.mode("errorifexists").parquet(f"{store}/files/run={run}")
     taken = spark.read.parquet(f"{store}/files/run={run}")
     if taken.isEmpty():
         return False
@@ -103,27 +105,30 @@ def _sum_by(key: str, value: str) -> Merge:
 WORD_TABLE = "word string, cnt bigint"
 
 
-def word_count_run(spark: SparkSession, lines_path: str, store: str, select_files: Column | None = None) -> bool:
-    lines = spark.read.parquet(lines_path).select("path", "offset", "line")
+def word_count_run(spark: SparkSession, lines_path: str, store: str, max_files: int | None = None) -> bool:
+    lines = spark.read.parquet(lines_path).select("path", "offset", "line", "loaded_at")
 
     def increments(pending: DataFrame) -> DataFrame:
         return explode_tokens(distinct_lines(pending)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     return run_once(spark, lines, store, _sum_by("word", "cnt"), WORD_TABLE,
-                    {"increments": increments}, select_files)
+                    {"increments": increments}, max_files)
 
 
-def _two_runs(spark: SparkSession, name: str, run: Callable[..., bool], lines_path: str) -> str:
-    """Run a job in two batches of files, as new files would land, plus one run with nothing new."""
+def run_until_done(spark: SparkSession, name: str, run: Callable[..., bool], lines_path: str,
+                   batches: int = 2) -> str:
+    """Run a job until every file is finished, taking files in arrival order in about
+    ``batches`` runs (as they would land), then once more with nothing new to do."""
+    files = spark.read.parquet(lines_path).select("path").distinct().count()
+    per_run = max(1, -(-files // batches))
     store = new_store(spark, name)
-    run(spark, lines_path, store, select_files=(F.abs(F.xxhash64("path")) % 2) == 0)
-    run(spark, lines_path, store)
-    run(spark, lines_path, store)
+    while run(spark, lines_path, store, max_files=per_run):
+        pass
     return store
 
 
 def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _two_runs(spark, "word-count-incremental", word_count_run, f"{tables_dir}/text_lines.parquet")
+    store = run_until_done(spark, "word-count-incremental", word_count_run, f"{tables_dir}/text_lines.parquet")
     return latest_table(spark, store, WORD_TABLE)
 
 
@@ -133,8 +138,8 @@ QUANTITY_TABLE = "product_id string, total_quantity bigint"
 CATEGORY_TABLE = "category string, total_sales bigint"
 
 
-def quantity_run(spark: SparkSession, lines_path: str, store: str, select_files: Column | None = None) -> bool:
-    lines = spark.read.parquet(lines_path).select("path", "offset", "line")
+def quantity_run(spark: SparkSession, lines_path: str, store: str, max_files: int | None = None) -> bool:
+    lines = spark.read.parquet(lines_path).select("path", "offset", "line", "loaded_at")
 
     def increments(pending: DataFrame) -> DataFrame:
         parsed = parse_sales_lines(pending).where(F.col("status") == ACCEPTED)
@@ -146,16 +151,16 @@ def quantity_run(spark: SparkSession, lines_path: str, store: str, select_files:
         return distinct_lines(bad.select("path", "offset", "line"))
 
     return run_once(spark, lines, store, _sum_by("product_id", "total_quantity"), QUANTITY_TABLE,
-                    {"quarantine": quarantine, "increments": increments}, select_files)
+                    {"quarantine": quarantine, "increments": increments}, max_files)
 
 
 def quantity_by_product_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _two_runs(spark, "quantity-incremental", quantity_run, f"{tables_dir}/sales_lines.parquet")
+    store = run_until_done(spark, "quantity-incremental", quantity_run, f"{tables_dir}/sales_lines.parquet")
     return latest_table(spark, store, QUANTITY_TABLE)
 
 
-def category_run(spark: SparkSession, lines_path: str, store: str, select_files: Column | None = None) -> bool:
-    lines = spark.read.parquet(lines_path).select("path", "offset", "line")
+def category_run(spark: SparkSession, lines_path: str, store: str, max_files: int | None = None) -> bool:
+    lines = spark.read.parquet(lines_path).select("path", "offset", "line", "loaded_at")
 
     def increments(pending: DataFrame) -> DataFrame:
         parsed = parse_txn_lines(pending).where(F.col("status") == ACCEPTED)
@@ -167,11 +172,11 @@ def category_run(spark: SparkSession, lines_path: str, store: str, select_files:
         return distinct_lines(bad.select("path", "offset", "line", F.col("status").alias("reason")))
 
     return run_once(spark, lines, store, _sum_by("category", "total_sales"), CATEGORY_TABLE,
-                    {"quarantine": quarantine, "increments": increments}, select_files)
+                    {"quarantine": quarantine, "increments": increments}, max_files)
 
 
 def sales_by_category_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _two_runs(spark, "category-incremental", category_run, f"{tables_dir}/txn_lines.parquet")
+    store = run_until_done(spark, "category-incremental", category_run, f"{tables_dir}/txn_lines.parquet")
     return latest_table(spark, store, CATEGORY_TABLE)
 
 
@@ -180,7 +185,7 @@ TXN_TABLE = ("transaction_id string, product_id string, category string, quantit
 
 
 def transaction_upsert_run(spark: SparkSession, lines_path: str, store: str,
-                           select_files: Column | None = None) -> bool:
+                           max_files: int | None = None) -> bool:
     """Merge the accepted lines of new files into the table keyed by transaction id.
 
     The latest line by ``(loaded_at, path, offset)`` wins, so merging the
@@ -199,11 +204,11 @@ def transaction_upsert_run(spark: SparkSession, lines_path: str, store: str,
         return rows.groupBy("transaction_id").agg(F.max_by(fields, order).alias("r")).select(
             "transaction_id", "r.*")
 
-    return run_once(spark, lines, store, merge, TXN_TABLE, {"increments": increments}, select_files)
+    return run_once(spark, lines, store, merge, TXN_TABLE, {"increments": increments}, max_files)
 
 
 def transaction_upsert_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _two_runs(spark, "transaction-upsert", transaction_upsert_run, f"{tables_dir}/txn_lines.parquet")
+    store = run_until_done(spark, "transaction-upsert", transaction_upsert_run, f"{tables_dir}/txn_lines.parquet")
     return latest_table(spark, store, TXN_TABLE).drop("loaded_at")
 
 

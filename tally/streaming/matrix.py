@@ -55,7 +55,7 @@ def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str
         change = both.where(wins).select(
             "row", "col", (F.col("n.v") - F.coalesce(F.col("o.v"), F.lit(0.0))).alias("v"))
         _write_epoch(fresh, f"{store}/cells", epoch)
-        _write_epoch(multiply(change, b, keep_zeros=True), f"{store}/deltas", epoch)
+        _write_epoch(multiply(change, b, right_is_bounded=True, keep_zeros=True), f"{store}/deltas", epoch)
         parsed.unpersist()
 
     stream = stream_lines(spark, a_path, **opts)

@@ -41,7 +41,7 @@ def test_incremental_run_stopped_midway_leaves_no_partial_counts(spark, scratch,
     source, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
     _write_part(spark, source, _lines(0) + _lines(1) + _lines(2), "all")
     path = os.path.join(source, "all")
-    assert incremental.word_count_run(spark, path, store, select_files=F.col("path") == "corpus/f0.txt")
+    assert incremental.word_count_run(spark, path, store, max_files=1)
 
     original = incremental.run_once
 
