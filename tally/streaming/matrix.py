@@ -24,18 +24,22 @@ from pyspark.sql import functions as F
 from tally.operators.matrix import latest_cells, multiply
 from tally.operators.records import ACCEPTED, MATRIX_SIZE, parse_matrix_lines
 from tally.plans.matrix import MALFORMED, cells_b
-from tally.streaming.running import _write_epoch, stream_lines
+from tally.streaming.running import _write_epoch, maybe_snapshot, read_log, stream_lines
 from tally.streaming.store import new_store
 
 CELL_LOG = "row int, col int, v double, path string, offset bigint, epoch bigint"
 
 
+def _winners(rows: DataFrame) -> DataFrame:
+    """One stored cell per coordinate: the line with the greatest ``(path, offset)``."""
+    best = rows.groupBy("row", "col").agg(F.max_by(F.struct("v", "path", "offset"), F.struct("path", "offset")).alias("w"))
+    return best.select("row", "col", "w.v", "w.path", "w.offset")
+
+
 def _stored(spark: SparkSession, store: str, epoch: int) -> DataFrame:
-    try:
-        log = spark.read.parquet(f"{store}/cells")
-    except Exception:
-        return spark.createDataFrame([], CELL_LOG)
-    return log.where(F.col("epoch") < epoch)
+    """Stored cells as of the end of the previous epoch (newest snapshot plus later epochs)."""
+    stored = read_log(spark, store, "cells", _winners, before=epoch)
+    return stored if stored is not None else spark.createDataFrame([], CELL_LOG).drop("epoch")
 
 
 def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str, **opts) -> None:
@@ -49,13 +53,14 @@ def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str
         order = F.struct("path", "offset")
         new = fresh.groupBy("row", "col").agg(F.max_by(F.struct("v", "path", "offset"), order).alias("n"))
         old = _stored(spark, store, epoch).join(new.select("row", "col"), ["row", "col"], "left_semi") \
-            .groupBy("row", "col").agg(F.max_by(F.struct("v", "path", "offset"), order).alias("o"))
+            .select("row", "col", F.struct("v", "path", "offset").alias("o"))
         both = new.join(old, ["row", "col"], "left")
         wins = F.col("o").isNull() | (F.struct("n.path", "n.offset") > F.struct("o.path", "o.offset"))
         change = both.where(wins).select(
             "row", "col", (F.col("n.v") - F.coalesce(F.col("o.v"), F.lit(0.0))).alias("v"))
         _write_epoch(fresh, f"{store}/cells", epoch)
         _write_epoch(multiply(change, b, right_is_bounded=True, keep_zeros=True), f"{store}/deltas", epoch)
+        maybe_snapshot(spark, store, "cells", epoch, _winners)
         parsed.unpersist()
 
     stream = stream_lines(spark, a_path, **opts)

@@ -53,20 +53,93 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(folder))
 
 
+# --- epoch logs with folded snapshots ----------------------------------------------
+# A log ``store/name`` has one partition per epoch. Every ``SNAPSHOT_EVERY`` epochs it is
+# folded (``fold``: e.g. sum per key) into ``store/name_snapshots/upto=N``; readers combine
+# the newest complete snapshot with the epochs after it, so what a micro-batch reads stays
+# bounded instead of growing with the number of epochs.
+
+SNAPSHOT_EVERY = 16
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_snapshot(spark: SparkSession, store: str, name: str, before: int | None = None) -> int | None:
+    """Epoch folded into the newest complete snapshot (below ``before`` when given)."""
+    root, fs = _hadoop_fs(spark, f"{store}/{name}_snapshots")
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        label = status.getPath().getName()
+        if not label.startswith("upto="):
+            continue
+        upto = int(label[len("upto="):])
+        complete = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if complete and (before is None or upto < before) and (best is None or upto > best):
+            best = upto
+    return best
+
+
+def read_log(spark: SparkSession, store: str, name: str, fold: Callable[[DataFrame], DataFrame],
+             before: int | None = None) -> DataFrame | None:
+    """Folded log: the newest snapshot plus the epochs after it (and before ``before``)."""
+    upto = latest_snapshot(spark, store, name, before)
+    try:
+        log = spark.read.parquet(f"{store}/{name}")
+    except Exception:
+        log = None
+    if log is not None:
+        if upto is not None:
+            log = log.where(F.col("epoch") > upto)
+        if before is not None:
+            log = log.where(F.col("epoch") < before)
+        log = log.drop("epoch")
+    snap = spark.read.parquet(f"{store}/{name}_snapshots/upto={upto}") if upto is not None else None
+    parts = [p for p in (snap, log) if p is not None]
+    if not parts:
+        return None
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return fold(both)
+
+
+def maybe_snapshot(spark: SparkSession, store: str, name: str, epoch: int,
+                   fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold the log up to ``epoch`` into a snapshot once enough epochs have accumulated."""
+    last = latest_snapshot(spark, store, name)
+    if epoch - (last if last is not None else -1) < SNAPSHOT_EVERY:
+        return
+    folded = read_log(spark, store, name, fold, before=epoch + 1)
+    if folded is not None:
+        folded.write.mode("overwrite").parquet(f"{store}/{name}_snapshots/upto={epoch}")
+
+
 def run_increments(lines: DataFrame, store: str,
                    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                   keys: dict[str, list[str]] | None = None,
                    until_done: bool = True):
     """Start a stream whose micro-batches write each ``outputs[name](batch)`` to ``store/name``.
 
-    With ``until_done`` the query processes everything available and stops
-    (``availableNow``); otherwise it keeps running and the caller owns it.
+    Outputs listed in ``keys`` are increments summed per those keys; their
+    logs are folded into snapshots as epochs accumulate. With ``until_done``
+    the query processes everything available and stops (``availableNow``);
+    otherwise it keeps running and the caller owns it.
     """
+    keys = keys or {}
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         for name, fn in outputs.items():
             _write_epoch(fn(batch), f"{store}/{name}", epoch)
+            if name in keys:
+                maybe_snapshot(spark, store, name, epoch, summed(keys[name]))
         batch.unpersist()
 
+    spark = lines.sparkSession
     writer = lines.writeStream.option("checkpointLocation", f"{store}/_checkpoint").foreachBatch(per_batch)
     query = writer.trigger(availableNow=True).start() if until_done else writer.start()
     if until_done:
@@ -74,14 +147,18 @@ def run_increments(lines: DataFrame, store: str,
     return query
 
 
-def running_totals(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """Current totals: the increments of every epoch summed per key."""
-    try:
-        increments = spark.read.parquet(folder)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
-    sums = [F.sum(c).alias(c) for c in increments.columns if c not in keys and c != "epoch"]
-    return increments.groupBy(*keys).agg(*sums)
+def summed(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Fold increments: the sum of every other column per key."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != "epoch"]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    return fold
+
+
+def running_totals(spark: SparkSession, store: str, name: str, keys: list[str], schema: str) -> DataFrame:
+    """Current totals of an increment log: newest snapshot plus the epochs after it, summed per key."""
+    totals = read_log(spark, store, name, summed(keys))
+    return totals if totals is not None else spark.createDataFrame([], schema)
 
 
 def read_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -98,14 +175,15 @@ def word_count_increments(batch: DataFrame) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, lines_path: str, store: str, **opts) -> None:
-    run_increments(stream_lines(spark, lines_path, **opts), store, {"counts": word_count_increments})
+    run_increments(stream_lines(spark, lines_path, **opts), store, {"counts": word_count_increments},
+                   keys={"counts": ["word"]})
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stream over ``text_lines`` to the end and return the result table."""
     store = new_store(spark, "word-count-stream")
     run_word_count_stream(spark, f"{tables_dir}/text_lines.parquet", store)
-    return running_totals(spark, f"{store}/counts", ["word"], "word string, cnt bigint")
+    return running_totals(spark, store, "counts", ["word"], "word string, cnt bigint")
 
 
 # --- sales and transactions --------------------------------------------------------
@@ -121,13 +199,14 @@ def sales_quarantine_rows(batch: DataFrame) -> DataFrame:
 
 def run_quantity_by_product_stream(spark: SparkSession, lines_path: str, store: str, **opts) -> None:
     run_increments(stream_lines(spark, lines_path, **opts), store,
-                   {"quarantine": sales_quarantine_rows, "totals": quantity_increments})
+                   {"quarantine": sales_quarantine_rows, "totals": quantity_increments},
+                   keys={"totals": ["product_id"]})
 
 
 def quantity_by_product_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, "quantity-stream")
     run_quantity_by_product_stream(spark, f"{tables_dir}/sales_lines.parquet", store)
-    return running_totals(spark, f"{store}/totals", ["product_id"], "product_id string, total_quantity bigint")
+    return running_totals(spark, store, "totals", ["product_id"], "product_id string, total_quantity bigint")
 
 
 def category_increments(batch: DataFrame) -> DataFrame:
@@ -142,13 +221,14 @@ def txn_quarantine_rows(batch: DataFrame) -> DataFrame:
 
 def run_sales_by_category_stream(spark: SparkSession, lines_path: str, store: str, **opts) -> None:
     run_increments(stream_lines(spark, lines_path, **opts), store,
-                   {"quarantine": txn_quarantine_rows, "totals": category_increments})
+                   {"quarantine": txn_quarantine_rows, "totals": category_increments},
+                   keys={"totals": ["category"]})
 
 
 def sales_by_category_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, "category-stream")
     run_sales_by_category_stream(spark, f"{tables_dir}/txn_lines.parquet", store)
-    return running_totals(spark, f"{store}/totals", ["category"], "category string, total_sales bigint")
+    return running_totals(spark, store, "totals", ["category"], "category string, total_sales bigint")
 
 
 # --- day closing and hourly load monitor ---------------------------------------------
@@ -176,11 +256,13 @@ def _day_close(dt_col: str = "dt") -> Column:
     return F.unix_date(dt_col).cast("bigint") * F.lit(86_400_000_000) + F.lit(CLOSE_AFTER_DAYS * 86_400_000_000)
 
 
-def _epochs(spark: SparkSession, folder: str, upto: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(folder).where(F.col("epoch") <= upto)
-    except Exception:
-        return None
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dt", "category").agg(F.sum("total_sales").alias("total_sales"),
+                                               F.sum("lines").alias("lines"))
+
+
+def _latest_seen(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("latest").alias("latest"))
 
 
 def run_daily_sales_stream(spark: SparkSession, lines_path: str, store: str, **opts) -> None:
@@ -199,19 +281,21 @@ def run_daily_sales_stream(spark: SparkSession, lines_path: str, store: str, **o
         _write_epoch(daily_increments(batch), f"{store}/daily", epoch)
         _write_epoch(batch.agg(F.max("loaded_at").alias("latest")).where(F.col("latest").isNotNull()),
                      f"{store}/seen", epoch)
-        seen = _epochs(spark, f"{store}/seen", epoch)
-        daily = _epochs(spark, f"{store}/daily", epoch)
-        if seen is not None and daily is not None:
-            horizons = seen.agg(
-                F.max(F.unix_micros("latest")).alias("now"),
-                F.max(F.when(F.col("epoch") < epoch, F.unix_micros("latest"))).alias("before"))
-            totals = daily.groupBy("dt", "category").agg(
-                F.sum("total_sales").alias("total_sales"), F.sum("lines").alias("lines"),
-                F.max(F.when(F.col("epoch") == epoch, True)).alias("changed"))
+        before = read_log(spark, store, "seen", _latest_seen, before=epoch)
+        now = read_log(spark, store, "seen", _latest_seen, before=epoch + 1)
+        totals = read_log(spark, store, "daily", _daily_totals, before=epoch + 1)
+        if now is not None and totals is not None:
+            horizons = now.select(F.unix_micros("latest").alias("now")).join(
+                (before if before is not None else spark.createDataFrame([(None,)], "latest timestamp"))
+                .select(F.unix_micros("latest").alias("before")), how="inner")
+            changed = daily_increments(batch).select("dt", "category", F.lit(True).alias("changed"))
+            totals = totals.join(changed, ["dt", "category"], "left")
             closing = totals.join(F.broadcast(horizons), how="inner").where(
                 (_day_close() <= F.col("now"))
                 & (F.col("changed").isNotNull() | F.col("before").isNull() | (_day_close() > F.col("before"))))
             _write_epoch(closing.select("dt", "category", "total_sales", "lines"), f"{store}/closed", epoch)
+        maybe_snapshot(spark, store, "daily", epoch, _daily_totals)
+        maybe_snapshot(spark, store, "seen", epoch, _latest_seen)
         batch.unpersist()
 
     stream = stream_lines(spark, lines_path, **opts)
@@ -235,7 +319,7 @@ def daily_sales_by_category_stream(spark: SparkSession, tables_dir: str) -> Data
     """On-time sales per day and category after the whole stream has arrived."""
     store = new_store(spark, "daily-stream")
     run_daily_sales_stream(spark, f"{tables_dir}/txn_lines.parquet", store)
-    return running_totals(spark, f"{store}/daily", ["dt", "category"],
+    return running_totals(spark, store, "daily", ["dt", "category"],
                           "dt date, category string, total_sales bigint, lines bigint")
 
 
@@ -258,13 +342,14 @@ def monitor_increments(batch: DataFrame) -> DataFrame:
 
 
 def run_txn_load_monitor_stream(spark: SparkSession, lines_path: str, store: str, **opts) -> None:
-    run_increments(stream_lines(spark, lines_path, **opts), store, {"hours": monitor_increments})
+    run_increments(stream_lines(spark, lines_path, **opts), store, {"hours": monitor_increments},
+                   keys={"hours": ["window_start"]})
 
 
 def txn_load_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, "load-monitor-stream")
     run_txn_load_monitor_stream(spark, f"{tables_dir}/txn_lines.parquet", store)
-    return running_totals(spark, f"{store}/hours", ["window_start"],
+    return running_totals(spark, store, "hours", ["window_start"],
                           "window_start timestamp, lines bigint, accepted bigint, rejected bigint, amount bigint")
 
 

@@ -22,17 +22,19 @@ def _flat(spark, folder):
     return spark.read.parquet(os.path.join(folder, "*"))
 
 
-def test_word_count_stream_resumes_and_drops_late_copies(spark, scratch):
+@pytest.mark.parametrize("fold_every", [16, 1])
+def test_word_count_stream_resumes_and_drops_late_copies(spark, scratch, monkeypatch, fold_every):
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", fold_every)
     source, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
     _write_part(spark, source, _lines(0), "p0")
     _write_part(spark, source, _lines(1), "p1")
     stream = running.stream_lines(spark, os.path.join(source, "*"), max_files_per_trigger=1)
-    running.run_increments(stream, store, {"counts": running.word_count_increments})
+    running.run_increments(stream, store, {"counts": running.word_count_increments}, keys={"counts": ["word"]})
     # New files land, one repeating an already counted line (a loader retry).
     _write_part(spark, source, _lines(2) + _lines(0)[:1], "p2")
     stream = running.stream_lines(spark, os.path.join(source, "*"), max_files_per_trigger=1)
-    running.run_increments(stream, store, {"counts": running.word_count_increments})
-    got = running.running_totals(spark, f"{store}/counts", ["word"], "word string, cnt bigint")
+    running.run_increments(stream, store, {"counts": running.word_count_increments}, keys={"counts": ["word"]})
+    got = running.running_totals(spark, store, "counts", ["word"], "word string, cnt bigint")
     want = count_line_tokens(_flat(spark, source))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -63,7 +65,9 @@ def test_incremental_run_stopped_midway_leaves_no_partial_counts(spark, scratch,
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_matrix_stream_replaces_cells_across_batches(spark, scratch):
+@pytest.mark.parametrize("fold_every", [16, 1])
+def test_matrix_stream_replaces_cells_across_batches(spark, scratch, monkeypatch, fold_every):
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", fold_every)
     from tally.operators.records import parse_matrix_lines
     from tally.operators.matrix import clean_cells
     from tally.streaming.matrix import current_product, run_matrix_stream
@@ -84,7 +88,9 @@ def test_matrix_stream_replaces_cells_across_batches(spark, scratch):
     assert spark.read.parquet(f"{store}/quarantine").count() == 1
 
 
-def test_daily_stream_closes_days_and_sets_late_lines_aside(spark, scratch):
+@pytest.mark.parametrize("fold_every", [16, 1])
+def test_daily_stream_closes_days_and_sets_late_lines_aside(spark, scratch, monkeypatch, fold_every):
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", fold_every)
     import datetime as dt
 
     source, store = os.path.join(scratch, "txn"), os.path.join(scratch, "store")
@@ -100,6 +106,6 @@ def test_daily_stream_closes_days_and_sets_late_lines_aside(spark, scratch):
     closed = sorted((r.dt.day, r.total_sales) for r in running.closed_days(spark, store).collect())
     assert closed == [(1, 10), (2, 20)]
     final = sorted((r.dt.day, r.total_sales) for r in running.running_totals(
-        spark, f"{store}/daily", ["dt", "category"], "dt date, category string, total_sales bigint, lines bigint").collect())
+        spark, store, "daily", ["dt", "category"], "dt date, category string, total_sales bigint, lines bigint").collect())
     assert final == [(1, 10), (2, 20), (3, 30)]
     assert [r.amount for r in spark.read.parquet(f"{store}/late").collect()] == [40]
