@@ -109,6 +109,11 @@ def vocabulary_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts per business day of the prose files; summing over days gives ``word_count``."""
+    return count_by_key(tokens_by(_prose(spark, tables_dir), ("dt",)), ["dt", "word"])
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     counts = word_count(spark, tables_dir)
     ranked = top_k(counts, k, [F.col("cnt").desc(), F.col("word").asc()])
@@ -116,7 +121,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 
 
 def top_words_by_day(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    counts = count_by_key(tokens_by(_prose(spark, tables_dir), ("dt",)), ["dt", "word"])
+    counts = word_count_by_day(spark, tables_dir)
     ranked = top_k_per_group(counts, ["dt"], k, [F.col("cnt").desc(), F.col("word").asc()])
     return ranked.select("dt", "rank", "word", "cnt")
 
@@ -307,3 +312,9 @@ n AS (SELECT count(*) AS n FROM f)
 SELECT c.path, c.word, c.cnt / f.total AS tf, (c.cnt / f.total) * ln(n.n / d.df) AS tfidf
 FROM c JOIN f USING (path) JOIN d USING (word), n
 """
+
+WORD_COUNT_BY_DAY_SQL = f"""
+SELECT dt, word, count(*) AS cnt
+FROM (SELECT dt, unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM ({PROSE_LINES_SQL}))
+GROUP BY dt, word
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.keyed import top_k
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, TXN_REJECT_REASONS, fail_on, parse_txn_lines
 from tally.operators.scalar import with_scalars
@@ -100,6 +101,14 @@ def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.rollup("category", "product_id").agg(F.sum("amount").alias("total_sales"))
 
 
+def top_products_by_sales(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` products with the largest sales amount; ties by product id (UTF-8 bytes)."""
+    totals = accepted_txns(parsed_txns(spark, tables_dir), ["product_id", "amount"]).groupBy(
+        "product_id").agg(F.sum("amount").alias("total_sales"))
+    ranked = top_k(totals, k, [F.col("total_sales").desc(), F.col("product_id").asc()])
+    return ranked.select("rank", "product_id", "total_sales")
+
+
 def category_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = sales_by_category_checked(spark, tables_dir)
     grand = totals.agg(F.sum("total_sales").alias("grand"))
@@ -313,3 +322,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_a
       FROM ({PARSED_TXNS_SQL}) WHERE status = 'accepted')
 WHERE rn = 1
 """
+
+TOP_PRODUCTS_BY_SALES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, product_id ASC) AS INTEGER) AS rank, product_id, total_sales
+FROM (SELECT product_id, CAST(sum(amount) AS BIGINT) AS total_sales FROM ({TXN_RECORDS_SQL}) GROUP BY product_id)
+ORDER BY total_sales DESC, product_id ASC LIMIT 20
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tally.plans import matrix, sales, text, transactions
+from tally.plans import files, matrix, reconciliation, sales, text, transactions
 from tests.conftest import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -11,6 +11,13 @@ CASES = [
     (text.word_count_two_inputs, text.WORD_COUNT_TWO_INPUTS_SQL, ["text_lines", "note_lines"]),
     (text.word_count_by_file, text.WORD_COUNT_BY_FILE_SQL, ["text_lines"]),
     (text.top_words, text.TOP_WORDS_SQL, ["text_lines"]),
+    (text.word_count_by_day, text.WORD_COUNT_BY_DAY_SQL, ["text_lines"]),
+    (text.top_words_by_day, text.TOP_WORDS_BY_DAY_SQL, ["text_lines"]),
+    (text.word_tfidf, text.WORD_TFIDF_SQL, ["text_lines"]),
+    (text.line_tokens, text.LINE_TOKENS_SQL, ["text_lines"]),
+    (text.line_pieces, text.LINE_PIECES_SQL, ["text_lines"]),
+    (text.word_count_by_source, text.WORD_COUNT_BY_SOURCE_SQL, ["text_lines", "note_lines"]),
+    (text.vocabulary_difference, text.VOCABULARY_DIFFERENCE_SQL, ["text_lines", "note_lines"]),
     (text.word_file_frequency, text.WORD_FILE_FREQUENCY_SQL, ["text_lines"]),
     (text.duplicate_text_lines, text.DUPLICATE_TEXT_LINES_SQL, ["text_lines"]),
     (text.bigram_count, text.BIGRAM_COUNT_SQL, ["text_lines"]),
@@ -29,6 +36,7 @@ CASES = [
     (transactions.sales_by_product, transactions.SALES_BY_PRODUCT_SQL, ["txn_lines"]),
     (transactions.sales_rollup, transactions.SALES_ROLLUP_SQL, ["txn_lines"]),
     (transactions.category_sales_share, transactions.CATEGORY_SALES_SHARE_SQL, ["txn_lines"]),
+    (transactions.top_products_by_sales, transactions.TOP_PRODUCTS_BY_SALES_SQL, ["txn_lines"]),
     (transactions.price_stats_by_category, transactions.PRICE_STATS_BY_CATEGORY_SQL, ["txn_lines"]),
     (transactions.repeated_transactions, transactions.REPEATED_TRANSACTIONS_SQL, ["txn_lines"]),
     (transactions.product_category_conflicts, transactions.PRODUCT_CATEGORY_CONFLICTS_SQL, ["txn_lines"]),
@@ -45,6 +53,13 @@ CASES = [
     (matrix.matrix_square, matrix.MATRIX_SQUARE_SQL, ["mat_b_lines"]),
     (matrix.matrix_gram, matrix.MATRIX_GRAM_SQL, ["mat_a_lines"]),
     (matrix.product_row_sums, matrix.PRODUCT_ROW_SUMS_SQL, ["mat_a_lines", "mat_b_lines"]),
+    (matrix.matrix_duplicate_cells, matrix.MATRIX_DUPLICATE_CELLS_SQL, ["mat_a_lines", "mat_b_lines"]),
+    (matrix.matrix_power, matrix.MATRIX_POWER_SQL, ["mat_b_lines"]),
+    (matrix.matrix_chain_product, matrix.MATRIX_CHAIN_PRODUCT_SQL, ["mat_a_lines", "mat_b_lines"]),
+    (files.late_file_report, files.LATE_FILE_REPORT_SQL, ["text_lines", "note_lines", "sales_lines", "txn_lines"]),
+    (reconciliation.sales_product_reconciliation, reconciliation.SALES_PRODUCT_RECONCILIATION_SQL,
+     ["sales_lines", "txn_lines"]),
+    (sales.product_copurchase, sales.PRODUCT_COPURCHASE_SQL, ["sales_lines"]),
 ]
 
 
@@ -58,5 +73,8 @@ def test_query_matches_sql(spark, sf001, query, sql, tables):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_small_and_odd_tables(spark, data_dir, folder):
     tables_dir = f"{data_dir}/{folder}"
-    for query, sql, tables in CASES[:3] + CASES[9:12] + CASES[17:20] + CASES[28:30]:
+    chosen = {"word_count", "word_count_split", "word_count_two_inputs", "sales_records",
+              "quantity_by_product_checked", "sales_line_rejects", "txn_records", "sales_by_category_checked",
+              "txn_line_rejects", "matrix_multiply_checked", "matrix_multiply_reference_shape", "matrix_line_rejects"}
+    for query, sql, tables in [c for c in CASES if c[0].__name__ in chosen]:
         assert_same_rows(query(spark, tables_dir).collect(), duckdb_rows(tables_dir, sql, tables))

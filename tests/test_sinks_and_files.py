@@ -47,3 +47,25 @@ def test_split_file_lines_decodes_like_a_text_reader(spark):
     got = sorted((r.path, r.line_no, r.line) for r in split_file_lines(df).collect())
     assert got == [("up/a.txt", 1, "h"), ("up/a.txt", 2, "b"), ("up/a.txt", 3, "c"), ("up/a.txt", 4, ""),
                    ("up/a.txt", 5, "d�"), ("up/b.txt.gz", 1, "x y"), ("up/b.txt.gz", 2, "z")]
+
+
+def test_text_reader_matches_the_uploaded_file_decoder(spark, scratch):
+    from tally.sources.files import read_lines
+
+    # Made up for the test: a byte-order mark, mixed line ends, invalid bytes, gzip and hidden files.
+    contents = {
+        "a.txt": b"\xef\xbb\xbfh one\r\nb two\rc\n\nd\xff\xfe end",
+        "b.txt.gz": gzip.compress(b"x y\nz\n"),
+        "c.txt": b"",
+        "_SUCCESS": b"",
+        ".hidden.txt": b"ignored",
+    }
+    folder = os.path.join(scratch, "up")
+    os.makedirs(folder)
+    for name, data in contents.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    from_reader = sorted(r.line for r in read_lines(spark, folder).collect())
+    rows = spark.createDataFrame([(f"up/{n}", d) for n, d in contents.items()], "path string, content binary")
+    from_decoder = sorted(r.line for r in split_file_lines(rows).collect())
+    assert from_reader == from_decoder
