@@ -133,10 +133,13 @@ def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf = share of the file's tokens; idf = ln(files with tokens / files with the word)."""
-    per_file = word_count_by_file(spark, tables_dir)
+    # The three branches below must see identical per-file counts so that Spark
+    # computes them once and reuses the shuffle: each branch reads ``cnt`` (so it is
+    # not pruned away) and the path filter the joins would infer is stated up front.
+    per_file = word_count_by_file(spark, tables_dir).where(F.col("path").isNotNull())
     file_totals = per_file.groupBy("path").agg(F.sum("cnt").alias("file_tokens"))
-    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_files = file_totals.agg(F.count(F.lit(1)).alias("n_files"))
+    doc_freq = per_file.groupBy("word").agg(F.sum(F.when(F.col("cnt") > 0, 1)).alias("df"))
+    n_files = file_totals.agg(F.count(F.when(F.col("file_tokens") > 0, 1)).alias("n_files"))
     joined = with_scalars(per_file.join(file_totals, "path").join(doc_freq, "word"), n_files)
     tf = F.col("cnt") / F.col("file_tokens")
     return joined.select(
