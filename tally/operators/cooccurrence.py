@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 def pair_counts(baskets: DataFrame, basket: str, item: str, block: int = 512,
                 names: tuple[str, str] = ("item_a", "item_b"), count: str = "baskets") -> DataFrame:
     """One row per unordered pair ``item_a < item_b`` held by at least one common basket."""
-    items = baskets.select(F.col(basket).alias("_basket"), F.col(item).alias("_item")).distinct()
+    # NULL basket or item ids pair with nothing; filtering them here also keeps the
+    # distinct items identical in both join branches, so Spark computes them once.
+    items = (baskets.select(F.col(basket).alias("_basket"), F.col(item).alias("_item"))
+             .where(F.col("_basket").isNotNull() & F.col("_item").isNotNull()).distinct())
     sizes = items.groupBy("_basket").agg(F.count(F.lit(1)).alias("_d"))
     n_blocks = F.ceil(F.col("_d") / F.lit(block)).cast("int")
     tagged = items.join(sizes, "_basket").select(
