@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,9 +79,20 @@ def nfkc_casefold(text: pd.Series) -> pd.Series:
     return text.map(_fold)
 
 
+def fold_text(text: Column) -> Column:
+    """NFKC + full case folding; pure-ASCII text takes the JVM path.
+
+    For ASCII, NFKC changes nothing and case folding is ``lower``, so only
+    text with other characters is handed to Python (the others pass NULL,
+    which costs nothing to ship).
+    """
+    ascii_only = text.rlike(r"^[\x00-\x7F]*$")
+    return F.when(ascii_only, F.lower(text)).otherwise(nfkc_casefold(F.when(~ascii_only, text)))
+
+
 def folded_word_count(lines: DataFrame, col: str = "line") -> DataFrame:
     """Counts of words compared without case, Unicode form or edge punctuation."""
-    words = lines.select(F.explode(folded_words(nfkc_casefold(F.col(col)))).alias("word"))
+    words = lines.select(F.explode(folded_words(fold_text(F.col(col)))).alias("word"))
     return count_by_key(words, "word")
 
 
