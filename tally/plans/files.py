@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.keyed import count_by_key, union_all
+from tally.operators.keyed import union_all
 from tally.operators.lines import day_start_micros, distinct_lines, loaded_at_micros
-from tally.operators.text import explode_tokens, word_count as count_tokens
+from tally.operators.text import word_count as count_tokens
 from tally.sources.files import decoded_files, read_lines, split_file_lines as split_lines, text_lines
 from tally.sources.sinks import write_kv
 from tally.sources.tables import read_table
@@ -88,9 +88,6 @@ def late_file_report(spark: SparkSession, tables_dir: str, days: int = 3) -> Dat
                        (delay_micros / F.lit(3_600_000_000.0)).alias("delay_hours"))
 
 
-__all__ = ["file_decode_report", "late_file_report", "split_file_lines", "word_count_files",
-           "word_count_files_job", "count_by_key", "explode_tokens"]
-
 
 LATE_FILE_REPORT_SQL = """
 WITH l AS (SELECT 'text_lines' AS source, * FROM (SELECT DISTINCT path, "offset", dt, loaded_at FROM text_lines)

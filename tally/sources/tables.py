@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns of the line tables; the matrix line tables have no ``dt``.
-LINE_COLUMNS = ["path", "offset", "line", "dt", "loaded_at"]
-MATRIX_LINE_COLUMNS = ["path", "offset", "line", "loaded_at"]
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

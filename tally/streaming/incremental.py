@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, parse_sales_lines, parse_txn_lines
 from tally.operators.text import explode_tokens
-from tally.plans.transactions import FATAL, latest_transactions
+from tally.plans.transactions import FATAL
 from tally.streaming.store import new_store
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -211,5 +211,3 @@ def transaction_upsert_incremental(spark: SparkSession, tables_dir: str) -> Data
     store = run_until_done(spark, "transaction-upsert", transaction_upsert_run, f"{tables_dir}/txn_lines.parquet")
     return latest_table(spark, store, TXN_TABLE).drop("loaded_at")
 
-
-__all__ = ["latest_transactions"]

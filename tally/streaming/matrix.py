@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.matrix import latest_cells, multiply
-from tally.operators.records import ACCEPTED, MATRIX_SIZE, parse_matrix_lines
+from tally.operators.matrix import multiply
+from tally.operators.records import ACCEPTED, parse_matrix_lines
 from tally.plans.matrix import MALFORMED, cells_b
 from tally.streaming.running import _write_epoch, maybe_snapshot, read_log, stream_lines
 from tally.streaming.store import new_store
@@ -83,5 +83,3 @@ def matrix_multiply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_matrix_stream(spark, f"{tables_dir}/mat_a_lines.parquet", cells_b(spark, tables_dir), store)
     return current_product(spark, store)
 
-
-__all__ = ["MATRIX_SIZE", "latest_cells", "matrix_multiply_stream", "run_matrix_stream"]

@@ -161,13 +161,6 @@ def running_totals(spark: SparkSession, store: str, name: str, keys: list[str],
     return totals if totals is not None else spark.createDataFrame([], schema)
 
 
-def read_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(folder).drop("epoch")
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 # --- word counts -------------------------------------------------------------------
 
 def word_count_increments(batch: DataFrame) -> DataFrame:

@@ -55,3 +55,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_identity_is_neutral_for_the_product(spark):
+    from tally.operators.matrix import multiply
+
+    # Made-up sparse cells, including a stored zero, times the 1000 x 1000 identity.
+    a = spark.createDataFrame([(0, 0, 2.5), (0, 999, -1.0), (5, 3, 7.0), (9, 4, 0.0)], "row int, col int, v double")
+    identity = spark.range(1000).selectExpr("CAST(id AS INT) AS row", "CAST(id AS INT) AS col", "1.0 AS v")
+    got = sorted(map(tuple, multiply(a, identity, right_is_bounded=True).collect()))
+    assert got == [(0, 0, 2.5), (0, 999, -1.0), (5, 3, 7.0)]
