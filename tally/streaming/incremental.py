@@ -3,14 +3,20 @@
 A store folder holds, per run ``r`` (ids sort by start time):
 
 - ``files/run=r``: the paths the run takes (written first, then reused);
-- ``<output>/run=r``: what the run adds (increments, quarantined lines);
-- ``table/run=r``: the merged table after the run;
+- ``<output>/run=r``: what the run adds: increments of the stored table
+  (``increments``) and side outputs such as the quarantine;
 - ``ledger/run=r``: the paths the run finished, written last.
 
 A run counts only once its ledger entry exists, so a run stopped at any
 point leaves nothing that readers see, and the next run takes its files
 again. Files already in the ledger are never taken twice; a run with no
 new files writes nothing.
+
+The stored table is merged on read: ``fold`` (sum per key, or the latest
+line per key) over the newest complete snapshot and the committed runs
+after it. Every ``SNAPSHOT_EVERY`` runs the job folds them into a new
+snapshot (``table_snapshots/upto=r``), so a run writes only its own rows and
+a read touches a bounded number of runs.
 """
 
 from __future__ import annotations
@@ -27,7 +33,9 @@ from tally.operators.text import explode_tokens
 from tally.plans.transactions import FATAL
 from tally.streaming.store import new_store
 
-Merge = Callable[[DataFrame], DataFrame]
+Fold = Callable[[DataFrame], DataFrame]
+
+SNAPSHOT_EVERY = 8
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -42,13 +50,38 @@ def committed_runs(spark: SparkSession, store: str) -> DataFrame | None:
     return None if ledger is None else ledger.select("run").distinct()
 
 
-def latest_table(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The stored table as of the last committed run."""
+def _snapshots(spark: SparkSession, store: str) -> list[str]:
+    """Run ids folded into complete snapshots, oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{store}/table_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(name[len("upto="):])
+    return sorted(done)
+
+
+def stored_table(spark: SparkSession, store: str, fold: Fold, schema: str) -> DataFrame:
+    """The stored table: ``fold`` over the newest snapshot and the committed runs after it."""
     runs = committed_runs(spark, store)
-    if runs is None or runs.isEmpty():
+    increments = _read(spark, f"{store}/increments")
+    snapshots = _snapshots(spark, store)
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{store}/table_snapshots/upto={snapshots[-1]}"))
+    if runs is not None and increments is not None:
+        fresh = increments.join(runs, "run", "left_semi")
+        if snapshots:
+            fresh = fresh.where(F.col("run") > snapshots[-1])
+        parts.append(fresh.drop("run"))
+    if not parts:
         return spark.createDataFrame([], schema)
-    last = runs.agg(F.max("run")).first()[0]
-    return spark.read.parquet(f"{store}/table/run={last}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return fold(rows)
 
 
 def committed_output(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
@@ -60,15 +93,14 @@ def committed_output(spark: SparkSession, store: str, name: str, schema: str) ->
     return rows.join(runs, "run", "left_semi").drop("run")
 
 
-def run_once(spark: SparkSession, lines: DataFrame, store: str, merge: Merge, table_schema: str,
-             outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+def run_once(spark: SparkSession, lines: DataFrame, store: str, fold: Fold, table_schema: str,
+             outputs: dict[str, Callable[[DataFrame], DataFrame]],
              max_files: int | None = None) -> bool:
     """One run over the files not yet finished: all of them, or the first ``max_files`` in
     arrival order (``loaded_at``, then ``path``).
 
-    ``merge(union_of_previous_table_and_new_rows)`` gives the new table; the
-    new rows come from ``outputs["increments"]``. Returns False when there
-    was nothing to do.
+    ``outputs["increments"]`` gives the run's rows of the stored table; other
+    outputs are side tables. Returns False when there was nothing to do.
     """
     run = f"r{time.time_ns():020d}"
     paths = lines.groupBy("path").agg(F.min("loaded_at").alias("loaded_at"))
@@ -85,21 +117,38 @@ def run_once(spark: SparkSession, lines: DataFrame, store: str, merge: Merge, ta
     if taken.isEmpty():
         return False
     pending = lines.join(taken, "path", "left_semi")
-    new_rows = {}
-    for name, fn in (outputs or {}).items():
+    for name, fn in outputs.items():
         fn(pending).write.mode("errorifexists").parquet(f"{store}/{name}/run={run}")
-        new_rows[name] = spark.read.parquet(f"{store}/{name}/run={run}")
-    previous = latest_table(spark, store, table_schema)
-    merged = merge(previous.unionByName(new_rows["increments"], allowMissingColumns=True))
-    merged.write.mode("errorifexists").parquet(f"{store}/table/run={run}")
     taken.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{store}/ledger")
+    _maybe_snapshot(spark, store, run, fold, table_schema)
     return True
 
 
-def _sum_by(key: str, value: str) -> Merge:
+def _maybe_snapshot(spark: SparkSession, store: str, run: str, fold: Fold, schema: str) -> None:
+    runs = committed_runs(spark, store)
+    snapshots = _snapshots(spark, store)
+    since = runs.where(F.col("run") > snapshots[-1]) if snapshots else runs
+    if since.count() >= SNAPSHOT_EVERY:
+        stored_table(spark, store, fold, schema).write.mode("overwrite").parquet(
+            f"{store}/table_snapshots/upto={run}")
+
+
+def sum_fold(key: str, value: str) -> Fold:
     return lambda rows: rows.groupBy(key).agg(F.sum(value).alias(value))
 
 
+def run_until_done(spark: SparkSession, name: str, run: Callable[..., bool], lines_path: str,
+                   batches: int = 2) -> str:
+    """Run a job until every file is finished, taking files in arrival order in about
+    ``batches`` runs (as they would land), then once more with nothing new to do."""
+    files = spark.read.parquet(lines_path).select("path").distinct().count()
+    per_run = max(1, -(-files // batches))
+    store = new_store(spark, name)
+    while run(spark, lines_path, store, max_files=per_run):
+        pass
+    return store
+
+
 # --- word counts --------------------------------------------------------------------
 
 WORD_TABLE = "word string, cnt bigint"
@@ -111,7 +160,7 @@ def word_count_run(spark: SparkSession, lines_path: str, store: str, max_files:
     def increments(pending: DataFrame) -> DataFrame:
         return explode_tokens(distinct_lines(pending)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
-    return run_once(spark, lines, store, _sum_by("word", "cnt"), WORD_TABLE,
+    return run_once(spark, lines, store, sum_fold("word", "cnt"), WORD_TABLE,
                     {"increments": increments}, max_files)
 
 
@@ -129,7 +178,7 @@ def run_until_done(spark: SparkSession, name: str, run: Callable[..., bool], lin
 
 def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_until_done(spark, "word-count-incremental", word_count_run, f"{tables_dir}/text_lines.parquet")
-    return latest_table(spark, store, WORD_TABLE)
+    return stored_table(spark, store, sum_fold("word", "cnt"), WORD_TABLE)
 
 
 # --- sales and transactions ----------------------------------------------------------
@@ -150,13 +199,13 @@ def quantity_run(spark: SparkSession, lines_path: str, store: str, max_files: in
         bad = parse_sales_lines(pending).where(F.col("status") == "bad_quantity")
         return distinct_lines(bad.select("path", "offset", "line"))
 
-    return run_once(spark, lines, store, _sum_by("product_id", "total_quantity"), QUANTITY_TABLE,
+    return run_once(spark, lines, store, sum_fold("product_id", "total_quantity"), QUANTITY_TABLE,
                     {"quarantine": quarantine, "increments": increments}, max_files)
 
 
 def quantity_by_product_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_until_done(spark, "quantity-incremental", quantity_run, f"{tables_dir}/sales_lines.parquet")
-    return latest_table(spark, store, QUANTITY_TABLE)
+    return stored_table(spark, store, sum_fold("product_id", "total_quantity"), QUANTITY_TABLE)
 
 
 def category_run(spark: SparkSession, lines_path: str, store: str, max_files: int | None = None) -> bool:
@@ -171,13 +220,20 @@ def category_run(spark: SparkSession, lines_path: str, store: str, max_files: in
         bad = parse_txn_lines(pending).where(F.col("status").isin(*FATAL))
         return distinct_lines(bad.select("path", "offset", "line", F.col("status").alias("reason")))
 
-    return run_once(spark, lines, store, _sum_by("category", "total_sales"), CATEGORY_TABLE,
+    return run_once(spark, lines, store, sum_fold("category", "total_sales"), CATEGORY_TABLE,
                     {"quarantine": quarantine, "increments": increments}, max_files)
 
 
 def sales_by_category_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_until_done(spark, "category-incremental", category_run, f"{tables_dir}/txn_lines.parquet")
-    return latest_table(spark, store, CATEGORY_TABLE)
+    return stored_table(spark, store, sum_fold("category", "total_sales"), CATEGORY_TABLE)
+
+
+def latest_per_transaction(rows: DataFrame) -> DataFrame:
+    """One row per transaction id: the line with the greatest ``(loaded_at, path, offset)``."""
+    order = F.struct("loaded_at", "path", "offset")
+    fields = F.struct("product_id", "category", "quantity", "price", "amount", "path", "offset", "loaded_at")
+    return rows.groupBy("transaction_id").agg(F.max_by(fields, order).alias("r")).select("transaction_id", "r.*")
 
 
 TXN_TABLE = ("transaction_id string, product_id string, category string, quantity bigint, price bigint, "
@@ -198,16 +254,10 @@ def transaction_upsert_run(spark: SparkSession, lines_path: str, store: str,
         return distinct_lines(parsed.select("transaction_id", "product_id", "category", "quantity", "price",
                                             "amount", "path", "offset", "loaded_at"))
 
-    def merge(rows: DataFrame) -> DataFrame:
-        order = F.struct("loaded_at", "path", "offset")
-        fields = F.struct("product_id", "category", "quantity", "price", "amount", "path", "offset", "loaded_at")
-        return rows.groupBy("transaction_id").agg(F.max_by(fields, order).alias("r")).select(
-            "transaction_id", "r.*")
-
-    return run_once(spark, lines, store, merge, TXN_TABLE, {"increments": increments}, max_files)
+    return run_once(spark, lines, store, latest_per_transaction, TXN_TABLE, {"increments": increments}, max_files)
 
 
 def transaction_upsert_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_until_done(spark, "transaction-upsert", transaction_upsert_run, f"{tables_dir}/txn_lines.parquet")
-    return latest_table(spark, store, TXN_TABLE).drop("loaded_at")
+    return stored_table(spark, store, latest_per_transaction, TXN_TABLE).drop("loaded_at")
 

@@ -39,28 +39,30 @@ def test_word_count_stream_resumes_and_drops_late_copies(spark, scratch, monkeyp
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_incremental_run_stopped_midway_leaves_no_partial_counts(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("fold_every", [8, 1])
+def test_incremental_run_stopped_midway_leaves_no_partial_counts(spark, scratch, monkeypatch, fold_every):
+    monkeypatch.setattr(incremental, "SNAPSHOT_EVERY", fold_every)
     source, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
-    _write_part(spark, source, _lines(0) + _lines(1) + _lines(2), "all")
+    _write_part(spark, source, _lines(0) + _lines(1) + _lines(2) + _lines(3), "all")
     path = os.path.join(source, "all")
     assert incremental.word_count_run(spark, path, store, max_files=1)
 
     original = incremental.run_once
 
-    def stopped(*args, **kwargs):
-        def fail(rows):
+    def stopped(spark, lines, store, fold, schema, outputs, max_files=None):
+        def fail(pending):
             raise RuntimeError("stopped")  # made up for the test: a run killed before it commits
-        args = list(args)
-        args[3] = fail
-        return original(*args, **kwargs)
+        # The increments are written, then the run dies before its ledger entry.
+        return original(spark, lines, store, fold, schema, {**outputs, "zz_stop": fail}, max_files)
 
     monkeypatch.setattr(incremental, "run_once", stopped)
     with pytest.raises(RuntimeError):
-        incremental.word_count_run(spark, path, store)
+        incremental.word_count_run(spark, path, store, max_files=1)
     monkeypatch.setattr(incremental, "run_once", original)
-    assert incremental.word_count_run(spark, path, store)
+    while incremental.word_count_run(spark, path, store, max_files=1):
+        pass
     assert not incremental.word_count_run(spark, path, store)  # nothing new: no change
-    got = incremental.latest_table(spark, store, incremental.WORD_TABLE)
+    got = incremental.stored_table(spark, store, incremental.sum_fold("word", "cnt"), incremental.WORD_TABLE)
     want = count_line_tokens(spark.read.parquet(path))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
