@@ -111,3 +111,30 @@ def test_daily_stream_closes_days_and_sets_late_lines_aside(spark, scratch, monk
         spark, store, "daily", ["dt", "category"], "dt date, category string, total_sales bigint, lines bigint").collect())
     assert final == [(1, 10), (2, 20), (3, 30)]
     assert [r.amount for r in spark.read.parquet(f"{store}/late").collect()] == [40]
+
+
+def test_stream_batch_dying_midway_is_replayed_exactly_once(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    source, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
+    _write_part(spark, source, _lines(0), "p0")
+    _write_part(spark, source, _lines(1), "p1")
+    calls = {"n": 0}
+
+    def quarantine_then_die(batch):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # Made up for the test: the process dies after the batch's first output was written.
+            raise RuntimeError("lost")
+        return batch.select("path", "offset").limit(0)
+
+    outputs = {"counts": running.word_count_increments, "zz_side": quarantine_then_die}
+    stream = running.stream_lines(spark, os.path.join(source, "*"), max_files_per_trigger=1)
+    with pytest.raises((StreamingQueryException, RuntimeError)):
+        running.run_increments(stream, store, outputs, keys={"counts": ["word"]})
+    # Restart from the checkpoint: the failed epoch is replayed and rewrites its partition.
+    stream = running.stream_lines(spark, os.path.join(source, "*"), max_files_per_trigger=1)
+    running.run_increments(stream, store, outputs, keys={"counts": ["word"]})
+    got = running.running_totals(spark, store, "counts", ["word"], "word string, cnt bigint")
+    want = count_line_tokens(_flat(spark, source))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
