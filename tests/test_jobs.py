@@ -98,3 +98,15 @@ def test_command_line_runs_a_job_on_text_files(spark, scratch):
     out = os.path.join(scratch, "out")
     assert main(["quantity-by-product", "--text", folder, out]) == 0
     assert _read_parts(out) == ["P1\t8", "P2\t7"]
+
+
+def test_command_line_incremental_job_continues_from_its_store(spark, scratch):
+    from tally.__main__ import main
+    from tally.streaming import incremental
+
+    lines = _table(spark, scratch, "txt", file_rows("c/a.txt", ["a b", "b"]) + file_rows("c/b.txt", ["b c"]))
+    store = os.path.join(scratch, "store")
+    assert main(["word-count-incremental", lines, store]) == 0
+    assert main(["word-count-incremental", lines, store]) == 0  # nothing new: no change
+    got = incremental.stored_table(spark, store, incremental.sum_fold("word", "cnt"), incremental.WORD_TABLE)
+    assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 3), ("c", 1)]
