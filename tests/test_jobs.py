@@ -110,3 +110,19 @@ def test_command_line_incremental_job_continues_from_its_store(spark, scratch):
     assert main(["word-count-incremental", lines, store]) == 0  # nothing new: no change
     got = incremental.stored_table(spark, store, incremental.sum_fold("word", "cnt"), incremental.WORD_TABLE)
     assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 3), ("c", 1)]
+
+
+def test_two_input_word_count_job_sums_both_inputs(spark, scratch):
+    from tally.__main__ import main
+
+    first, second = os.path.join(scratch, "in1"), os.path.join(scratch, "in2")
+    os.makedirs(first)
+    os.makedirs(second)
+    with open(os.path.join(first, "input1.txt"), "w") as f:
+        f.write("Hello World\nHello Hadoop\nMapReduce Example\nBig Data\nHadoop\n")
+    with open(os.path.join(second, "input2.txt"), "w") as f:
+        f.write("Hello Hadoop\nMapReduce Example\nBig Data Processing\nWord Count\nMapReduce")
+    out = os.path.join(scratch, "out")
+    assert main(["word-count-two-inputs", first, second, out]) == 0
+    assert _read_parts(out) == ["Big\t2", "Count\t1", "Data\t2", "Example\t2", "Hadoop\t3", "Hello\t3",
+                                "MapReduce\t3", "Processing\t1", "Word\t1", "World\t1"]
