@@ -39,13 +39,26 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A line table (``path, offset, line, ...``) as a deduplicated stream."""
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 dedupe_within: str | None = None) -> DataFrame:
+    """A line table (``path, offset, line, ...``) as a deduplicated stream.
+
+    By default every ``(path, offset)`` ever seen stays in the dedupe state,
+    which is exact whatever order the files arrive in. For streams that
+    arrive roughly in load order, ``dedupe_within`` (e.g. ``"1 day"``) bounds
+    that state: copies of a line share ``loaded_at``, so deduplicating within
+    a watermark on ``loaded_at`` drops them all while state older than the
+    watermark is evicted; lines that arrive later than the watermark (more
+    than ``dedupe_within`` behind the newest load) are dropped too.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, path)).dropDuplicates(["path", "offset"])
+    lines = reader.parquet(_stream_path(spark, path))
+    if dedupe_within:
+        return lines.withWatermark("loaded_at", dedupe_within).dropDuplicatesWithinWatermark(["path", "offset"])
+    return lines.dropDuplicates(["path", "offset"])
 
 
 def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:

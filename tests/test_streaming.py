@@ -138,3 +138,18 @@ def test_stream_batch_dying_midway_is_replayed_exactly_once(spark, scratch):
     got = running.running_totals(spark, store, "counts", ["word"], "word string, cnt bigint")
     want = count_line_tokens(_flat(spark, source))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_bounded_dedupe_is_exact_for_streams_in_load_order(spark, scratch):
+    import datetime as dt
+
+    source, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
+    for i in range(3):
+        rows = file_rows(f"corpus/f{i}.txt", [f"w{i} common", "common"], dt.date(2026, 1, 1 + i),
+                         dt.datetime(2026, 1, 1 + i, 8))
+        _write_part(spark, source, rows + rows[:1], f"p{i}")  # each file stores one line twice
+    stream = running.stream_lines(spark, os.path.join(source, "*"), max_files_per_trigger=1, dedupe_within="1 day")
+    running.run_increments(stream, store, {"counts": running.word_count_increments}, keys={"counts": ["word"]})
+    got = running.running_totals(spark, store, "counts", ["word"], "word string, cnt bigint")
+    want = count_line_tokens(_flat(spark, source))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
