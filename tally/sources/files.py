@@ -89,14 +89,15 @@ def is_gzip(path: Column) -> Column:
 
 
 def decoded_bytes(path: Column, content: Column) -> Column:
-    """File bytes after gzip decompression of ``.gz`` paths.
+    """File bytes after gzip decompression of ``.gz`` paths (hidden files give NULL).
 
     Python UDFs are evaluated for every row whatever the surrounding
-    condition, so only ``.gz`` rows hand their bytes to Python; the others
-    pass NULL and keep their content on the JVM side.
+    condition, so only visible ``.gz`` rows hand their bytes to Python; the
+    others pass NULL and keep their content on the JVM side.
     """
-    gz = is_gzip(path)
-    return F.when(gz, gunzip(F.when(gz, content))).otherwise(content)
+    visible = ~is_hidden(path)
+    gz = visible & is_gzip(path)
+    return F.when(gz, gunzip(F.when(gz, content))).when(visible, content)
 
 
 def decode_text(data: Column) -> Column:
@@ -114,7 +115,7 @@ def text_lines(text: Column) -> Column:
 def decoded_files(files: DataFrame) -> DataFrame:
     """Add ``skipped``, ``data`` (decompressed bytes) and ``text`` to file rows."""
     skipped = is_hidden(F.col("path"))
-    data = F.when(~F.col("skipped"), decoded_bytes(F.col("path"), F.col("content")))
+    data = decoded_bytes(F.col("path"), F.col("content"))
     return (
         files.withColumn("skipped", skipped)
         .withColumn("data", data)

@@ -41,6 +41,7 @@ def test_split_file_lines_decodes_like_a_text_reader(spark):
         ("up/b.txt.gz", gzip.compress(b"x y\nz")),
         ("up/_SUCCESS", b"ignored"),
         ("up/.hidden", b"ignored"),
+        ("up/_partial.gz", b"not gzip at all"),
         ("up/empty.txt", b""),
     ]
     df = spark.createDataFrame(files, "path string, content binary")
