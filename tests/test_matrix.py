@@ -74,3 +74,14 @@ def test_power_matches_numpy(spark, scratch):
     for r in matrix.matrix_power(spark, scratch).collect():
         m[r.i, r.j] = r.v
     assert np.allclose(m, np.linalg.matrix_power(b, 4))
+
+
+def test_ordered_sums_follow_the_inner_index(spark):
+    from tally.operators.matrix import multiply
+
+    # Made-up rows whose sum depends on the order of addition, times a column of ones.
+    a = spark.createDataFrame([(0, 0, 1e16), (0, 1, 1.0), (0, 2, -1e16),
+                               (1, 0, 1e16), (1, 1, -1e16), (1, 2, 1.0)], "row int, col int, v double")
+    ones = spark.createDataFrame([(k, 0, 1.0) for k in range(3)], "row int, col int, v double")
+    got = {r.row: r.v for r in multiply(a, ones, right_is_bounded=True, ordered=True).collect()}
+    assert got == {1: 1.0}  # row 0: (1e16 + 1) - 1e16 == 0 in doubles, so no cell
