@@ -126,3 +126,18 @@ def test_two_input_word_count_job_sums_both_inputs(spark, scratch):
     assert main(["word-count-two-inputs", first, second, out]) == 0
     assert _read_parts(out) == ["Big\t2", "Count\t1", "Data\t2", "Example\t2", "Hadoop\t3", "Hello\t3",
                                 "MapReduce\t3", "Processing\t1", "Word\t1", "World\t1"]
+
+
+def test_the_same_input_listed_twice_is_read_twice(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tally.operators.text import explode_tokens
+    from tally.sources.files import read_inputs
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("x y\nx\n")
+    both = read_inputs(spark, [(folder, explode_tokens), (folder, explode_tokens)])
+    got = sorted((r.source, r.word, r.n) for r in both.groupBy("source", "word").agg(F.count("*").alias("n")).collect())
+    assert got == [(0, "x", 2), (0, "y", 1), (1, "x", 2), (1, "y", 1)]
