@@ -5,14 +5,15 @@ Shape of every job here:
 1. ``readStream`` over the line table's Parquet files (any order, any batching);
 2. ``dropDuplicates(["path", "offset"])``: a repeated line arriving later is
    dropped. Its state lives in the checkpoint, so a restart neither loses
-   nor repeats a line. No watermark bounds it: files arrive weeks late, and
-   a watermark would silently drop them;
+   nor repeats a line. By default no watermark bounds it (files can arrive
+   in any order, and a watermark would silently drop late ones);
+   ``dedupe_within`` bounds it for streams that arrive in load order;
 3. the line parser, then ``foreachBatch``. Each micro-batch writes its
    per-key increments (and its quarantined lines) to a partition named
    after the epoch. A replayed epoch rewrites the same partition, so output
    is exactly once even when a run stops between writes;
-4. the result table is the sum of increments per key (``running_totals``),
-   which can be compacted at any time.
+4. the result table is the sum of increments per key (``running_totals``):
+   the newest folded snapshot plus the epochs after it.
 """
 
 from __future__ import annotations
