@@ -29,9 +29,9 @@ LINE_BREAK = "\r\n|\r|\n"
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """``line`` rows of the text files at a path, directory or glob."""
+    """``line`` rows of the text files at a path, directory (searched recursively) or glob."""
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.text(paths)
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths)
     return raw.select(F.make_valid_utf8(F.col("value")).alias("line"))
 
 

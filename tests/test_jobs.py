@@ -141,3 +141,16 @@ def test_the_same_input_listed_twice_is_read_twice(spark, scratch):
     both = read_inputs(spark, [(folder, explode_tokens), (folder, explode_tokens)])
     got = sorted((r.source, r.word, r.n) for r in both.groupBy("source", "word").agg(F.count("*").alias("n")).collect())
     assert got == [(0, "x", 2), (0, "y", 1), (1, "x", 2), (1, "y", 1)]
+
+
+def test_word_count_job_reads_nested_day_folders(spark, scratch):
+    for day, text_ in (("dt=2026-01-01", "a b\n"), ("dt=2026-01-02", "b c\n")):
+        folder = os.path.join(scratch, "corpus", day)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "p0.txt"), "w") as f:
+            f.write(text_)
+        with open(os.path.join(folder, "_SUCCESS"), "w") as f:
+            f.write("")
+    out = os.path.join(scratch, "out")
+    text.word_count_job(spark, os.path.join(scratch, "corpus"), out)
+    assert _read_parts(out) == ["a\t1", "b\t2", "c\t1"]
