@@ -32,3 +32,16 @@ def test_matrix_product_shuffles_a_by_row_and_broadcasts_b(spark, sf001):
     assert "BroadcastHashJoin" in plan
     # A: one exchange for the per-cell dedupe, one by row; B: one for its dedupe. Products: none.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("query,scans", [
+    (text.word_tfidf, 1), (sales.product_copurchase, 1), (matrix.matrix_square, 1), (matrix.matrix_power, 1),
+])
+def test_shared_subplans_are_computed_once(spark, sf001, query, scans):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(query(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == scans
+    assert "ReusedExchange" in plan
