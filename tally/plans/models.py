@@ -12,11 +12,13 @@ from tally.plans.matrix import cells_a
 from tally.plans.sales import accepted_sales, parsed_sales
 
 
-def recommend_products(records: DataFrame, k: int = 10, neighbours: int = 20, rank: int = 10) -> DataFrame:
+def recommend_products(records: DataFrame, k: int = 10, neighbours: int = 20, rank: int = 10,
+                       popular: int = 20) -> DataFrame:
     """Top ``k`` new products per customer, scored by implicit-feedback ALS factors.
 
     Candidates are the ``neighbours`` products most often bought together
-    with each product the customer bought (pair counts), minus what the
+    with each product the customer bought (pair counts), plus the
+    ``popular`` products bought by the most customers, minus what the
     customer already bought; only those pairs are scored. No
     customer x product grid is formed, so work grows with purchases, not
     with customers times products.
@@ -32,9 +34,18 @@ def recommend_products(records: DataFrame, k: int = 10, neighbours: int = 20, ra
     pairs = pair_counts(bought, "customer_id", "product_id", names=("a", "b"), count="n")
     both_ways = pairs.select("a", "b", "n").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
     near = top_k_per_group(both_ways, ["a"], neighbours, [F.col("n").desc(), F.col("b").asc()])
-    candidates = (bought.select("customer_id", F.col("product_id").alias("a"))
-                  .join(near.select("a", "b"), "a").select("customer_id", F.col("b").alias("product_id"))
-                  .distinct()
+    from_neighbours = (bought.select("customer_id", F.col("product_id").alias("a"))
+                       .join(near.select("a", "b"), "a").select("customer_id", F.col("b").alias("product_id")))
+    # Cold start: every customer also gets the products bought by the most customers as
+    # candidates, so customers whose products have no neighbours are still served. The list
+    # holds ``popular`` ids (a proven bound), so it travels as a literal array, not a join.
+    top = (bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+           .orderBy(F.col("buyers").desc(), F.col("product_id").asc()).limit(popular))
+    popular_ids = [r.product_id for r in top.collect()]
+    customers_all = bought.select("customer_id").distinct()
+    from_popular = customers_all.select(
+        "customer_id", F.explode(F.array(*[F.lit(p) for p in popular_ids]).cast("array<string>")).alias("product_id"))
+    candidates = (from_neighbours.unionByName(from_popular).distinct()
                   .join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti"))
     user_f = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
     item_f = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("if_"))

@@ -22,25 +22,29 @@ def test_low_rank_factors_predict_held_out_cells(spark):
     assert err.rmse < 0.25 * err.rms
 
 
-def test_recommendations_are_new_ranked_and_from_the_same_group(spark):
-    # Two made-up customer groups with disjoint product ranges; each customer misses one product.
-    rows = []
+def test_recommendations_rank_the_held_out_product_first(spark):
+    # Two made-up customer groups with disjoint product ranges; each customer misses one
+    # product of its group, which the model should rank first.
+    rows, held_out = [], {}
     for group, products in (("g1", [f"A{i}" for i in range(8)]), ("g2", [f"B{i}" for i in range(8)])):
         for c in range(12):
+            customer = f"{group}-c{c}"
+            held_out[customer] = products[c % 8]
             for p_i, p in enumerate(products):
                 if p_i != c % 8:
-                    rows.append((f"{group}-c{c}", p, 1 + (c + p_i) % 3))
+                    rows.append((customer, p, 1 + (c + p_i) % 3))
     records = spark.createDataFrame(rows, "customer_id string, product_id string, quantity int")
     recs = recommend_products(records, k=3).collect()
     bought = {(c, p) for c, p, _ in rows}
-    assert recs
-    for r in recs:
-        assert (r.customer_id, r.product_id) not in bought
-        assert r.product_id[0] == ("A" if r.customer_id.startswith("g1") else "B")
+    assert all((r.customer_id, r.product_id) not in bought for r in recs)
     by_customer = {}
     for r in recs:
-        by_customer.setdefault(r.customer_id, []).append((r.rank, r.score))
-    for ranked in by_customer.values():
+        by_customer.setdefault(r.customer_id, []).append((r.rank, r.score, r.product_id))
+    assert set(by_customer) == set(held_out)  # every customer is served
+    hits = 0
+    for customer, ranked in by_customer.items():
         ranked.sort()
-        assert [rank for rank, _ in ranked] == list(range(1, len(ranked) + 1))
+        assert [rank for rank, _, _ in ranked] == list(range(1, len(ranked) + 1))
         assert all(a[1] >= b[1] for a, b in zip(ranked, ranked[1:]))
+        hits += ranked[0][2] == held_out[customer]
+    assert hits >= 0.9 * len(held_out)
