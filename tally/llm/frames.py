@@ -47,3 +47,20 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.zeros(len(values) + 1, np.int64)
     np.cumsum([len(value) for value in values], out=starts[1:])
     return np.frombuffer(b"".join(values), np.uint8), starts
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+                    training: Column, rows_per_class: int) -> DataFrame:
+    """``id, text, label`` of about ``rows_per_class`` training documents of each class, at most.
+
+    ``training`` is a condition on the column ``id``. Which rows are taken depends on hashes of
+    their ids. Labels other than 0 and 1 are skipped; of repeated labels the larger one counts.
+    """
+    marks = (narrow(labels, id=id_col, label=label_col).where(F.col("label").isin(0, 1) & training)
+             .groupBy("id").agg(F.max("label").cast("int").alias("label")))
+    counts = {row["label"]: row["count"] for row in marks.groupBy("label").count().collect()}
+    share = F.lit(0.0)
+    for label, count in counts.items():
+        share = F.when(F.col("label") == label, F.lit(min(1.0, rows_per_class / count))).otherwise(share)
+    chosen = marks.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    return narrow(docs, id=id_col, text=text_col).join(chosen, "id")
