@@ -190,7 +190,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                                    "id bigint, shingles bigint, content binary, slices array<bigint>"), "shingles")
     classes = stored(sets.where("shingles > 0").groupBy("content").agg(F.min("id").alias("keep")), "classes")
     kept = sets.join(classes.select(F.col("keep").alias("id")), "id", "left_semi")
-    slices = kept.select("id", F.explode("slices").alias("slice"))
+    # Dealt out once: counting the slices and looking them up again read the same shuffle.
+    slices = kept.select("id", F.explode("slices").alias("slice")).repartition("slice")
     shared = slices.groupBy("slice").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
     near = slices.join(shared.select("slice", "b"), "slice").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     blocks = components(near)
