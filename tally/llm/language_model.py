@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.frames import byte_values, narrow, remainder, stored
-from tally.llm.similar import HASHES
+from tally.llm.similar import word_hashes
 from tally.sources.tables import read_table
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 END = np.uint64(0x51ED270B7F4A7C15)
 BUCKETS, BINS_PER_DOUBLING, NEVER = 48, 8, -10_000
 SCORE_SCHEMA = "id bigint, tokens bigint, known bigint, base double, score double"
@@ -35,9 +35,8 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts, end tokens included, and where each text begins."""
     parts, starts = [], np.zeros(len(texts) + 1, np.int64)
     for i, text in enumerate(texts):
-        words = text.lower().split()
-        parts.append(np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words)))
-        parts.append(END[None])
+        words = word_hashes(text)
+        parts += [words, END[None]]
         starts[i + 1] = starts[i] + len(words) + 1
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), starts
 

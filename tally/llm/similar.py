@@ -39,17 +39,10 @@ CLASS_RATIO = 1.5
 SPARE_SLICES = 6
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept for up to half a million of them."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 500_000:
-            self[word] = value
-        return value
-
-
-HASHES = WordHashes()
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word, in order."""
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -60,8 +53,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The distinct hashes of a text's runs of ``width`` words, in ascending order."""
-    words = text.lower().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = word_hashes(text)
     if not len(hashes):
         return hashes
     width = min(width, len(hashes))
