@@ -25,11 +25,21 @@ def count_by_key(df: DataFrame, key: str | Sequence[str], name: str = "cnt") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def wide_sum(value: str | Column) -> Column:
+    """Sum of 64-bit integers as a decimal, for totals that are summed further."""
+    column = F.col(value) if isinstance(value, str) else value
+    return F.sum(column.cast("decimal(28,0)"))
+
+
+def exact_sum(value: str | Column) -> Column:
+    """BIGINT sum of 64-bit integers. Partial sums may exceed 64 bits; a total that does fails."""
+    return wide_sum(value).cast("bigint")
+
+
 def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str | Column, name: str) -> DataFrame:
-    """Exact BIGINT sum per key (integers are widened; overflow raises under ANSI mode)."""
+    """Exact BIGINT sum per key."""
     keys = [key] if isinstance(key, str) else list(key)
-    col = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sum(col.cast("bigint")).alias(name))
+    return df.groupBy(*keys).agg(exact_sum(value).alias(name))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:

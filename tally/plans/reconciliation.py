@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.keyed import exact_sum
 from tally.plans.sales import PARSED_SALES_SQL, accepted_sales, parsed_sales
 from tally.plans.transactions import PARSED_TXNS_SQL, accepted_txns, parsed_txns
 
@@ -16,9 +17,9 @@ def sales_product_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     one row per product and side.
     """
     sales_qty = accepted_sales(parsed_sales(spark, tables_dir), ["product_id", "quantity"]).groupBy(
-        "product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("sales_quantity"))
+        "product_id").agg(exact_sum("quantity").alias("sales_quantity"))
     txn_qty = accepted_txns(parsed_txns(spark, tables_dir), ["product_id", "quantity"]).groupBy(
-        "product_id").agg(F.sum("quantity").alias("txn_quantity"))
+        "product_id").agg(exact_sum("quantity").alias("txn_quantity"))
     joined = sales_qty.join(txn_qty, "product_id", "full")
     return joined.select("product_id", "sales_quantity", "txn_quantity",
                          (F.col("sales_quantity") - F.col("txn_quantity")).alias("diff"))

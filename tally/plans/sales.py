@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.cooccurrence import pair_counts
-from tally.operators.keyed import top_k
+from tally.operators.keyed import exact_sum, sum_by_key, top_k
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, SALES_REJECT_REASONS, fail_on, parse_sales_lines
 from tally.sources.sinks import require_absent, write_by_day, write_kv
@@ -38,7 +38,7 @@ def sales_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantity_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"))
+    return sum_by_key(records, "product_id", "quantity", "total_quantity")
 
 
 def quantity_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,14 +94,14 @@ def sales_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quantity_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = accepted_sales(parsed_sales(spark, tables_dir), ["customer_id", "quantity"])
     return records.groupBy("customer_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
+        exact_sum("quantity").alias("total_quantity"),
         F.count(F.lit(1)).alias("lines"))
 
 
 def quantity_by_customer_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = accepted_sales(parsed_sales(spark, tables_dir), ["customer_id", "product_id", "quantity"])
     return records.groupBy("customer_id", "product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"))
+        exact_sum("quantity").alias("total_quantity"))
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -113,7 +113,7 @@ def top_products_by_quantity(spark: SparkSession, tables_dir: str, k: int = 20)
 def quantity_by_product_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = accepted_sales(parsed_sales(spark, tables_dir), ["dt", "product_id", "quantity"])
     return records.groupBy("dt", "product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
+        exact_sum("quantity").alias("total_quantity"),
         F.count(F.lit(1)).alias("lines"))
 
 
@@ -173,7 +173,7 @@ def quantity_by_product_by_day_job(spark: SparkSession, lines_path: str, output_
     lines = load_lines(spark, lines_path, text_files)
     records = accepted_sales(parse_sales_lines(lines), ["dt", "product_id", "quantity"])
     totals = records.groupBy("dt", "product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"), F.count(F.lit(1)).alias("lines"))
+        exact_sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("lines"))
     write_by_day(totals, output_path, mode="overwrite")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.keyed import top_k
+from tally.operators.keyed import exact_sum, sum_by_key, top_k, wide_sum
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, HEADER, TXN_REJECT_REASONS, fail_on, parse_txn_lines
 from tally.operators.scalar import with_scalars
@@ -40,7 +40,7 @@ def txn_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy("category").agg(F.sum("amount").alias("total_sales"))
+    return sum_by_key(records, "category", "amount", "total_sales")
 
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def txn_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     def n(status: str):
         return F.count(F.when(F.col("status") == status, 1))
 
-    accepted_amount = F.sum(F.when(F.col("status") == ACCEPTED, F.col("amount")))
+    accepted_amount = exact_sum(F.when(F.col("status") == ACCEPTED, F.col("amount")))
     return lines.groupBy("path").agg(
         F.first("dt").alias("dt"),
         F.first("loaded_at").alias("loaded_at"),
@@ -91,27 +91,29 @@ def txn_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = accepted_txns(parsed_txns(spark, tables_dir), ["product_id", "quantity", "amount"])
     return records.groupBy("product_id").agg(
-        F.sum("amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+        exact_sum("amount").alias("total_sales"), exact_sum("quantity").alias("total_quantity"),
         F.count(F.lit(1)).alias("lines"))
 
 
 def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per (category, product), per category (product NULL) and overall (both NULL)."""
     records = accepted_txns(parsed_txns(spark, tables_dir), ["category", "product_id", "amount"])
-    return records.rollup("category", "product_id").agg(F.sum("amount").alias("total_sales"))
+    # Lines are summed per product first, so the roll-up multiplies only that small result.
+    products = records.groupBy("category", "product_id").agg(wide_sum("amount").alias("amount"))
+    return products.rollup("category", "product_id").agg(exact_sum("amount").alias("total_sales"))
 
 
 def top_products_by_sales(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` products with the largest sales amount; ties by product id (UTF-8 bytes)."""
     totals = accepted_txns(parsed_txns(spark, tables_dir), ["product_id", "amount"]).groupBy(
-        "product_id").agg(F.sum("amount").alias("total_sales"))
+        "product_id").agg(exact_sum("amount").alias("total_sales"))
     ranked = top_k(totals, k, [F.col("total_sales").desc(), F.col("product_id").asc()])
     return ranked.select("rank", "product_id", "total_sales")
 
 
 def category_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = sales_by_category_checked(spark, tables_dir)
-    grand = totals.agg(F.sum("total_sales").alias("grand"))
+    grand = totals.agg(wide_sum("total_sales").alias("grand"))
     shared = with_scalars(totals, grand)
     share = F.when(F.col("grand") != 0, F.col("total_sales").cast("double") / F.col("grand").cast("double"))
     return shared.select("category", "total_sales", share.alias("share"))
@@ -124,7 +126,7 @@ def price_stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg(F.col("price").cast("double")).alias("avg_price"),
-        F.sum("quantity").alias("total_quantity"),
+        exact_sum("quantity").alias("total_quantity"),
     )
 
 
@@ -148,7 +150,7 @@ def repeated_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = records.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct(version).alias("versions"),
-        F.sum("amount").alias("total_amount"),
+        exact_sum("amount").alias("total_amount"),
     )
     return stats.where(F.col("lines") >= 2)
 
@@ -168,7 +170,7 @@ def product_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 def daily_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = accepted_txns(parsed_txns(spark, tables_dir), ["dt", "category", "amount"])
     return records.groupBy("dt", "category").agg(
-        F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
+        exact_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
 
 
 def latest_transactions(records: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def daily_sales_by_category_job(spark: SparkSession, lines_path: str, output_pat
     lines = load_lines(spark, lines_path, text_files)
     records = accepted_txns(parse_txn_lines(lines), ["dt", "category", "amount"])
     totals = records.groupBy("dt", "category").agg(
-        F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
+        exact_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
     write_by_day(totals, output_path)
 
 

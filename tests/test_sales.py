@@ -7,13 +7,13 @@ from pyspark.sql.utils import CapturedException
 from tally.plans import sales, transactions
 from tests.helpers import file_rows, write_table
 
-SALES_SAMPLE = ["CustomerID,ProductID,Quantity", "C1,P1,5", "C2,P2,2", "C1,P1,3", "C3,P2,4", "C4,P2,1"]
+SALES_FILE = ["CustomerID,ProductID,Quantity", "C7,P31,12", "C8,P31,-4", "C7,P40,9", "C9,P31,20", "C9,P40,1"]
 
 
-def test_sales_sample_totals(spark, scratch):
-    write_table(spark, scratch, "sales_lines", file_rows("sales/a.csv", SALES_SAMPLE))
+def test_sales_totals(spark, scratch):
+    write_table(spark, scratch, "sales_lines", file_rows("sales/a.csv", SALES_FILE))
     got = {r.product_id: r.total_quantity for r in sales.quantity_by_product(spark, scratch).collect()}
-    assert got == {"P1": 8, "P2": 7}
+    assert got == {"P31": 28, "P40": 10}
 
 
 def test_sales_dirty_lines(spark, scratch):
@@ -53,18 +53,14 @@ def test_lower_case_header_is_a_bad_quantity(spark, scratch):
     assert rejects == ["bad_quantity"]
 
 
-TXN_SAMPLE = [
-    "TransactionID,ProductID,Category,Quantity,Price",
-    "T1,P1,Electronics,2,500", "T2,P2,Books,1,20", "T3,P3,Clothing,1,50", "T4,P4,Electronics,1,300",
-    "T5,P2,Books,2,20", "T6,P1,Electronics,3,500", "T7,P3,Clothing,2,50", "T8,P4,Electronics,2,300",
-    "T9,P2,Books,3,20", "T10,P1,Electronics,1,500",
-]
+TXN_FILE = ["TransactionID,ProductID,Category,Quantity,Price", "T51,P7,Garden,3,40", "T52,P8,Toys,2,15",
+            "T53,P9,Garden,1,75", "T54,P8,Toys,4,15", "T55,P7,Garden,2,-40"]
 
 
-def test_transactions_sample(spark, scratch):
-    write_table(spark, scratch, "txn_lines", file_rows("txn/a.csv", TXN_SAMPLE))
+def test_transaction_totals(spark, scratch):
+    write_table(spark, scratch, "txn_lines", file_rows("txn/a.csv", TXN_FILE))
     got = {r.category: r.total_sales for r in transactions.sales_by_category(spark, scratch).collect()}
-    assert got == {"Books": 120, "Clothing": 150, "Electronics": 3900}
+    assert got == {"Garden": 115, "Toys": 90}
 
 
 def test_transaction_rejects_in_order(spark, scratch):
@@ -86,3 +82,36 @@ def test_transaction_rejects_in_order(spark, scratch):
     assert [(r.transaction_id, r.lines, r.versions, r.total_amount) for r in repeated] == [("T4", 2, 1, 20)]
     with pytest.raises((CapturedException, PySparkException)):
         transactions.sales_by_category(spark, scratch).collect()
+
+
+MOST = 2 ** 63 - 1
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_totals_may_pass_64_bits_on_the_way(spark, scratch, partitions):
+    lines = [f"T{i},P{i % 2},Tools,{quantity},{price}" for i, (quantity, price) in enumerate(
+        [(1, MOST), (1, MOST), (-1, MOST), (-1, MOST), (1, 5)])]
+    write_table(spark, scratch, "txn_lines", file_rows("txn/a.csv", lines))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert [tuple(r) for r in transactions.sales_by_category_checked(spark, scratch).collect()] == [("Tools", 5)]
+        assert transactions.txn_file_summary(spark, scratch).first().amount == 5
+        rollup = {(r.category, r.product_id): r.total_sales for r in transactions.sales_rollup(spark, scratch).collect()}
+        assert rollup == {("Tools", "P0"): 5, ("Tools", "P1"): 0, ("Tools", None): 5, (None, None): 5}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_total_that_does_not_fit_fails(spark, scratch):
+    write_table(spark, scratch, "txn_lines", file_rows("txn/a.csv", [f"T1,P1,Tools,1,{MOST}", f"T2,P1,Tools,1,{MOST}"]))
+    with pytest.raises((CapturedException, PySparkException)):
+        transactions.sales_by_category_checked(spark, scratch).collect()
+
+
+def test_shares_and_conflicts_worked_out_by_hand(spark, scratch):
+    write_table(spark, scratch, "txn_lines", file_rows("txn/a.csv", [*TXN_FILE, "T56,P8,Garden,1,95"]))
+    shares = {r.category: (r.total_sales, r.share) for r in transactions.category_sales_share(spark, scratch).collect()}
+    assert shares == {"Garden": (210, 0.7), "Toys": (90, 0.3)}
+    conflicts = [tuple(r) for r in transactions.product_category_conflicts(spark, scratch).collect()]
+    assert conflicts == [("P8", 2, ["Garden", "Toys"])]
