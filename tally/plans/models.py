@@ -2,57 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.operators.cooccurrence import pair_counts
 from tally.operators.factors import dense_ids, dot, fit_als
-from tally.operators.keyed import top_k_per_group
+from tally.operators.keyed import top_k_per_group, wide_sum
 from tally.plans.matrix import cells_a
 from tally.plans.sales import accepted_sales, parsed_sales
 
+SHARED_PLACES, PLACE_COPIES = 1000, 16
 
-def recommend_products(records: DataFrame, k: int = 10, neighbours: int = 20, rank: int = 10,
-                       popular: int = 20) -> DataFrame:
-    """Top ``k`` new products per customer, scored by implicit-feedback ALS factors.
 
-    Candidates are the ``neighbours`` products most often bought together
-    with each product the customer bought (pair counts), plus the
-    ``popular`` products bought by the most customers, minus what the
-    customer already bought; only those pairs are scored. No
-    customer x product grid is formed, so work grows with purchases, not
-    with customers times products.
+def recommend_products(records: DataFrame, k: int = 10, groups: int = 32, rank: int = 10) -> DataFrame:
+    """Top ``k`` new products per customer, from implicit-feedback ALS factors.
+
+    Customers are clustered into ``groups`` by their factors. Every product is ranked once for each
+    group, and a customer gets the first ``k`` of its group's list that it has not bought. A
+    customer with n products needs at most the first ``k`` + n places, so the work grows with
+    purchases, not with customers times products, and no product is left out.
     """
-    bought = records.where(F.col("quantity") > 0).groupBy("customer_id", "product_id").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("qty"))
+    bought = records.where(F.col("quantity") > 0).groupBy("customer_id", "product_id").agg(wide_sum("quantity").alias("qty"))
     customers = dense_ids(bought, "customer_id", "user")
     products = dense_ids(bought, "product_id", "item")
     ratings = (bought.join(customers, "customer_id").join(products, "product_id")
                .select("user", "item", F.log1p("qty").cast("float").alias("rating")))
     model = fit_als(ratings, "user", "item", "rating", rank=rank, implicit=True, reg=0.1, iterations=10)
-
-    pairs = pair_counts(bought, "customer_id", "product_id", names=("a", "b"), count="n")
-    both_ways = pairs.select("a", "b", "n").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"))
-    near = top_k_per_group(both_ways, ["a"], neighbours, [F.col("n").desc(), F.col("b").asc()])
-    from_neighbours = (bought.select("customer_id", F.col("product_id").alias("a"))
-                       .join(near.select("a", "b"), "a").select("customer_id", F.col("b").alias("product_id")))
-    # Cold start: every customer also gets the products bought by the most customers as
-    # candidates, so customers whose products have no neighbours are still served. The list
-    # holds ``popular`` ids (a proven bound), so it travels as a literal array, not a join.
-    top = (bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-           .orderBy(F.col("buyers").desc(), F.col("product_id").asc()).limit(popular))
-    popular_ids = [r.product_id for r in top.collect()]
-    customers_all = bought.select("customer_id").distinct()
-    from_popular = customers_all.select(
-        "customer_id", F.explode(F.array(*[F.lit(p) for p in popular_ids]).cast("array<string>")).alias("product_id"))
-    candidates = (from_neighbours.unionByName(from_popular).distinct()
-                  .join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti"))
-    user_f = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
-    item_f = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("if_"))
-    scored = (candidates.join(customers, "customer_id").join(products, "product_id")
-              .join(user_f, "user").join(item_f, "item")
-              .select("customer_id", "product_id", dot(F.col("uf"), F.col("if_")).alias("score")))
-    ranked = top_k_per_group(scored, ["customer_id"], k, [F.col("score").desc(), F.col("product_id").asc()])
+    factors = model.userFactors.select(F.col("id").alias("user"), array_to_vector("features").alias("features"))
+    clusters = KMeans(k=groups, seed=1).fit(factors)
+    members = clusters.transform(factors).select("user", F.col("prediction").alias("group")).join(customers, "user")
+
+    centres = F.array(*[F.struct(F.lit(number).alias("group"), F.array(*map(F.lit, map(float, centre))).alias("centre"))
+                        for number, centre in enumerate(clusters.clusterCenters())])
+    scored = (model.itemFactors.select(F.col("id").alias("item"), "features", F.explode(centres).alias("c"))
+              .select("item", "c.group", dot(F.col("features"), F.col("c.centre")).alias("score")).join(products, "item"))
+    order = Window.partitionBy("group").orderBy(F.desc("score"), "product_id")
+    places = scored.select("group", "product_id", "score", F.row_number().over(order).alias("place"))
+    # The first places are wanted by every customer of a group; copies of them share that load.
+    share = F.when(F.col("place") <= SHARED_PLACES, F.lit(PLACE_COPIES)).otherwise(1)
+    places = places.withColumn("copy", F.explode(F.sequence(F.lit(0), share - 1)))
+    wanted = (bought.groupBy("customer_id").agg(F.count("*").cast("int").alias("n")).join(members, "customer_id")
+              .select("customer_id", "group", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place"))
+              .withColumn("copy", F.pmod(F.hash("customer_id"), share)))
+    new = wanted.join(places, ["group", "place", "copy"]).join(bought, ["customer_id", "product_id"], "left_anti")
+    ranked = top_k_per_group(new, ["customer_id"], k, [F.col("place").asc()])
     return ranked.select("customer_id", "rank", "product_id", "score")
 
 

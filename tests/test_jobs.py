@@ -22,14 +22,13 @@ def _table(spark, scratch, name, rows):
 def test_word_count_job_reads_text_files(spark, scratch):
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
-    with open(os.path.join(folder, "input1.txt"), "w") as f:
-        f.write("Hello World\nHello Hadoop\nMapReduce Example\nBig Data\nHadoop")
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("red fish\nblue fish\nold boot\nred")
     with open(os.path.join(folder, "_ignored"), "w") as f:
         f.write("not counted")
     out = os.path.join(scratch, "out")
     text.word_count_job(spark, folder, out)
-    assert _read_parts(out) == ["Big\t1", "Data\t1", "Example\t1", "Hadoop\t2", "Hello\t2",
-                                "MapReduce\t1", "World\t1"]
+    assert _read_parts(out) == ["blue\t1", "boot\t1", "fish\t2", "old\t1", "red\t2"]
 
 
 def test_strict_job_writes_nothing_on_a_bad_quantity(spark, scratch):
@@ -94,10 +93,10 @@ def test_command_line_runs_a_job_on_text_files(spark, scratch):
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
     with open(os.path.join(folder, "sales.txt"), "w") as f:
-        f.write("CustomerID,ProductID,Quantity\nC1,P1,5\nC2,P2,2\nC1,P1,3\nC3,P2,4\nC4,P2,1\n")
+        f.write("CustomerID,ProductID,Quantity\nK1,P9,6\nK2,P5,2\nK1,P9,1\n")
     out = os.path.join(scratch, "out")
     assert main(["quantity-by-product", "--text", folder, out]) == 0
-    assert _read_parts(out) == ["P1\t8", "P2\t7"]
+    assert _read_parts(out) == ["P5\t2", "P9\t7"]
 
 
 def test_command_line_incremental_job_continues_from_its_store(spark, scratch):
@@ -118,14 +117,13 @@ def test_two_input_word_count_job_sums_both_inputs(spark, scratch):
     first, second = os.path.join(scratch, "in1"), os.path.join(scratch, "in2")
     os.makedirs(first)
     os.makedirs(second)
-    with open(os.path.join(first, "input1.txt"), "w") as f:
-        f.write("Hello World\nHello Hadoop\nMapReduce Example\nBig Data\nHadoop\n")
-    with open(os.path.join(second, "input2.txt"), "w") as f:
-        f.write("Hello Hadoop\nMapReduce Example\nBig Data Processing\nWord Count\nMapReduce")
+    with open(os.path.join(first, "a.txt"), "w") as f:
+        f.write("red fish\nblue fish\nred\n")
+    with open(os.path.join(second, "b.txt"), "w") as f:
+        f.write("red boat\nfish stew\nred")
     out = os.path.join(scratch, "out")
     assert main(["word-count-two-inputs", first, second, out]) == 0
-    assert _read_parts(out) == ["Big\t2", "Count\t1", "Data\t2", "Example\t2", "Hadoop\t3", "Hello\t3",
-                                "MapReduce\t3", "Processing\t1", "Word\t1", "World\t1"]
+    assert _read_parts(out) == ["blue\t1", "boat\t1", "fish\t3", "red\t4", "stew\t1"]
 
 
 def test_the_same_input_listed_twice_is_read_twice(spark, scratch):
@@ -154,3 +152,15 @@ def test_word_count_job_reads_nested_day_folders(spark, scratch):
     out = os.path.join(scratch, "out")
     text.word_count_job(spark, os.path.join(scratch, "corpus"), out)
     assert _read_parts(out) == ["a\t1", "b\t2", "c\t1"]
+
+
+def test_matrix_jobs_multiply_text_files(spark, scratch):
+    from tally.__main__ import main
+
+    for name, text_ in (("a", "0,0,2\n0,1,3\n1,1,-1\n"), ("b", "0,0,4\n1,0,5\n1,1,1\n")):
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "m.txt"), "w") as f:
+            f.write(text_)
+    a, b, out = (os.path.join(scratch, name) for name in ("a", "b", "out"))
+    assert main(["matrix-multiply", "--text", a, b, out]) == 0
+    assert _read_parts(out) == ["0,0\t23.0", "0,1\t3.0", "1,0\t-5.0", "1,1\t-1.0"]

@@ -1,12 +1,12 @@
-"""Sparse products on the 4x3 by 3x3 sample and on random matrices checked with NumPy."""
+"""Sparse products worked out by hand and on random matrices checked with NumPy."""
 
 import numpy as np
 
 from tally.plans import matrix
 from tests.helpers import file_rows, write_table
 
-A = ["0,0,5", "0,1,-3", "0,2,-1", "1,0,3", "1,1,-2", "1,2,4", "2,0,1", "2,2,6", "3,0,-4", "3,1,2", "3,2,7"]
-B = ["0,0,5", "0,1,-3", "0,2,-1", "1,0,3", "1,1,8", "1,2,-2", "2,0,9", "2,1,4"]
+A = ["0,0,2", "1,0,1", "1,1,-1", "2,1,4"]
+B = ["0,0,1", "0,1,3", "1,0,2", "1,1,3", "1,2,-5"]
 
 
 def _write(spark, scratch, a_lines, b_lines):
@@ -14,11 +14,11 @@ def _write(spark, scratch, a_lines, b_lines):
     write_table(spark, scratch, "mat_b_lines", file_rows("mats/b/p0.txt", b_lines), dated=False)
 
 
-def test_sample_product(spark, scratch):
+def test_small_product(spark, scratch):
     _write(spark, scratch, A, B)
     got = {(r.i, r.j): r.v for r in matrix.matrix_multiply(spark, scratch).collect()}
-    want = {(0, 0): 7.0, (0, 1): -43.0, (0, 2): 1.0, (1, 0): 45.0, (1, 1): -9.0, (1, 2): 1.0,
-            (2, 0): 59.0, (2, 1): 21.0, (2, 2): -1.0, (3, 0): 49.0, (3, 1): 56.0}
+    # Row 1: 1*1 - 1*2 = -1, 1*3 - 1*3 = 0 (no cell), -1 * -5 = 5.
+    want = {(0, 0): 2.0, (0, 1): 6.0, (1, 0): -1.0, (1, 2): 5.0, (2, 0): 8.0, (2, 1): 12.0, (2, 2): -20.0}
     assert got == want
 
 
@@ -85,3 +85,13 @@ def test_ordered_sums_follow_the_inner_index(spark):
     ones = spark.createDataFrame([(k, 0, 1.0) for k in range(3)], "row int, col int, v double")
     got = {r.row: r.v for r in multiply(a, ones, right_is_bounded=True, ordered=True).collect()}
     assert got == {1: 1.0}  # row 0: (1e16 + 1) - 1e16 == 0 in doubles, so no cell
+
+
+def test_singular_value_fails_rather_than_return_an_unsettled_one(spark):
+    import pytest
+
+    from tally.operators.matrix import top_singular_value
+
+    cells = spark.createDataFrame([(i, i, float(i + 1)) for i in range(12)], "row int, col int, v double")
+    with pytest.raises(ArithmeticError):
+        top_singular_value(cells, max_steps=2)

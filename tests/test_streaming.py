@@ -140,16 +140,41 @@ def test_stream_batch_dying_midway_is_replayed_exactly_once(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_bounded_dedupe_is_exact_for_streams_in_load_order(spark, scratch):
-    import datetime as dt
+def test_matrix_stream_keeps_small_values_that_replace_large_ones(spark, scratch):
+    from tally.streaming.matrix import current_product, run_matrix_stream
+
+    source, store = os.path.join(scratch, "a"), os.path.join(scratch, "store")
+    b = spark.createDataFrame([(0, 0, 1.0)], "row int, col int, v double")
+    for name, line in (("m1", "1,0,1e17"), ("m2", "1,0,1"), ("m3", "2,0,3"), ("m4", "2,0,0")):
+        _write_part(spark, source, file_rows(f"mats/a/{name}.txt", [line]), name)
+        run_matrix_stream(spark, os.path.join(source, "*"), b, store)
+    assert [tuple(r) for r in current_product(spark, store).collect()] == [(1, 0, 1.0)]
 
+
+def test_run_with_an_unfinished_mark_is_not_counted(spark, scratch):
     source, store = os.path.join(scratch, "src"), os.path.join(scratch, "store")
-    for i in range(3):
-        rows = file_rows(f"corpus/f{i}.txt", [f"w{i} common", "common"], dt.date(2026, 1, 1 + i),
-                         dt.datetime(2026, 1, 1 + i, 8))
-        _write_part(spark, source, rows + rows[:1], f"p{i}")  # each file stores one line twice
-    stream = running.stream_lines(spark, os.path.join(source, "*"), max_files_per_trigger=1, dedupe_within="1 day")
-    running.run_increments(stream, store, {"counts": running.word_count_increments}, keys={"counts": ["word"]})
-    got = running.running_totals(spark, store, "counts", ["word"], "word string, cnt bigint")
-    want = count_line_tokens(_flat(spark, source))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    _write_part(spark, source, _lines(0) + _lines(1), "all")
+    path = os.path.join(source, "all")
+    assert incremental.word_count_run(spark, path, store, max_files=1)
+    assert incremental.word_count_run(spark, path, store, max_files=1)
+    last = incremental.committed_runs(spark, store)[-1]
+    os.remove(os.path.join(store, "commits", f"run={last}", "_SUCCESS"))  # as if the run had died while marking
+    assert incremental.word_count_run(spark, path, store)
+    got = incremental.stored_table(spark, store, incremental.sum_fold("word", "cnt"), incremental.WORD_TABLE)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, count_line_tokens(spark.read.parquet(path)).collect()))
+
+
+def test_sales_jobs_continue_after_a_restart(spark, scratch):
+    source, store, upserts = (os.path.join(scratch, name) for name in ("src", "store", "upserts"))
+    most = 2 ** 63 - 1
+    parts = [[f"T1,P1,Tools,1,{most}", "T2,P1,Toys,2,4"], [f"T3,P1,Tools,1,{most}"], [f"T4,P1,Tools,-2,{most // 2}", "T2,P9,Toys,1,7"],
+             [f"T5,P1,Tools,-1,{most}", "bad,P1,Toys,x,1"]]
+    for i, lines in enumerate(parts):
+        _write_part(spark, source, file_rows(f"t/{i}.csv", lines), f"p{i}")
+        path = os.path.join(source, "*")
+        running.run_sales_by_category_stream(spark, path, store)
+        assert incremental.transaction_upsert_run(spark, path, upserts)
+    totals = running.running_totals(spark, store, "totals", ["category"], "category string, total_sales bigint")
+    assert sorted(map(tuple, totals.collect())) == [("Tools", 1), ("Toys", 15)]
+    table = incremental.stored_table(spark, upserts, incremental.latest_per_transaction, incremental.TXN_TABLE)
+    assert {r.transaction_id: (r.product_id, r.amount) for r in table.collect()}["T2"] == ("P9", 7)
