@@ -71,8 +71,6 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tally")
     parser.add_argument("job", choices=sorted({**LINE_JOBS, **TEXT_JOBS, **STATE_JOBS, "matrix-multiply-stream": 0}))
     parser.add_argument("--text", action="store_true", help="line-table inputs are folders of text files")
-    parser.add_argument("--dedupe-within", default=None,
-                        help='streams arriving in load order: bound dedupe state to this delay, e.g. "1 day"')
     parser.add_argument("paths", nargs="+", help="input locations, then output location(s)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tally {args.job}").getOrCreate()
@@ -82,8 +80,6 @@ def main(argv: list[str] | None = None) -> int:
         TEXT_JOBS[args.job](spark, *args.paths)
     elif args.job == "matrix-multiply-stream":
         _matrix_stream(spark, *args.paths)
-    elif args.job.endswith("-stream"):
-        STATE_JOBS[args.job](spark, *args.paths, dedupe_within=args.dedupe_within)
     else:
         STATE_JOBS[args.job](spark, *args.paths)
     return 0

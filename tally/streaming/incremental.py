@@ -2,15 +2,14 @@
 
 A store folder holds, per run ``r`` (ids sort by start time):
 
-- ``files/run=r``: the paths the run takes (written first, then reused);
+- ``files/run=r``: the paths the run takes and when they were loaded (written first);
 - ``<output>/run=r``: what the run adds: increments of the stored table
   (``increments``) and side outputs such as the quarantine;
-- ``ledger/run=r``: the paths the run finished, written last.
+- ``commits/run=r``: a single row that marks the run as finished, written last.
 
-A run counts only once its ledger entry exists, so a run stopped at any
+A run counts only once its mark is complete, so a run stopped at any
 point leaves nothing that readers see, and the next run takes its files
-again. Files already in the ledger are never taken twice; a run with no
-new files writes nothing.
+again. The files of finished runs are never taken twice.
 
 The stored table is merged on read: ``fold`` (sum per key, or the latest
 line per key) over the newest complete snapshot and the committed runs
@@ -27,10 +26,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.keyed import union_all, wide_sum
 from tally.operators.lines import distinct_lines
 from tally.operators.records import ACCEPTED, parse_sales_lines, parse_txn_lines
 from tally.operators.text import explode_tokens
 from tally.plans.transactions import FATAL
+from tally.streaming.running import with_types
 from tally.streaming.store import new_store
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -38,59 +39,54 @@ Fold = Callable[[DataFrame], DataFrame]
 SNAPSHOT_EVERY = 8
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # not written yet
-        return None
+def _complete(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names after ``prefix`` of the completely written sub-folders, in ascending order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(root)]
+    return sorted(path.getName().removeprefix(prefix) for path in paths
+                  if path.getName().startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
 
-def committed_runs(spark: SparkSession, store: str) -> DataFrame | None:
-    ledger = _read(spark, f"{store}/ledger")
-    return None if ledger is None else ledger.select("run").distinct()
+def committed_runs(spark: SparkSession, store: str) -> list[str]:
+    """Ids of the finished runs, oldest first."""
+    return _complete(spark, f"{store}/commits", "run=")
 
 
 def _snapshots(spark: SparkSession, store: str) -> list[str]:
     """Run ids folded into complete snapshots, oldest first."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{store}/table_snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name[len("upto="):])
-    return sorted(done)
+    return _complete(spark, f"{store}/table_snapshots", "upto=")
 
 
-def stored_table(spark: SparkSession, store: str, fold: Fold, schema: str) -> DataFrame:
-    """The stored table: ``fold`` over the newest snapshot and the committed runs after it."""
-    runs = committed_runs(spark, store)
-    increments = _read(spark, f"{store}/increments")
+def _of_runs(spark: SparkSession, store: str, name: str, runs: list[str]) -> DataFrame | None:
+    """What these runs wrote under a name; None without runs."""
+    return spark.read.parquet(*[f"{store}/{name}/run={run}" for run in runs]) if runs else None
+
+
+def _folded(spark: SparkSession, store: str, fold: Fold) -> DataFrame | None:
+    """``fold`` over the newest snapshot and the committed runs after it."""
     snapshots = _snapshots(spark, store)
-    parts = []
+    since = [run for run in committed_runs(spark, store) if not snapshots or run > snapshots[-1]]
+    parts = [_of_runs(spark, store, "increments", since)]
     if snapshots:
         parts.append(spark.read.parquet(f"{store}/table_snapshots/upto={snapshots[-1]}"))
-    if runs is not None and increments is not None:
-        fresh = increments.join(runs, "run", "left_semi")
-        if snapshots:
-            fresh = fresh.where(F.col("run") > snapshots[-1])
-        parts.append(fresh.drop("run"))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return fold(rows)
+    parts = [part for part in parts if part is not None]
+    return fold(union_all(parts)) if parts else None
+
+
+def stored_table(spark: SparkSession, store: str, fold: Fold, schema: str) -> DataFrame:
+    """The stored table as of the last committed run."""
+    rows = _folded(spark, store, fold)
+    return with_types(rows, schema) if rows is not None else spark.createDataFrame([], schema)
 
 
 def committed_output(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
     """Rows of an append-only output (such as the quarantine) from committed runs only."""
-    runs = committed_runs(spark, store)
-    rows = _read(spark, f"{store}/{name}")
-    if runs is None or rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.join(runs, "run", "left_semi").drop("run")
+    rows = _of_runs(spark, store, name, committed_runs(spark, store))
+    return rows if rows is not None else spark.createDataFrame([], schema)
 
 
 def run_once(spark: SparkSession, lines: DataFrame, store: str, fold: Fold, table_schema: str,
@@ -104,37 +100,35 @@ def run_once(spark: SparkSession, lines: DataFrame, store: str, fold: Fold, tabl
     """
     run = f"r{time.time_ns():020d}"
     paths = lines.groupBy("path").agg(F.min("loaded_at").alias("loaded_at"))
-    done = _read(spark, f"{store}/ledger")
-    committed = committed_runs(spark, store)
-    if done is not None:
-        finished = done.join(committed, "run", "left_semi").select("path")
-        paths = paths.join(finished, "path", "left_anti")
+    finished = _of_runs(spark, store, "files", committed_runs(spark, store))
+    if finished is not None:
+        paths = paths.join(finished.select("path"), "path", "left_anti")
     if max_files is not None:
         # A distributed top-n (each task keeps its first n files), not a global sort.
         paths = paths.orderBy("loaded_at", "path").limit(max_files)
-    paths.select("path").write.mode("errorifexists").parquet(f"{store}/files/run={run}")
+    paths.select("path", "loaded_at").write.mode("errorifexists").parquet(f"{store}/files/run={run}")
     taken = spark.read.parquet(f"{store}/files/run={run}")
-    if taken.isEmpty():
+    first, last = taken.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
         return False
-    pending = lines.join(taken, "path", "left_semi")
+    # All lines of a file share one load time, so Parquet skips what was loaded before or after.
+    recent = lines.where(F.col("loaded_at").between(F.lit(first), F.lit(last)))
+    pending = recent.join(taken.select("path"), "path", "left_semi")
     for name, fn in outputs.items():
         fn(pending).write.mode("errorifexists").parquet(f"{store}/{name}/run={run}")
-    taken.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{store}/ledger")
-    _maybe_snapshot(spark, store, run, fold, table_schema)
+    spark.range(1).coalesce(1).write.mode("errorifexists").parquet(f"{store}/commits/run={run}")
+    _maybe_snapshot(spark, store, run, fold)
     return True
 
 
-def _maybe_snapshot(spark: SparkSession, store: str, run: str, fold: Fold, schema: str) -> None:
-    runs = committed_runs(spark, store)
+def _maybe_snapshot(spark: SparkSession, store: str, run: str, fold: Fold) -> None:
     snapshots = _snapshots(spark, store)
-    since = runs.where(F.col("run") > snapshots[-1]) if snapshots else runs
-    if since.count() >= SNAPSHOT_EVERY:
-        stored_table(spark, store, fold, schema).write.mode("overwrite").parquet(
-            f"{store}/table_snapshots/upto={run}")
+    if sum(not snapshots or done > snapshots[-1] for done in committed_runs(spark, store)) >= SNAPSHOT_EVERY:
+        _folded(spark, store, fold).write.mode("overwrite").parquet(f"{store}/table_snapshots/upto={run}")
 
 
 def sum_fold(key: str, value: str) -> Fold:
-    return lambda rows: rows.groupBy(key).agg(F.sum(value).alias(value))
+    return lambda rows: rows.groupBy(key).agg(wide_sum(value).alias(value))
 
 
 def run_until_done(spark: SparkSession, name: str, run: Callable[..., bool], lines_path: str,
@@ -164,18 +158,6 @@ def word_count_run(spark: SparkSession, lines_path: str, store: str, max_files:
                     {"increments": increments}, max_files)
 
 
-def run_until_done(spark: SparkSession, name: str, run: Callable[..., bool], lines_path: str,
-                   batches: int = 2) -> str:
-    """Run a job until every file is finished, taking files in arrival order in about
-    ``batches`` runs (as they would land), then once more with nothing new to do."""
-    files = spark.read.parquet(lines_path).select("path").distinct().count()
-    per_run = max(1, -(-files // batches))
-    store = new_store(spark, name)
-    while run(spark, lines_path, store, max_files=per_run):
-        pass
-    return store
-
-
 def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_until_done(spark, "word-count-incremental", word_count_run, f"{tables_dir}/text_lines.parquet")
     return stored_table(spark, store, sum_fold("word", "cnt"), WORD_TABLE)
@@ -193,7 +175,7 @@ def quantity_run(spark: SparkSession, lines_path: str, store: str, max_files: in
     def increments(pending: DataFrame) -> DataFrame:
         parsed = parse_sales_lines(pending).where(F.col("status") == ACCEPTED)
         return distinct_lines(parsed.select("path", "offset", "product_id", "quantity")).groupBy(
-            "product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"))
+            "product_id").agg(wide_sum("quantity").alias("total_quantity"))
 
     def quarantine(pending: DataFrame) -> DataFrame:
         bad = parse_sales_lines(pending).where(F.col("status") == "bad_quantity")
@@ -214,7 +196,7 @@ def category_run(spark: SparkSession, lines_path: str, store: str, max_files: in
     def increments(pending: DataFrame) -> DataFrame:
         parsed = parse_txn_lines(pending).where(F.col("status") == ACCEPTED)
         return distinct_lines(parsed.select("path", "offset", "category", "amount")).groupBy(
-            "category").agg(F.sum("amount").alias("total_sales"))
+            "category").agg(wide_sum("amount").alias("total_sales"))
 
     def quarantine(pending: DataFrame) -> DataFrame:
         bad = parse_txn_lines(pending).where(F.col("status").isin(*FATAL))

@@ -3,17 +3,14 @@
 Per micro-batch (epoch N):
 
 1. parse the new A lines; malformed ones go to ``quarantine/epoch=N``;
-2. for each coordinate the batch touches, compare the batch's winning line
-   (greatest ``(path, offset)``) with the stored winner from epochs < N
-   (``cells``); where the batch wins, the change is ``new - old``
-   (``old`` = 0 for a new cell). So a later line replaces a stored cell
-   even after results were emitted;
-3. write the batch's cells to ``cells/epoch=N`` and the product of the
-   changes with the broadcast B (at most 10^6 cells) to ``deltas/epoch=N``.
-
-Reading only epochs < N makes a replayed epoch produce the same output,
-so rewrites are idempotent. The result is the sum of deltas per ``(i, j)``
-without zero cells.
+2. store the batch's cells in ``cells/epoch=N``. Of all lines for a coordinate the
+   one with the greatest ``(path, offset)`` counts, so a later line replaces a stored cell;
+3. multiply every row that the batch touches anew, from its current cells and the
+   broadcast B (at most 10^6 cells), and store it in ``products/epoch=N``. A row
+   without cells is marked by a null column.
+
+The newest version of each row is the result, so no difference of large numbers is ever
+summed. A replayed epoch rewrites the same output. Both logs are folded into snapshots.
 """
 
 from __future__ import annotations
@@ -27,8 +24,6 @@ from tally.plans.matrix import MALFORMED, cells_b
 from tally.streaming.running import _write_epoch, maybe_snapshot, read_log, stream_lines
 from tally.streaming.store import new_store
 
-CELL_LOG = "row int, col int, v double, path string, offset bigint, epoch bigint"
-
 
 def _winners(rows: DataFrame) -> DataFrame:
     """One stored cell per coordinate: the line with the greatest ``(path, offset)``."""
@@ -36,10 +31,10 @@ def _winners(rows: DataFrame) -> DataFrame:
     return best.select("row", "col", "w.v", "w.path", "w.offset")
 
 
-def _stored(spark: SparkSession, store: str, epoch: int) -> DataFrame:
-    """Stored cells as of the end of the previous epoch (newest snapshot plus later epochs)."""
-    stored = read_log(spark, store, "cells", _winners, before=epoch)
-    return stored if stored is not None else spark.createDataFrame([], CELL_LOG).drop("epoch")
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    """The result rows of the newest version of each row of A."""
+    newest = rows.groupBy("row").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["row", "version"], "left_semi")
 
 
 def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str, **opts) -> None:
@@ -50,17 +45,16 @@ def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str
         _write_epoch(parsed.where(F.col("status").isin(*MALFORMED)).select(
             "path", "offset", "line", F.col("status").alias("reason")), f"{store}/quarantine", epoch)
         fresh = parsed.where(F.col("status") == ACCEPTED).select("row", "col", "v", "path", "offset")
-        order = F.struct("path", "offset")
-        new = fresh.groupBy("row", "col").agg(F.max_by(F.struct("v", "path", "offset"), order).alias("n"))
-        old = _stored(spark, store, epoch).join(new.select("row", "col"), ["row", "col"], "left_semi") \
-            .select("row", "col", F.struct("v", "path", "offset").alias("o"))
-        both = new.join(old, ["row", "col"], "left")
-        wins = F.col("o").isNull() | (F.struct("n.path", "n.offset") > F.struct("o.path", "o.offset"))
-        change = both.where(wins).select(
-            "row", "col", (F.col("n.v") - F.coalesce(F.col("o.v"), F.lit(0.0))).alias("v"))
+        touched = fresh.select("row").distinct()
         _write_epoch(fresh, f"{store}/cells", epoch)
-        _write_epoch(multiply(change, b, right_is_bounded=True, keep_zeros=True), f"{store}/deltas", epoch)
+        cells = read_log(spark, store, "cells", _winners, before=epoch + 1)
+        if cells is not None:
+            product = multiply(cells.join(touched, "row", "left_semi").select("row", "col", "v"), b, right_is_bounded=True)
+            marks = touched.select("row", F.lit(None).cast("int").alias("col"), F.lit(None).cast("double").alias("v"))
+            rows = product.select("row", "col", "v").union(marks).withColumn("version", F.lit(epoch).cast("bigint"))
+            _write_epoch(rows, f"{store}/products", epoch)
         maybe_snapshot(spark, store, "cells", epoch, _winners)
+        maybe_snapshot(spark, store, "products", epoch, _newest_rows)
         parsed.unpersist()
 
     stream = stream_lines(spark, a_path, **opts)
@@ -70,12 +64,10 @@ def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str
 
 
 def current_product(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        deltas = spark.read.parquet(f"{store}/deltas")
-    except Exception:
+    rows = read_log(spark, store, "products", _newest_rows)
+    if rows is None:
         return spark.createDataFrame([], "i int, j int, v double")
-    total = deltas.groupBy("row", "col").agg(F.sum("v").alias("v")).where(F.col("v") != 0.0)
-    return total.select(F.col("row").alias("i"), F.col("col").alias("j"), "v")
+    return rows.where(F.col("v").isNotNull()).select(F.col("row").alias("i"), F.col("col").alias("j"), "v")
 
 
 def matrix_multiply_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ Shape of every job here:
 1. ``readStream`` over the line table's Parquet files (any order, any batching);
 2. ``dropDuplicates(["path", "offset"])``: a repeated line arriving later is
    dropped. Its state lives in the checkpoint, so a restart neither loses
-   nor repeats a line. By default no watermark bounds it (files can arrive
+   nor repeats a line. No watermark bounds it (files can arrive
    in any order, and a watermark would silently drop late ones);
-   ``dedupe_within`` bounds it for streams that arrive in load order;
 3. the line parser, then ``foreachBatch``. Each micro-batch writes its
    per-key increments (and its quarantined lines) to a partition named
    after the epoch. A replayed epoch rewrites the same partition, so output
@@ -23,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.keyed import wide_sum
 from tally.operators.records import ACCEPTED, HEADER, parse_sales_lines, parse_txn_lines
 from tally.operators.text import explode_tokens
 from tally.plans.transactions import PARSED_TXNS_SQL
@@ -40,25 +40,17 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                 dedupe_within: str | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A line table (``path, offset, line, ...``) as a deduplicated stream.
 
-    By default every ``(path, offset)`` ever seen stays in the dedupe state,
-    which is exact whatever order the files arrive in. For streams that
-    arrive roughly in load order, ``dedupe_within`` (e.g. ``"1 day"``) bounds
-    that state: copies of a line share ``loaded_at``, so deduplicating within
-    a watermark on ``loaded_at`` drops them all while state older than the
-    watermark is evicted; lines that arrive later than the watermark (more
-    than ``dedupe_within`` behind the newest load) are dropped too.
+    Every ``(path, offset)`` ever seen stays in the dedupe state, which is
+    exact whatever order the files arrive in.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(_stream_path(spark, path))
-    if dedupe_within:
-        return lines.withWatermark("loaded_at", dedupe_within).dropDuplicatesWithinWatermark(["path", "offset"])
     return lines.dropDuplicates(["path", "offset"])
 
 
@@ -99,20 +91,34 @@ def latest_snapshot(spark: SparkSession, store: str, name: str, before: int | No
     return best
 
 
+def read_epochs(spark: SparkSession, store: str, name: str, after: int | None = None,
+                before: int | None = None) -> DataFrame | None:
+    """Rows of the log's epochs in a range, with their ``epoch``; None when there are none.
+
+    Only the folders of those epochs are opened, however many older ones there are.
+    """
+    root, fs = _hadoop_fs(spark, f"{store}/{name}")
+    if not fs.exists(root):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    epochs = sorted(int(label[len("epoch="):]) for label in names if label.startswith("epoch="))
+    paths = [f"{store}/{name}/epoch={epoch}" for epoch in epochs
+             if (after is None or epoch > after) and (before is None or epoch < before)]
+    return spark.read.option("basePath", f"{store}/{name}").parquet(*paths) if paths else None
+
+
+def with_types(df: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema`` with its types; a sum that does not fit its type fails."""
+    fields = df.sparkSession.createDataFrame([], schema).schema
+    return df.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+
+
 def read_log(spark: SparkSession, store: str, name: str, fold: Callable[[DataFrame], DataFrame],
              before: int | None = None) -> DataFrame | None:
     """Folded log: the newest snapshot plus the epochs after it (and before ``before``)."""
     upto = latest_snapshot(spark, store, name, before)
-    try:
-        log = spark.read.parquet(f"{store}/{name}")
-    except Exception:
-        log = None
-    if log is not None:
-        if upto is not None:
-            log = log.where(F.col("epoch") > upto)
-        if before is not None:
-            log = log.where(F.col("epoch") < before)
-        log = log.drop("epoch")
+    log = read_epochs(spark, store, name, after=upto, before=before)
+    log = log.drop("epoch") if log is not None else None
     snap = spark.read.parquet(f"{store}/{name}_snapshots/upto={upto}") if upto is not None else None
     parts = [p for p in (snap, log) if p is not None]
     if not parts:
@@ -165,14 +171,14 @@ def summed(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Fold increments: the sum of every other column per key."""
     def fold(rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in keys and c != "epoch"]
-        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+        return rows.groupBy(*keys).agg(*[wide_sum(c).alias(c) for c in values])
     return fold
 
 
 def running_totals(spark: SparkSession, store: str, name: str, keys: list[str], schema: str) -> DataFrame:
     """Current totals of an increment log: newest snapshot plus the epochs after it, summed per key."""
     totals = read_log(spark, store, name, summed(keys))
-    return totals if totals is not None else spark.createDataFrame([], schema)
+    return with_types(totals, schema) if totals is not None else spark.createDataFrame([], schema)
 
 
 # --- word counts -------------------------------------------------------------------
@@ -197,7 +203,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quantity_increments(batch: DataFrame) -> DataFrame:
     parsed = parse_sales_lines(batch).where(F.col("status") == ACCEPTED)
-    return parsed.groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"))
+    return parsed.groupBy("product_id").agg(wide_sum("quantity").alias("total_quantity"))
 
 
 def sales_quarantine_rows(batch: DataFrame) -> DataFrame:
@@ -218,7 +224,7 @@ def quantity_by_product_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 def category_increments(batch: DataFrame) -> DataFrame:
     parsed = parse_txn_lines(batch).where(F.col("status") == ACCEPTED)
-    return parsed.groupBy("category").agg(F.sum("amount").alias("total_sales"))
+    return parsed.groupBy("category").agg(wide_sum("amount").alias("total_sales"))
 
 
 def txn_quarantine_rows(batch: DataFrame) -> DataFrame:
@@ -251,7 +257,7 @@ def _on_time(batch: DataFrame) -> DataFrame:
 def daily_increments(batch: DataFrame) -> DataFrame:
     accepted = _on_time(parse_txn_lines(batch)).where((F.col("status") == ACCEPTED) & F.col("_on_time"))
     return accepted.groupBy("dt", "category").agg(
-        F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
+        wide_sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
 
 
 def late_rows(batch: DataFrame) -> DataFrame:
@@ -264,8 +270,8 @@ def _day_close(dt_col: str = "dt") -> Column:
 
 
 def _daily_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dt", "category").agg(F.sum("total_sales").alias("total_sales"),
-                                               F.sum("lines").alias("lines"))
+    return rows.groupBy("dt", "category").agg(wide_sum("total_sales").alias("total_sales"),
+                                              wide_sum("lines").alias("lines"))
 
 
 def _latest_seen(rows: DataFrame) -> DataFrame:
@@ -313,13 +319,13 @@ def run_daily_sales_stream(spark: SparkSession, lines_path: str, store: str, **o
 
 def closed_days(spark: SparkSession, store: str) -> DataFrame:
     """The emitted rows of closed days: the newest emission per ``(dt, category)``."""
-    try:
-        closed = spark.read.parquet(f"{store}/closed")
-    except Exception:
-        return spark.createDataFrame([], "dt date, category string, total_sales bigint, lines bigint")
+    schema = "dt date, category string, total_sales bigint, lines bigint"
+    closed = read_epochs(spark, store, "closed")
+    if closed is None:
+        return spark.createDataFrame([], schema)
     newest = closed.groupBy("dt", "category").agg(
         F.max_by(F.struct("total_sales", "lines"), "epoch").alias("r"))
-    return newest.select("dt", "category", "r.total_sales", "r.lines")
+    return with_types(newest.select("dt", "category", "r.total_sales", "r.lines"), schema)
 
 
 def daily_sales_by_category_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +350,7 @@ def monitor_increments(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(accepted, 1)).alias("accepted"),
         F.count(F.when(~accepted, 1)).alias("rejected"),
-        F.coalesce(F.sum(F.when(accepted, F.col("amount"))), F.lit(0).cast("bigint")).alias("amount"),
+        F.coalesce(wide_sum(F.when(accepted, F.col("amount"))), F.lit(0)).alias("amount"),
     )
 
 
