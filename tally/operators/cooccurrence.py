@@ -30,6 +30,8 @@ def pair_counts(baskets: DataFrame, basket: str, item: str, block: int = 512,
     tagged = items.join(sizes, "_basket").select(
         "_basket", "_item", n_blocks.alias("_nb"),
         F.pmod(F.xxhash64("_item"), n_blocks).cast("int").alias("_block"))
+    # Spread a busy basket's items first, so that its copies are made by many tasks.
+    tagged = tagged.repartition("_basket", "_item")
     # Left copies go to every block pair (own, y >= own); right copies to (x <= own, own).
     left = tagged.select("_basket", F.col("_item").alias("_a"), F.col("_block").alias("_x"),
                          F.explode(F.sequence(F.col("_block"), F.col("_nb") - 1)).alias("_y"))

@@ -59,9 +59,9 @@ def write_by_day(df: DataFrame, path: str, mode: str = "errorifexists", day: str
     With ``mode="overwrite"`` only the days present in ``df`` are replaced
     (dynamic partition overwrite); other days stay as they are.
     """
-    # No repartition by day: a busy day would land in one task. Each task
-    # writes one file per day it holds (Spark sorts by the partition column).
-    writer = df.write.partitionBy(day)
+    # Rows of a day are brought together, and a busy day is split again by size, so there are
+    # neither many small files nor one huge task.
+    writer = df.hint("rebalance", F.col(day)).write.partitionBy(day)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode(mode).parquet(path)
