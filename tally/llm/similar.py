@@ -3,8 +3,8 @@
 The join is exact. It runs in three steps:
 
 1. Documents with equal shingle sets are reduced to one.
-2. Each set is cut by hash into more slices than two similar sets can differ in, so similar
-   documents have at least one slice in common. Documents that share slices form a block.
+2. All shingles are put in one order, rare ones first. Similar sets then share at least one of the
+   few shingles with which each begins. Documents connected by such shingles form a block.
 3. Within a block, each document searches an inverted index for documents that share enough of
    its shingles (T-occurrence search). As in DivideSkip, its short lists are merged and counted,
    its long lists are only probed, by binary search, for what the short ones brought up. Documents
@@ -35,8 +35,7 @@ from tally.llm.frames import byte_values, narrow, stored
 from tally.sources.tables import read_table
 
 BLOCK_SHINGLES = 3_000_000
-CLASS_RATIO = 1.5
-SPARE_SLICES = 6
+CELLS, CELLS_PER_PART = 2 ** 24, 2 ** 16
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -68,36 +67,66 @@ def overlap_needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _slices(shingles: np.ndarray, percent: int) -> list[int]:
-    """Hashes of the set's slices, for its own class of sizes and any that a similar set may be in.
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles // np.uint64(2 ** 64 // CELLS)).astype(np.int64)
 
-    Two similar sets of a class differ in fewer shingles than the class has slices, even without
-    ``SPARE_SLICES`` that may be empty in both. A set with more empty slices reports these too.
+
+def _count_cells(width: int):
+    """Per task, how many documents have a shingle in each cell of hashes, where more than one has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.uint16)
+        for batch in batches:
+            for text in byte_values(batch["text"]):
+                cells = _cell(shingle_set(text, width))
+                counts[cells] += counts[cells] < 65535
+        repeated = np.flatnonzero(counts > 1)
+        parts = repeated // CELLS_PER_PART
+        ends = np.searchsorted(parts, np.arange(CELLS // CELLS_PER_PART + 1))
+        filled = np.flatnonzero(np.diff(ends))
+        places, times = (repeated % CELLS_PER_PART).astype(np.uint16), counts[repeated]
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(filled, pa.int64()),
+            "places": pa.array([places[ends[part]:ends[part + 1]].tobytes() for part in filled], pa.binary()),
+            "times": pa.array([times[ends[part]:ends[part + 1]].tobytes() for part in filled], pa.binary())})
+
+    return run
+
+
+def _add_cells(part: pa.Table) -> pa.Table:
+    """Totals of one part of the cells, as logarithms in a byte each."""
+    places, times = (np.frombuffer(b"".join(part[name].to_pylist()), np.uint16) for name in ("places", "times"))
+    totals = np.bincount(places, times, CELLS_PER_PART)
+    return pa.table({"part": part["part"][:1], "levels": pa.array([(np.log2(totals + 1) * 6).astype(np.uint8).tobytes()], pa.binary())})
+
+
+def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
+    """About how common the shingles of each cell of hashes are, in ``CELLS`` bytes whatever the input.
+
+    This only decides the order of shingles. Any order gives the same result, a good one small blocks.
     """
-    found: list[int] = []
-    size_class = lambda size: int(math.log(size) / math.log(CLASS_RATIO) + 1e-9)
-    largest = len(shingles) * 100 // percent
-    for number in range(size_class(len(shingles)), size_class(largest) + 1):
-        top = math.ceil(CLASS_RATIO ** (number + 1))
-        # Sets of up to ``top`` shingles share all but this many, counted on both sides.
-        count = 2 * top * (100 - percent) // (100 + percent) + 1 + SPARE_SLICES
-        edges = np.arange(1, count, dtype=np.uint64) * np.uint64((2 ** 64 - 1) // count)
-        ends = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles), dtype=np.uint64)])
-        sums, empty = totals[ends[1:]] - totals[ends[:-1]], ends[1:] == ends[:-1]
-        names = _mixed(sums + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number))
-        found.extend((names if empty.sum() > SPARE_SLICES else names[~empty]).view(np.int64).tolist())
-    return found
-
-
-def _describe(width: int, percent: int):
+    levels = np.zeros(CELLS, np.uint8)
+    counted = texts.mapInArrow(_count_cells(width), "part bigint, places binary, times binary")
+    for row in counted.groupBy("part").applyInArrow(_add_cells, "part bigint, levels binary").collect():
+        start = row["part"] * CELLS_PER_PART
+        levels[start:start + CELLS_PER_PART] = np.frombuffer(row["levels"], np.uint8)
+    return levels
+
+
+def first_shingles(shingles: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that any similar set begins with one of them too."""
+    order = np.argsort(levels[_cell(shingles)], kind="stable")
+    return shingles[order[:len(shingles) - overlap_needed(len(shingles), percent) + 1]]
+
+
+def _describe(width: int, percent: int, levels: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, width) for text in byte_values(batch["text"])]
             yield pa.RecordBatch.from_pydict({
                 "id": batch["id"], "shingles": pa.array([len(found) for found in sets], pa.int64()),
                 "content": pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
-                "slices": pa.array([_slices(found, percent) if len(found) else [] for found in sets], pa.list_(pa.int64()))})
+                "first": pa.array([first_shingles(found, percent, levels).view(np.int64) if len(found) else [] for found in sets],
+                                  pa.list_(pa.int64()))})
 
     return run
 
@@ -178,14 +207,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     hundred of their union; ``component`` is the smallest id that links lead to.
     """
     texts = narrow(docs, id=id_col, text=text_col)
-    sets = stored(texts.mapInArrow(_describe(width, percent),
-                                   "id bigint, shingles bigint, content binary, slices array<bigint>"), "shingles")
+    sets = stored(texts.mapInArrow(_describe(width, percent, shingle_levels(texts, width)),
+                                   "id bigint, shingles bigint, content binary, first array<bigint>"), "shingles")
     classes = stored(sets.where("shingles > 0").groupBy("content").agg(F.min("id").alias("keep")), "classes")
     kept = sets.join(classes.select(F.col("keep").alias("id")), "id", "left_semi")
-    # Dealt out once: counting the slices and looking them up again read the same shuffle.
-    slices = kept.select("id", F.explode("slices").alias("slice")).repartition("slice")
-    shared = slices.groupBy("slice").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
-    near = slices.join(shared.select("slice", "b"), "slice").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    # Dealt out once: counting the shingles and looking them up again read the same shuffle.
+    first = kept.select("id", F.explode("first").alias("shingle")).repartition("shingle")
+    shared = first.groupBy("shingle").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
+    near = first.join(shared.select("shingle", "b"), "shingle").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     blocks = components(near)
     members = blocks.select(F.col("node").alias("id"), F.col("component").alias("block")).union(
         blocks.select("component", "component").distinct())
