@@ -72,18 +72,18 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
 
 
 def _count_cells(width: int):
-    """Per task, how many documents have a shingle in each cell of hashes, where more than one has."""
+    """Per task, how many documents have a shingle in each cell of hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.uint16)
         for batch in batches:
             for text in byte_values(batch["text"]):
                 cells = _cell(shingle_set(text, width))
                 counts[cells] += counts[cells] < 65535
-        repeated = np.flatnonzero(counts > 1)
-        parts = repeated // CELLS_PER_PART
+        filled_cells = np.flatnonzero(counts)
+        parts = filled_cells // CELLS_PER_PART
         ends = np.searchsorted(parts, np.arange(CELLS // CELLS_PER_PART + 1))
         filled = np.flatnonzero(np.diff(ends))
-        places, times = (repeated % CELLS_PER_PART).astype(np.uint16), counts[repeated]
+        places, times = (filled_cells % CELLS_PER_PART).astype(np.uint16), counts[filled_cells]
         yield pa.RecordBatch.from_pydict({
             "part": pa.array(filled, pa.int64()),
             "places": pa.array([places[ends[part]:ends[part + 1]].tobytes() for part in filled], pa.binary()),
