@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tally.llm.frames import narrow
 from tally.sources.tables import read_table
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
 # White space as the tokenizers see it; str.split() also cuts at \x1c-\x1f.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 

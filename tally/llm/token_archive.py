@@ -26,7 +26,7 @@ from tally.llm.frames import narrow
 from tally.sources.tables import read_table
 from tally.streaming.store import new_store
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 STRIPE_BYTES = 16 * 1024 * 1024
 ROWS_PER_INDEX_ENTRY = 1000
 
