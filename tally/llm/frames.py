@@ -49,6 +49,17 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(values), np.uint8), starts
 
 
+def pack(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, stored byte position by byte position so that they compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The keys that ``pack`` was given."""
+    steps = np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
                     training: Column, rows_per_class: int) -> DataFrame:
     """``id, text, label`` of about ``rows_per_class`` training documents of each class, at most.

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.frames import byte_values, narrow, remainder, stored
+from tally.llm.frames import byte_values, narrow, pack, remainder, stored, unpack
 from tally.llm.similar import word_hashes
 from tally.sources.tables import read_table
 
@@ -52,16 +52,6 @@ def gram_keys(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens | np.uint64(1), before | np.uint64(1), pairs & ~np.uint64(1)
 
 
-def pack(keys: np.ndarray) -> bytes:
-    """Ascending keys as differences, stored byte position by byte position so that they compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-    return np.cumsum(steps, dtype=np.uint64)
-
-
 def _ask(parts: int):
     """The distinct keys of a block with their training counts, a row for each range of keys."""
     def run(block: pa.Table) -> pa.Table:

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
-from tally.llm.frames import byte_values, narrow, stored
+from tally.llm.frames import byte_values, narrow, pack, stored, unpack
 from tally.sources.tables import read_table
 
 BLOCK_SHINGLES = 3_000_000
-CELLS, CELLS_PER_PART = 2 ** 24, 2 ** 16
+TEXT_BYTES = 16_000_000
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -67,68 +66,74 @@ def overlap_needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _cell(shingles: np.ndarray) -> np.ndarray:
-    return (shingles // np.uint64(2 ** 64 // CELLS)).astype(np.int64)
-
-
-def _count_cells(width: int):
-    """Per task, how many documents have a shingle in each cell of hashes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.uint16)
-        for batch in batches:
-            for text in byte_values(batch["text"]):
-                cells = _cell(shingle_set(text, width))
-                counts[cells] += counts[cells] < 65535
-        filled_cells = np.flatnonzero(counts)
-        parts = filled_cells // CELLS_PER_PART
-        ends = np.searchsorted(parts, np.arange(CELLS // CELLS_PER_PART + 1))
-        filled = np.flatnonzero(np.diff(ends))
-        places, times = (filled_cells % CELLS_PER_PART).astype(np.uint16), counts[filled_cells]
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array(filled, pa.int64()),
-            "places": pa.array([places[ends[part]:ends[part + 1]].tobytes() for part in filled], pa.binary()),
-            "times": pa.array([times[ends[part]:ends[part + 1]].tobytes() for part in filled], pa.binary())})
+def _ask(width: int, shift: np.uint64, cells_per_part: np.uint64):
+    """How many documents of a batch have a shingle in each cell of hashes, a row for each range of cells."""
+    def run(texts: pa.Table) -> pa.Table:
+        sets = [shingle_set(text, width) for text in byte_values(texts["text"].combine_chunks())]
+        cells, counts = np.unique(np.concatenate(sets) >> shift, return_counts=True)
+        parts, first = np.unique(cells // cells_per_part, return_index=True)
+        ends = np.append(first, len(cells))
+        return pa.table({
+            "batch": pa.array(np.full(len(parts), texts["batch"][0].as_py()), pa.int64()),
+            "part": pa.array(parts.astype(np.int64)),
+            "cells": pa.array([pack(cells[low:high]) for low, high in zip(ends, ends[1:])], pa.binary()),
+            "counts": pa.array([counts[low:high].astype(np.int32).tobytes() for low, high in zip(ends, ends[1:])], pa.binary())})
 
     return run
 
 
-def _add_cells(part: pa.Table) -> pa.Table:
-    """Totals of one part of the cells, as logarithms in a byte each."""
-    places, times = (np.frombuffer(b"".join(part[name].to_pylist()), np.uint16) for name in ("places", "times"))
-    totals = np.bincount(places, times, CELLS_PER_PART)
-    return pa.table({"part": part["part"][:1], "levels": pa.array([(np.log2(totals + 1) * 6).astype(np.uint8).tobytes()], pa.binary())})
+def _answer(part: pa.Table) -> pa.Table:
+    """How common each cell is in all documents, as a logarithm in a byte; 0 means a single document."""
+    asked = [unpack(packed) for packed in part["cells"].to_pylist()]
+    cells, place = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.bincount(place, np.frombuffer(b"".join(part["counts"].to_pylist()), np.int32), len(cells))
+    levels = (np.log2(totals) * 6).astype(np.uint8)[place]
+    ends = np.cumsum([len(cells) for cells in asked])
+    return pa.table({"batch": part["batch"], "part": part["part"],
+                     "levels": pa.array([levels.tobytes() for levels in np.split(levels, ends[:-1])], pa.binary())})
 
 
-def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """About how common the shingles of each cell of hashes are, in ``CELLS`` bytes whatever the input.
+def first_shingles(shingles: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that any similar set begins with one of them too.
 
-    This only decides the order of shingles. Any order gives the same result, a good one small blocks.
+    Those that no other document has are left out, as they lead nowhere.
     """
-    levels = np.zeros(CELLS, np.uint8)
-    counted = texts.mapInArrow(_count_cells(width), "part bigint, places binary, times binary")
-    for row in counted.groupBy("part").applyInArrow(_add_cells, "part bigint, levels binary").collect():
-        start = row["part"] * CELLS_PER_PART
-        levels[start:start + CELLS_PER_PART] = np.frombuffer(row["levels"], np.uint8)
-    return levels
-
+    order = np.argsort(levels, kind="stable")[:len(shingles) - overlap_needed(len(shingles), percent) + 1]
+    return shingles[order[levels[order] > 0]]
+
+
+def _describe(width: int, percent: int, shift: np.uint64):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = [shingle_set(text, width) for text in byte_values(texts["text"].combine_chunks())]
+        cells = np.unique(np.concatenate(sets) >> shift)
+        levels = np.frombuffer(b"".join(answers.sort_by("part")["levels"].to_pylist()), np.uint8)
+        first = [first_shingles(found, percent, levels[np.searchsorted(cells, found >> shift)]).view(np.int64)
+                 if len(found) else [] for found in sets]
+        return pa.table({
+            "id": texts["id"], "shingles": pa.array([len(found) for found in sets], pa.int64()),
+            "content": pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
+            "first": pa.array(first, pa.list_(pa.int64()))})
 
-def first_shingles(shingles: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set, so many that any similar set begins with one of them too."""
-    order = np.argsort(levels[_cell(shingles)], kind="stable")
-    return shingles[order[:len(shingles) - overlap_needed(len(shingles), percent) + 1]]
+    return run
 
 
-def _describe(width: int, percent: int, levels: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text, width) for text in byte_values(batch["text"])]
-            yield pa.RecordBatch.from_pydict({
-                "id": batch["id"], "shingles": pa.array([len(found) for found in sets], pa.int64()),
-                "content": pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
-                "first": pa.array([first_shingles(found, percent, levels).view(np.int64) if len(found) else [] for found in sets],
-                                  pa.list_(pa.int64()))})
+def describe_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id, shingles, content, first``: size, digest and rarest shared shingles of each document's set.
 
-    return run
+    Shingles are counted in cells of hashes, of which there are many more than bytes of text, so
+    that hardly two shingles share one. Documents are handled in batches. Each batch sends its
+    cells to one task per range of cells and gets back how common they are. Both steps on the
+    texts read the same shuffle.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches, bits = 1 + size // TEXT_BYTES, min(63, 6 + size.bit_length())
+    shift, cells_per_part = np.uint64(64 - bits), np.uint64(2 ** bits // batches + 1)
+    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("id", "text"), F.lit(batches)))
+    answers = (dealt.groupBy("batch").applyInArrow(_ask(width, shift, cells_per_part),
+                                                   "batch bigint, part bigint, cells binary, counts binary")
+               .groupBy("part").applyInArrow(_answer, "batch bigint, part bigint, levels binary"))
+    return (dealt.groupBy("batch").cogroup(answers.groupBy("batch"))
+            .applyInArrow(_describe(width, percent, shift), "id bigint, shingles bigint, content binary, first array<bigint>"))
 
 
 class Groups:
@@ -207,8 +212,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     hundred of their union; ``component`` is the smallest id that links lead to.
     """
     texts = narrow(docs, id=id_col, text=text_col)
-    sets = stored(texts.mapInArrow(_describe(width, percent, shingle_levels(texts, width)),
-                                   "id bigint, shingles bigint, content binary, first array<bigint>"), "shingles")
+    sets = stored(describe_sets(texts, width, percent), "shingles")
     classes = stored(sets.where("shingles > 0").groupBy("content").agg(F.min("id").alias("keep")), "classes")
     kept = sets.join(classes.select(F.col("keep").alias("id")), "id", "left_semi")
     # Dealt out once: counting the shingles and looking them up again read the same shuffle.
@@ -225,7 +229,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
-    routed = (sized.join(large, "block").withColumn("part", part).select("id", "block", "part", F.explode(pairs).alias("pair")))
+    # Stored, so that its size is known when the texts are joined to it.
+    routed = stored(sized.join(large, "block").withColumn("part", part)
+                    .select("id", "block", "part", F.explode(pairs).alias("pair")), "routes")
     links = (texts.join(routed, "id").select("id", "text", "block", "part", "pair").groupBy("block", "pair")
              .applyInArrow(_search_block(width, percent), "a bigint, b bigint"))
     groups = components(links)

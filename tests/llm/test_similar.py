@@ -38,6 +38,7 @@ def made_up_texts():
 
 
 def test_same_groups_as_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TEXT_BYTES", 4000)
     texts = made_up_texts()
     docs = spark.createDataFrame([(number, text, 0) for number, text in texts.items()], "doc_id long, text string, block int")
     for width, percent in ((3, 90), (5, 80)):
