@@ -34,7 +34,7 @@ from tally.llm.frames import byte_values, narrow, pack, stored, unpack
 from tally.sources.tables import read_table
 
 BLOCK_SHINGLES = 3_000_000
-TEXT_BYTES = 16_000_000
+TEXT_BYTES = 5_000_000
 
 
 def word_hashes(text: bytes) -> np.ndarray:
