@@ -171,12 +171,11 @@ def connect(sets: list[np.ndarray], percent: int, parts: np.ndarray | None = Non
         if not len(short):
             continue
         merged = np.concatenate([lists[ends[number]:ends[number + 1]] for number in own[short]])
-        merged = merged[(merged < query) & (groups.label[merged] != groups.label[query])]
+        counts = np.bincount(merged, minlength=query)[:query]
+        candidates = np.flatnonzero(counts >= needed - probed)
         if parts is not None:
-            merged = merged[parts[merged] != parts[query]]
-        candidates, counts = np.unique(merged, return_counts=True)
-        likely = counts >= needed - probed
-        candidates, counts = candidates[likely], counts[likely]
+            candidates = candidates[parts[candidates] != parts[query]]
+        counts = counts[candidates]
         while len(candidates):
             best = counts.argmax()
             other, shared = candidates[best], counts[best]
