@@ -36,6 +36,11 @@ def remainder(id_col: Column, divisor: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(id_col.cast("string"), F.lit("")).cast("binary")), F.lit(divisor))
 
 
+def text_key(text_col: str) -> Column:
+    """Half of a text's SHA-256. With an id it names a row, also where ids are null or repeated."""
+    return F.substring(F.unhex(F.sha2(F.col(f"`{text_col}`"), 256)), 1, 16)
+
+
 def byte_values(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]

@@ -15,7 +15,8 @@ with the smallest document id it is connected to.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with fewer
 words than a shingle has all of them as its one shingle. Null texts and texts without words have no
-shingles and are connected to nothing. A null id is never a group's id.
+shingles and are connected to nothing. Ids may be null or repeated: texts are compared, not ids. A
+null id is a group's id only if no member has another.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
-from tally.llm.frames import byte_values, narrow, pack, stored, unpack
+from tally.llm.frames import byte_values, narrow, pack, stored, text_key, unpack
 from tally.sources.tables import read_table
 
 BLOCK_SHINGLES = 3_000_000
@@ -110,7 +111,7 @@ def _describe(width: int, percent: int, shift: np.uint64):
         first = [first_shingles(found, percent, levels[np.searchsorted(cells, found >> shift)]).view(np.int64)
                  if len(found) else [] for found in sets]
         return pa.table({
-            "id": texts["id"], "shingles": pa.array([len(found) for found in sets], pa.int64()),
+            "id": texts["id"], "key": texts["key"], "shingles": pa.array([len(found) for found in sets], pa.int64()),
             "content": pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
             "first": pa.array(first, pa.list_(pa.int64()))})
 
@@ -118,7 +119,7 @@ def _describe(width: int, percent: int, shift: np.uint64):
 
 
 def describe_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id, shingles, content, first``: size, digest and rarest shared shingles of each document's set.
+    """``id, key, shingles, content, first``: size, digest and rarest shared shingles of each document's set.
 
     Shingles are counted in cells of hashes, of which there are many more than bytes of text, so
     that hardly two shingles share one. Documents are handled in batches. Each batch sends its
@@ -133,7 +134,7 @@ def describe_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
                                                    "batch bigint, part bigint, cells binary, counts binary")
                .groupBy("part").applyInArrow(_answer, "batch bigint, part bigint, levels binary"))
     return (dealt.groupBy("batch").cogroup(answers.groupBy("batch"))
-            .applyInArrow(_describe(width, percent, shift), "id bigint, shingles bigint, content binary, first array<bigint>"))
+            .applyInArrow(_describe(width, percent, shift), "id bigint, key binary, shingles bigint, content binary, first array<bigint>"))
 
 
 class Groups:
@@ -193,7 +194,9 @@ def connect(sets: list[np.ndarray], percent: int, parts: np.ndarray | None = Non
 
 def _search_block(width: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
-        ids = block["id"].to_pylist()
+        # Rows that repeat both id and text are one node.
+        block = block.take(np.unique(block["node"].to_numpy(), return_index=True)[1])
+        ids = block["node"].to_pylist()
         sets = [shingle_set(text, width) for text in byte_values(block["text"].combine_chunks())]
         parts = block["part"].to_numpy()
         links = connect(sets, percent, parts if len(set(parts.tolist())) > 1 else None)
@@ -205,39 +208,45 @@ def _search_block(width: int, percent: int):
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """``id, shingles, component`` for every document.
+    """``id, key, shingles, component, kept`` for every document.
 
     Documents are linked when their sets of ``width``-word shingles share at least ``percent`` in a
-    hundred of their union; ``component`` is the smallest id that links lead to.
+    hundred of their union; ``component`` is the smallest id that links lead to. ``kept`` marks the
+    document with that id, and documents without shingles; ``key`` is the text's ``text_key``.
     """
-    texts = narrow(docs, id=id_col, text=text_col)
+    texts = narrow(docs, id=id_col, text=text_col).withColumn("key", text_key("text"))
     sets = stored(describe_sets(texts, width, percent), "shingles")
-    classes = stored(sets.where("shingles > 0").groupBy("content").agg(F.min("id").alias("keep")), "classes")
-    kept = sets.join(classes.select(F.col("keep").alias("id")), "id", "left_semi")
+    # Each distinct set is a node. Nodes are numbered in the order of their smallest ids, null last.
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
+    classes = stored(sets.where("shingles > 0").groupBy("content").agg(F.min(row).alias("keep"), F.max("shingles").alias("shingles"))
+                     .orderBy("keep").withColumn("node", F.monotonically_increasing_id()), "classes")
+    keepers = classes.select("node", F.col("keep.id").alias("keep_id"), F.col("keep.key").alias("keep_key"))
+    is_keeper = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("key") == F.col("keep_key"))
     # Dealt out once: counting the shingles and looking them up again read the same shuffle.
-    first = kept.select("id", F.explode("first").alias("shingle")).repartition("shingle")
-    shared = first.groupBy("shingle").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b != last")
-    near = first.join(shared.select("shingle", "b"), "shingle").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    first = sets.join(keepers, is_keeper).select("node", F.explode("first").alias("shingle")).repartition("shingle")
+    shared = first.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
+    near = first.join(shared.select("shingle", "b"), "shingle").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     blocks = components(near)
-    members = blocks.select(F.col("node").alias("id"), F.col("component").alias("block")).union(
+    members = blocks.select("node", F.col("component").alias("block")).union(
         blocks.select("component", "component").distinct())
-    sized = stored(members.join(sets.select("id", "shingles"), "id"), "blocks")
+    sized = stored(members.join(classes.select("node", "shingles"), "node"), "blocks")
     parts = (F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
     large = sized.groupBy("block").agg(parts.alias("parts"))
     # A document of part p meets every other part once, and the documents of its own part.
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
     # Stored, so that its size is known when the texts are joined to it.
-    routed = stored(sized.join(large, "block").withColumn("part", part)
-                    .select("id", "block", "part", F.explode(pairs).alias("pair")), "routes")
-    links = (texts.join(routed, "id").select("id", "text", "block", "part", "pair").groupBy("block", "pair")
+    routed = stored(sized.join(large, "block").withColumn("part", part).join(keepers, "node")
+                    .select("node", "keep_id", "keep_key", "block", "part", F.explode(pairs).alias("pair")), "routes")
+    links = (texts.join(routed, is_keeper).select("node", "text", "block", "part", "pair").groupBy("block", "pair")
              .applyInArrow(_search_block(width, percent), "a bigint, b bigint"))
-    groups = components(links)
-    reached = classes.join(groups, classes["keep"] == groups["node"], "left").select(
-        "content", F.coalesce("component", "keep").alias("component"))
+    leaders = components(links).join(classes.select(F.col("node").alias("component"), F.col("keep").alias("leader")), "component")
+    reached = classes.join(leaders.select("node", "leader"), "node", "left").select(
+        "content", F.coalesce("leader", "keep").alias("leader"))
     return sets.join(reached, "content", "left").select(
-        "id", "shingles", F.coalesce("component", "id").alias("component"))
+        "id", "key", "shingles", F.coalesce("leader.id", "id").alias("component"),
+        (F.col("leader").isNull() | F.col("leader").eqNullSafe(row)).alias("kept"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,3 +55,17 @@ def test_large_blocks_are_searched_in_parts(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert similar.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    words = [f"w{i}" for i in range(40)]
+    long, near, other = " ".join(words), " ".join(words[:-1] + ["end"]), " ".join(reversed(words))
+    rows = [(7, long), (7, None), (7, ""), (7, other), (9, near), (9, near), (None, near + " x"), (None, other + " x"),
+            (None, "alone"), (None, "lone a"), (None, "a b c d e f g h i j k l m n o p q r s t"),
+            (None, "a b c d e f g h i j k l m n o p q r s t u")]
+    found = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert len(found) == len(rows)
+    # Of the last two, which have no ids, the one with the smaller digest stays.
+    assert sorted((row["id"] or 0, row["shingles"], row["component"] or 0, row["kept"]) for row in found) == sorted([
+        (7, 38, 7, True), (7, 0, 7, True), (7, 0, 7, True), (7, 38, 7, True), (9, 38, 7, False), (9, 38, 7, False),
+        (0, 39, 7, False), (0, 39, 7, False), (0, 1, 0, True), (0, 1, 0, True), (0, 18, 0, False), (0, 19, 0, True)])
