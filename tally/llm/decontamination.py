@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.frames import narrow, stored
+from tally.llm.frames import narrow, stored, text_key
 from tally.sources.tables import read_table
 
 MIN_SHARE, MIN_OVERLAP, SHINGLE = 0.6, 0.8, 5
@@ -33,7 +33,7 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 BLOCK_ITEMS, GROUPS = 16, 64
 INDEX_BYTES = 4_000_000
 WORD = re.compile(r"\w+")
-LEAK_SCHEMA = "doc bigint, item bigint, share double, overlap double"
+LEAK_SCHEMA = "doc bigint, key binary, item bigint, share double, overlap double"
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -143,20 +143,20 @@ class ItemIndex:
 def _search_documents(index: ItemIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, index.ids[item], share, overlap)
-                    for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist())
+            rows = [(doc, key, index.ids[item], share, overlap)
+                    for doc, key, text in zip(*(batch[name].to_pylist() for name in ("id", "key", "text")))
                     for item, (share, overlap) in index.leaks(text or "").items()]
-            docs, items, shares, overlaps = zip(*rows) if rows else ((), (), (), ())
+            docs, keys, items, shares, overlaps = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_pydict({
-                "doc": pa.array(docs, pa.int64()), "item": pa.array(items, pa.int64()),
+                "doc": pa.array(docs, pa.int64()), "key": pa.array(keys, pa.binary()), "item": pa.array(items, pa.int64()),
                 "share": pa.array(shares, pa.float64()), "overlap": pa.array(overlaps, pa.float64())})
 
     return run
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None) -> DataFrame:
-    """``doc, item, share, overlap`` for every leaked item of every document.
+def search_rows(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                item_id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None) -> DataFrame:
+    """``doc, key, item, share, overlap`` for every leaked item of every row; ``key`` is the text's ``text_key``.
 
     Tasks hold the index of one part of the items. Parts have about ``INDEX_BYTES`` of text, so a
     benchmark of any size is searched whole, one pass over the documents for each part.
@@ -165,12 +165,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     tests = stored(tests if answer_col else tests.withColumn("answer", F.lit(None).cast("string")), "test-items")
     size = tests.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
     parts = 1 + size // INDEX_BYTES
-    rows, found = narrow(docs, id=id_col, text=text_col), None
+    rows, found = narrow(docs, id=id_col, text=text_col).withColumn("key", text_key("text")), None
     for part in range(parts):
         chosen = tests.where(F.pmod(F.xxhash64("id", "question"), F.lit(parts)) == part).collect()
         index = ItemIndex(sorted((tuple(row) for row in chosen), key=repr))
         leaks = rows.mapInArrow(_search_documents(index), LEAK_SCHEMA)
         found = leaks if found is None else found.union(leaks)
+    return found
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, **columns: str | None) -> DataFrame:
+    """``doc, item, share, overlap`` for every leaked item of every document id; ``columns`` as for ``search_rows``."""
+    found = search_rows(docs, items, **columns)
     return found.groupBy("doc", "item").agg(F.max("share").alias("share"), F.max("overlap").alias("overlap"))
 
 
