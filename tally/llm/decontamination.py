@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.frames import narrow, stored, text_key
 from tally.sources.tables import read_table
+from tally.streaming.store import new_store
 
 MIN_SHARE, MIN_OVERLAP, SHINGLE = 0.6, 0.8, 5
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -159,19 +160,21 @@ def search_rows(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
     """``doc, key, item, share, overlap`` for every leaked item of every row; ``key`` is the text's ``text_key``.
 
     Tasks hold the index of one part of the items. Parts have about ``INDEX_BYTES`` of text, so a
-    benchmark of any size is searched whole, one pass over the documents for each part.
+    benchmark of any size is searched whole, one pass over the documents for each part. What a part
+    finds is stored before the next one is read, so only one index is held at a time.
     """
     tests = narrow(items, id=item_id_col, question=question_col, **({"answer": answer_col} if answer_col else {}))
     tests = stored(tests if answer_col else tests.withColumn("answer", F.lit(None).cast("string")), "test-items")
     size = tests.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
     parts = 1 + size // INDEX_BYTES
-    rows, found = narrow(docs, id=id_col, text=text_col).withColumn("key", text_key("text")), None
+    rows = narrow(docs, id=id_col, text=text_col).withColumn("key", text_key("text"))
+    folder = new_store(docs.sparkSession, "leaks")
     for part in range(parts):
         chosen = tests.where(F.pmod(F.xxhash64("id", "question"), F.lit(parts)) == part).collect()
         index = ItemIndex(sorted((tuple(row) for row in chosen), key=repr))
-        leaks = rows.mapInArrow(_search_documents(index), LEAK_SCHEMA)
-        found = leaks if found is None else found.union(leaks)
-    return found
+        rows.mapInArrow(_search_documents(index), LEAK_SCHEMA).write.mode("append").parquet(folder)
+        del chosen, index
+    return docs.sparkSession.read.schema(LEAK_SCHEMA).parquet(folder)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, **columns: str | None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Benchmark search against a scan of all pairs; items and documents are made up for the tests."""
 
+import gc
 import random
+import weakref
 
 from tally.llm import decontamination
 
@@ -40,6 +42,25 @@ def test_finds_planted_items_only(spark):
         assert found == {(100 + number, number) for number in range(30)}
 
 
+def test_one_index_at_a_time(spark, monkeypatch):
+    living, most = weakref.WeakSet(), []
+
+    class Counted(decontamination.ItemIndex):
+        def __init__(self, items):
+            gc.collect()
+            most.append(len(living))
+            super().__init__(items)
+            living.add(self)
+
+    monkeypatch.setattr(decontamination, "ItemIndex", Counted)
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 1500)
+    docs, items = made_up()
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string, answer string"))
+    assert {(row["doc"], row["item"]) for row in found.collect()} == {(100 + number, number) for number in range(30)}
+    assert len(most) > 3 and max(most) == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
