@@ -136,6 +136,12 @@ def _bucket(buckets: int):
     return F.pmod(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint"), F.lit(buckets))
 
 
+def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with their texts, found by id and digest: many texts may share an id or have none."""
+    hashed = docs.select(F.col("id").alias("text_id"), "text", text_digest("text")["digest"].alias("own_digest"))
+    return hashed.join(rows, F.col("text_id").eqNullSafe(F.col("id")) & (F.col("own_digest") == F.col("digest")))
+
+
 def write_snapshot(docs: DataFrame, digests: DataFrame, path: str) -> int:
     """Store the distinct texts of ``docs`` with their filters; returns the number of buckets.
 
@@ -147,8 +153,7 @@ def write_snapshot(docs: DataFrame, digests: DataFrame, path: str) -> int:
     groups = spark.read.parquet(f"{path}/groups")
     buckets = max(1, math.ceil(groups.count() / BUCKET_TEXTS))
     keepers = groups.select("digest", F.col("keep").alias("id"))
-    (docs.join(keepers, docs["id"].eqNullSafe(keepers["id"])).select("digest", "text")
-        .write.parquet(f"{path}/texts"))
+    _texts_of(docs, keepers).select("digest", "text").write.parquet(f"{path}/texts")
     (groups.select("digest", _bucket(buckets).alias("bucket")).groupBy("bucket")
         .applyInArrow(_bucket_filter, "bucket bigint, seed bigint, segment bigint, segments bigint, prints binary")
         .write.parquet(f"{path}/filters"))
@@ -166,8 +171,7 @@ def seen_before(batch: DataFrame, groups: DataFrame, path: str, buckets: int) ->
             .cogroup(filters.groupBy("bucket")).applyInArrow(_screen_bucket, "digest binary"))
     stored_texts = spark.read.parquet(f"{path}/texts").withColumnRenamed("text", "stored_text")
     candidates = stored_texts.join(hits, "digest").join(groups.select("digest", F.col("keep").alias("id")), "digest")
-    rows = batch.join(candidates, batch["id"].eqNullSafe(candidates["id"]))
-    return rows.where(same_text("text", "stored_text")).select("digest").distinct()
+    return _texts_of(batch, candidates).where(same_text("text", "stored_text")).select("digest").distinct()
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -26,6 +26,13 @@ def test_groups_with_odd_rows(spark):
                       (9, 9, 3), (None, 9, 3)}
 
 
+def test_snapshot_holds_each_text_once_when_ids_are_missing(spark, scratch):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(50)], "doc_id long, text string")
+    hashed = exact_dedup.with_digests(docs)
+    exact_dedup.write_snapshot(hashed.select("id", "text"), hashed.select("id", "digest", "size"), scratch + "/snapshot")
+    assert spark.read.parquet(scratch + "/snapshot/texts").count() == 50
+
+
 def test_empty_table(spark):
     assert exact_dedup.deduplicate(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
