@@ -12,23 +12,26 @@ both classes every score is 0.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.llm.frames import labelled_sample, narrow, remainder, stored
+from tally.llm.similar import shingle_set
 from tally.sources.tables import read_table
 
 TRAINING_TEXTS = 12_000
 LEXICON_ENTRIES = 4000
 STEM_LENGTHS = (4, 5, 6)
 NEAR = 3
+TEXTS_AT_ONCE = 500
+SKETCH_FACTORS = np.array([1, 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = {"you", "your", "yours", "you're", "u", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
@@ -57,8 +60,12 @@ def entries(word: str) -> Iterator[str]:
 
 
 def _sketch(text: str) -> int:
-    """The smallest hash of a text's words; near copies mostly share it."""
-    return min((zlib.crc32(word.encode("utf-8", "replace")) for word in set(text.split())), default=0)
+    """A hash of three min-hashes of a text's five-word shingles: near copies mostly share it, other texts do not."""
+    found = shingle_set(text.encode("utf-8", "replace"), 5)
+    if not len(found):
+        return 0
+    smallest = np.array([(found * factor).min() for factor in SKETCH_FACTORS])
+    return int.from_bytes(xxhash.xxh3_64_digest(smallest.tobytes()), "big", signed=True)
 
 
 @F.arrow_udf(T.LongType())
@@ -117,7 +124,10 @@ class WordMarks(dict):
 
 
 def text_features(texts: list[str], marks: WordMarks) -> np.ndarray:
-    """One row of dense features for each text."""
+    """One row of dense features for each text; few texts are handled at once, to save memory."""
+    if len(texts) > TEXTS_AT_ONCE:
+        return np.concatenate([text_features(texts[start:start + TEXTS_AT_ONCE], marks)
+                               for start in range(0, len(texts), TEXTS_AT_ONCE)])
     gap = [0] * NEAR
     codes, counts = [], np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):

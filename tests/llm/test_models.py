@@ -52,6 +52,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert accuracy(scored, labels, "toxic", 0.7) > 0.9
 
 
+def test_texts_of_the_same_words_are_not_near_copies(spark):
+    words = [f"word{i}" for i in range(100)]
+    texts = [" ".join(random.Random(number).sample(words, 100)) for number in range(50)]
+    docs = spark.createDataFrame([(text,) for text in [*texts, texts[0] + " "]], "text string")
+    assert docs.select(toxicity.text_sketch("text")).distinct().count() == 50
+
+
 def test_without_labels_scores_are_constant(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
