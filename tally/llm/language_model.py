@@ -165,6 +165,17 @@ def _score(mixture: np.ndarray, tokens: int, types: int):
     return run
 
 
+def block_number(blocks: int) -> Column:
+    """The block of each row of ``id, text, training``.
+
+    Documents that teach the mixture have blocks of their own, with negative numbers. Texts count
+    besides ids, so that rows without an id are dealt out too.
+    """
+    tenth = F.col("training") & (F.pmod(F.xxhash64("id", "text", F.lit("mixture")), F.lit(10)) == 0)
+    number = F.pmod(F.xxhash64("id", "text", F.lit("block")), F.lit(blocks))
+    return F.when(tenth, -1 - F.floor(number / 10)).otherwise(number)
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
     """``id, tokens, known, base, score`` for every document, and the number of training tokens.
 
@@ -175,10 +186,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     texts = narrow(docs, id=id_col, text=text_col).withColumn("training", F.coalesce(training, F.lit(False)))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    tenth = F.col("training") & (F.pmod(F.xxhash64("id", F.lit("mixture")), F.lit(10)) == 0)
-    number = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks))
-    # Documents that teach the mixture have blocks of their own, with negative numbers.
-    texts = texts.withColumn("block", F.when(tenth, -1 - F.floor(number / 10)).otherwise(number))
+    texts = texts.withColumn("block", block_number(blocks))
     answers = stored(texts.groupBy("block").applyInArrow(_ask(blocks), "block bigint, part bigint, keys binary, counts binary")
                      .groupBy("part").applyInArrow(_answer, "block bigint, part bigint, totals binary, tokens bigint, types bigint"),
                      "counts")

@@ -44,3 +44,9 @@ def test_packed_keys_round_trip():
 def test_empty_table(spark):
     scores, total = language_model.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True))
     assert (scores.count(), total) == (0, 0)
+
+
+def test_rows_without_ids_are_dealt_over_the_blocks(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", i % 2 == 0) for i in range(400)], "id long, text string, training boolean")
+    sizes = [row["count"] for row in docs.groupBy(language_model.block_number(20).alias("block")).count().collect()]
+    assert len(sizes) > 15 and max(sizes) < 60
