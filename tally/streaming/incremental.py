@@ -108,11 +108,12 @@ def run_once(spark: SparkSession, lines: DataFrame, store: str, fold: Fold, tabl
         paths = paths.orderBy("loaded_at", "path").limit(max_files)
     paths.select("path", "loaded_at").write.mode("errorifexists").parquet(f"{store}/files/run={run}")
     taken = spark.read.parquet(f"{store}/files/run={run}")
-    first, last = taken.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
+    files, first, last = taken.agg(F.count("*"), F.min("loaded_at"), F.max("loaded_at")).first()
+    if not files:
         return False
     # All lines of a file share one load time, so Parquet skips what was loaded before or after.
-    recent = lines.where(F.col("loaded_at").between(F.lit(first), F.lit(last)))
+    # A load time may be missing.
+    recent = lines.where(F.col("loaded_at").isNull() | F.col("loaded_at").between(F.lit(first), F.lit(last)))
     pending = recent.join(taken.select("path"), "path", "left_semi")
     for name, fn in outputs.items():
         fn(pending).write.mode("errorifexists").parquet(f"{store}/{name}/run={run}")

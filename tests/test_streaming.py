@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.text import count_line_tokens
 from tally.streaming import incremental, running
-from tests.helpers import LINE_SCHEMA, file_rows
+from tests.helpers import LINE_SCHEMA, file_rows, write_table
 
 
 def _lines(i):
@@ -178,3 +178,15 @@ def test_sales_jobs_continue_after_a_restart(spark, scratch):
     assert sorted(map(tuple, totals.collect())) == [("Tools", 1), ("Toys", 15)]
     table = incremental.stored_table(spark, upserts, incremental.latest_per_transaction, incremental.TXN_TABLE)
     assert {r.transaction_id: (r.product_id, r.amount) for r in table.collect()}["T2"] == ("P9", 7)
+
+
+def test_files_without_a_load_time_are_counted(spark, scratch):
+    rows = (file_rows("a.txt", ["one two"], loaded=None) + file_rows("b.txt", ["two"], loaded=None)
+            + file_rows("c.txt", ["two three"]))
+    write_table(spark, scratch, "text_lines", rows)
+    for files in (1, 2, None):
+        store = f"{scratch}/store-{files}"
+        while incremental.word_count_run(spark, f"{scratch}/text_lines.parquet", store, max_files=files):
+            pass
+        got = incremental.stored_table(spark, store, incremental.sum_fold("word", "cnt"), incremental.WORD_TABLE)
+        assert {row["word"]: row["cnt"] for row in got.collect()} == {"one": 1, "two": 3, "three": 1}
