@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tally.operators.keyed import union_all
 from tally.operators.lines import day_start_micros, distinct_lines, loaded_at_micros
 from tally.operators.text import word_count as count_tokens
-from tally.sources.files import decoded_files, read_lines, split_file_lines as split_lines, text_lines
-from tally.sources.sinks import write_kv
+from tally.sources.files import decoded_files, read_line_files, read_lines, split_file_lines as split_lines, text_lines
+from tally.sources.sinks import require_absent, write_kv
 from tally.sources.tables import read_table
 
 REPLACEMENT = "�"
@@ -34,6 +34,18 @@ def split_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_lines(read_table(spark, tables_dir, "raw_files"))
 
 
+def load_text_files(spark: SparkSession, inputs: dict[str, str]) -> DataFrame:
+    """``source, path, offset, line`` of every line under the given locations, named by source."""
+    return union_all([read_line_files(spark, location).select(F.lit(source).alias("source"), "path", "offset", "line")
+                      for source, location in inputs.items()])
+
+
+def load_text_files_job(spark: SparkSession, inputs: dict[str, str], output_path: str) -> None:
+    """Write the lines of folders of text files, of any size, as one table; fails if it exists."""
+    require_absent(spark, output_path)
+    load_text_files(spark, inputs).write.parquet(output_path)
+
+
 def file_decode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: skipped, gzip, byte-order mark, line-end style, U+FFFD substitutions, line count."""
     files = decoded_files(read_table(spark, tables_dir, "raw_files").select("path", "content"))

@@ -10,6 +10,10 @@ rows (``path``, ``content``), such as the output of Spark's ``binaryFile``
 source: each file row becomes its lines, keeping the 1-based line number.
 Only gzip decompression runs in Python (an Arrow-batched pandas UDF);
 decoding, byte-order-mark removal and line splitting are JVM expressions.
+
+``read_line_files`` reads text files of any size in parallel blocks and
+gives each line its byte offset, on which headers and overwritten matrix
+cells depend. Python only adds up the lengths of the lines there.
 """
 
 from __future__ import annotations
@@ -17,9 +21,11 @@ from __future__ import annotations
 import functools
 import gzip
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,42 +129,89 @@ def decoded_files(files: DataFrame) -> DataFrame:
     )
 
 
-# A line with its terminator, or a last line without one.
-LINE_WITH_BREAK = r"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+\z"
+# Up to this many starts of blocks are sent to every task: some 12 TB of text in blocks of 128 MB.
+BROADCAST_BLOCKS = 100_000
+
+
+@F.arrow_udf(T.LongType())
+def bytes_before(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For rows in scan order: the sum of the sizes before each row, within its run of equal block keys."""
+    block, total = None, 0
+    for blocks, sizes in batches:
+        keys, sizes = blocks.to_numpy(), sizes.to_numpy()
+        if not len(keys):
+            yield pa.array([], pa.int64())
+            continue
+        before = np.cumsum(sizes) - sizes
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        start = before[first]
+        if keys[0] == block:
+            start[0] = -total
+        before -= np.repeat(start, np.diff(np.append(first, len(keys))))
+        block, total = keys[-1], before[-1] + sizes[-1]
+        yield pa.array(before)
 
 
-def file_line_table(files: DataFrame, modified: str | None = "modified_at") -> DataFrame:
-    """A line table (``path, offset, line, loaded_at``) from binary file rows.
+def _line_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their carriage return, in scan order, and the file and block that each one begins in.
 
-    ``offset`` is the byte offset of the line in the (decompressed) file, so
-    the first line of a file has offset 0 and ``(path, offset)`` identifies
-    a line, exactly as in stored line tables. ``loaded_at`` is the file's
-    modification time.
+    The reader cuts at LF, so that every line is followed by one more byte whatever ended it. A CR
+    inside such a stretch ends a line as well. There the text passes through a one-byte encoding,
+    which keeps the length of invalid UTF-8.
     """
-    decoded = decoded_files(files).where(~F.col("skipped"))
-    bom_bytes = F.when(F.hex(F.substring("data", 1, 3)) == "EFBBBF", 3).otherwise(0)
-    extra = [F.col(modified).alias("loaded_at")] if modified else []
-    segments = decoded.select(
-        "path", *extra, bom_bytes.alias("_bom"),
-        F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(LINE_WITH_BREAK), 0)).alias("_pos", "_seg"))
-    before = Window.partitionBy("path").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.when(F.col("_pos") == 0, F.lit(0)).otherwise(
-        F.col("_bom") + F.sum(F.octet_length("_seg")).over(before))
-    return segments.select(
-        "path", offset.cast("bigint").alias("offset"),
-        F.regexp_replace("_seg", r"(?:\r\n|\r|\n)\z", "").alias("line"),
-        *(["loaded_at"] if modified else []))
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    text = F.col("value")
+    inner = F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\r(?!\\z)", -1)
+    pieces = F.when(text.contains("\r"), F.transform(inner, lambda piece: F.encode(piece, "ISO-8859-1").cast("string")))
+    return raw.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"), F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.explode(F.coalesce(pieces, F.array(text))).alias("piece"))
+
+
+def _block_starts(pieces: DataFrame) -> DataFrame:
+    """``file, block, first``: where the first line of a block begins in its file, if not at 0.
+
+    The reader leaves out a byte-order mark; the file is then longer than its lines.
+    """
+    blocks = pieces.groupBy("file", "block").agg(
+        F.sum(F.octet_length("piece") + 1).alias("bytes"), F.max("file_size").alias("file_size"))
+    file = Window.partitionBy("file")
+    compressed = F.col("file").rlike(r"\.(gz|bz2|deflate|zst|lz4|snappy)$")
+    mark = F.when(~compressed & (F.col("file_size") - F.sum("bytes").over(file) >= 2), 3).otherwise(0)
+    earlier = F.sum("bytes").over(file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    return blocks.select("file", "block", (mark + F.coalesce(earlier, F.lit(0))).alias("first")).where("first > 0")
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as a line table, ready for the record parsers.
 
-    ``dt`` is the business day named by a ``dt=YYYY-MM-DD`` folder in the
-    file's path (NULL when there is none).
+    ``path, offset, line, loaded_at, dt``: ``offset`` is the position of the line's first byte in
+    its file, and 0 for the first line even after a byte-order mark, so ``(path, offset)`` identifies
+    a line. ``loaded_at`` is the file's modification time, ``dt`` the business day named by a
+    ``dt=YYYY-MM-DD`` folder (NULL when there is none). In compressed files, offsets count the text
+    without the mark.
+
+    Lines end at LF, CRLF or CR. A large file is read in blocks by many tasks, and the result does
+    not depend on how it is divided. Only the text between two LFs has to fit a task. The files are
+    read once when this is called, to learn where the blocks' first lines begin, and again
+    when the result is used.
     """
-    lines = file_line_table(read_binary_files(spark, path))
+    pieces = _line_pieces(spark, path)
+    starts = _block_starts(pieces).checkpoint()
+    if starts.count() <= BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
+    key, size = F.xxhash64("file", "block"), F.octet_length("piece").cast("bigint") + 1
+    # Non-deterministic to the planner, so that no filter removes rows before their sizes are summed.
+    placed = pieces.withColumn("before", bytes_before.asNondeterministic()(key, size)).join(starts, ["file", "block"], "left")
+    begins = (F.when((F.col("block") == 0) & (F.col("before") == 0), F.lit(0))
+              .when((F.col("block") > 0) & F.col("first").isNull(), F.raise_error(F.lit("the files were divided anew while being read")))
+              .otherwise(F.coalesce("first", F.lit(0)) + F.col("before")))
     day = F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    return lines.withColumn("dt", F.when(day != "", F.to_date(day)))
+    return placed.select(
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("path"), begins.cast("bigint").alias("offset"),
+        F.rtrim(F.make_valid_utf8("piece"), F.lit("\r")).alias("line"), "loaded_at",
+    ).withColumn("dt", F.when(day != "", F.to_date(day)))
 
 
 def load_lines(spark: SparkSession, location: str, text_files: bool = False) -> DataFrame:
