@@ -152,6 +152,27 @@ def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_key(bigrams(_unique(_prose(spark, tables_dir))), ["first", "second"])
 
 
+def collocations(pairs: DataFrame, least: int = 5) -> DataFrame:
+    """``first, second, cnt, lift`` of the pairs found at least ``least`` times and more often than chance.
+
+    ``pairs`` has a row per occurrence. ``lift`` compares a pair's count with the one that its words
+    would have if they met at random; whether it is above 1 is decided in whole numbers.
+    """
+    # Nulls never occur; saying so lets all branches share one count of the pairs.
+    counts = count_by_key(pairs, ["first", "second"]).where(F.col("first").isNotNull() & F.col("second").isNotNull())
+    as_first = counts.groupBy("first").agg(F.sum("cnt").alias("f"))
+    as_second = counts.groupBy("second").agg(F.sum("cnt").alias("s"))
+    often = counts.where(F.col("cnt") >= least).join(as_first, "first").join(as_second, "second")
+    rows = with_scalars(often, counts.agg(F.sum("cnt").alias("n")))
+    found, chance = (F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(18,0)") for a, b in (("cnt", "n"), ("f", "s")))
+    return rows.where(found > chance).select("first", "second", "cnt", (found.cast("double") / chance.cast("double")).alias("lift"))
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words that stand together more often than chance: names and set phrases."""
+    return collocations(bigrams(_unique(_prose(spark, tables_dir))))
+
+
 def word_count_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts that ignore case, Unicode form and surrounding punctuation (NFKC + case folding)."""
     return folded_word_count(_unique(_prose(spark, tables_dir)))
@@ -269,6 +290,13 @@ p AS (SELECT w[i] AS first, w[i + 1] AS second FROM t, range(1, len(w)) r(i))
 SELECT first, second, count(*) AS cnt FROM p GROUP BY first, second
 """
 
+WORD_COLLOCATIONS_SQL = f"""
+WITH c AS ({BIGRAM_COUNT_SQL}),
+t AS (SELECT *, CAST(sum(cnt) OVER (PARTITION BY first) AS HUGEINT) AS f, CAST(sum(cnt) OVER (PARTITION BY second) AS HUGEINT) AS s,
+             CAST(sum(cnt) OVER () AS HUGEINT) AS n FROM c)
+SELECT first, second, cnt, CAST(cnt * n AS DOUBLE) / CAST(f * s AS DOUBLE) AS lift FROM t WHERE cnt >= 5 AND cnt * n > f * s
+"""
+
 LINE_TOKENS_SQL = f"""
 SELECT path, "offset", CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS word
 FROM (SELECT path, "offset", regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t FROM ({PROSE_LINES_SQL}))

@@ -21,6 +21,7 @@ CASES = [
     (text.word_file_frequency, text.WORD_FILE_FREQUENCY_SQL, ["text_lines"]),
     (text.duplicate_text_lines, text.DUPLICATE_TEXT_LINES_SQL, ["text_lines"]),
     (text.bigram_count, text.BIGRAM_COUNT_SQL, ["text_lines"]),
+    (text.word_collocations, text.WORD_COLLOCATIONS_SQL, ["text_lines"]),
     (sales.sales_records, sales.SALES_RECORDS_SQL, ["sales_lines"]),
     (sales.quantity_by_product_checked, sales.QUANTITY_BY_PRODUCT_CHECKED_SQL, ["sales_lines"]),
     (sales.sales_line_rejects, sales.SALES_LINE_REJECTS_SQL, ["sales_lines"]),

@@ -1,11 +1,15 @@
-"""Pair counts with busy baskets split into blocks, against a brute-force count."""
+"""Pair counts with busy baskets split into blocks, and collocations, against a brute-force count."""
 
 import itertools
+import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from tally.operators.cooccurrence import pair_counts
+from tally.plans.text import word_collocations
+from tests.helpers import file_rows, write_table
 
 
 @pytest.mark.parametrize("block", [2, 3, 512])
@@ -25,3 +29,25 @@ def test_pair_counts_match_brute_force(spark, block):
         for a, b in itertools.combinations(sorted(set(items), key=lambda s: s.encode()), 2):
             want[(a, b)] += 1
     assert got == dict(want)
+
+
+def test_collocations_equal_a_plain_count_and_keep_their_lift_when_files_double(spark, scratch):
+    rng = random.Random(9)
+    words = ["New", "York", "the", "of", "é", "a"]
+    files = {f"c/{i}.txt": [" ".join(rng.choices(words, weights=[3, 3, 9, 5, 1, 2], k=12)) + " New York" for _ in range(6)] for i in range(5)}
+    counts = Counter(pair for lines in files.values() for line in lines for pair in zip(line.split(), line.split()[1:]))
+    total = sum(counts.values())
+    as_first, as_second = Counter(), Counter()
+    for (first, second), count in counts.items():
+        as_first[first] += count
+        as_second[second] += count
+    chance = {pair: Fraction(as_first[pair[0]] * as_second[pair[1]], total) for pair in counts}
+    want = {pair: (count, float(count / chance[pair])) for pair, count in counts.items() if count >= 5 and count > chance[pair]}
+    for copies in (1, 2):
+        rows = [row for copy in range(copies) for path, lines in files.items() for row in file_rows(f"{copy}/{path}", lines)]
+        write_table(spark, scratch, "text_lines", rows)
+        got = {(r.first, r.second): (r.cnt, r.lift) for r in word_collocations(spark, scratch).collect()}
+        assert {pair: got[pair] for pair in want} == {pair: (copies * count, pytest.approx(lift)) for pair, (count, lift) in want.items()}
+        # Doubled files bring pairs above the least count; no others appear.
+        assert all(2 * counts[pair] >= 5 and counts[pair] > chance[pair] for pair in got)
+        assert copies == 2 or set(got) == set(want)
