@@ -72,20 +72,25 @@ def with_levels(series: DataFrame, known: list[int]) -> DataFrame:
 def learn_shares(series: DataFrame, length: int, left_out_weeks: int = 0) -> list[float]:
     """Share of each of ``LEVELS`` in a forecast; what is left of one belongs to the four-week average.
 
-    Errors are weighed against the product's usual quantity, so that large sellers do not decide alone.
-    A history of less than two weeks teaches nothing, and the four-week average is used.
+    Errors are weighed against the size of the quantities they concern, so that neither large sellers nor
+    single huge sales decide alone. Shares below zero are dropped and none sum to more than one, which
+    keeps a forecast between the levels it blends. A history of less than two weeks teaches nothing, and
+    the four-week average is used.
     """
     known = [length - WEEK * week for week in range(1 + left_out_weeks, 1 + left_out_weeks + LEARNED_WEEKS)]
     known = [days for days in known if days >= WEEK]
     if not known:
         return [0.0] * len(LEVELS)
-    scale = 1 + F.abs("month") + F.abs("two_months")
+    scale = F.lit(1)
+    for level in ("actual", "month", *LEVELS):
+        scale = scale + F.abs(level)
     rows = with_levels(series, known).select(
         *[(F.col(level) - F.col("month")).alias(level) for level in LEVELS],
         (F.col("actual") - F.col("month")).alias("label"), (1 / (scale * scale)).alias("weight"))
     vectors = VectorAssembler(inputCols=LEVELS, outputCol="features").transform(rows)
     model = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal", regParam=1e-6).fit(vectors)
-    return [float(share) for share in model.coefficients]
+    shares = [max(0.0, float(share)) for share in model.coefficients]
+    return [share / max(1.0, sum(shares)) for share in shares]
 
 
 def blended(shares: list[float]) -> Column:
@@ -108,12 +113,13 @@ def forecast_errors(records: DataFrame) -> DataFrame:
     """``model_error, average_error, model_relative, average_relative`` on the last seven known days.
 
     The blend is learned without those days and compared with each product's plain daily average. The
-    relative errors are divided by one more than that average, so that they tell about all products.
+    relative errors are divided by the size of the average and the actual quantity, so that they tell about
+    all products.
     """
     series, _, length = daily_series(records)
     shares = learn_shares(series, length, left_out_weeks=1)
     rows = with_levels(series, [max(length - WEEK, 1)]).where("actual is not null")
-    model, average, scale = F.abs(blended(shares) - F.col("actual")), F.abs(F.col("average") - F.col("actual")), 1 + F.abs("average")
+    model, average, scale = F.abs(blended(shares) - F.col("actual")), F.abs(F.col("average") - F.col("actual")), 1 + F.abs("average") + F.abs("actual")
     return rows.agg(F.avg(model).alias("model_error"), F.avg(average).alias("average_error"),
                     F.avg(model / scale).alias("model_relative"), F.avg(average / scale).alias("average_relative"))
 
