@@ -70,7 +70,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     """``id, text, label`` of about ``rows_per_class`` training documents of each class, at most.
 
     ``training`` is a condition on the column ``id``. Which rows are taken depends on hashes of
-    their ids. Labels other than 0 and 1 are skipped; of repeated labels the larger one counts.
+    their ids. Labels other than 0 and 1 are skipped; of repeated labels the larger one counts. The
+    chosen ids are sent to every task, which their bounded number allows, so texts are not shuffled.
     """
     marks = (narrow(labels, id=id_col, label=label_col).where(F.col("label").isin(0, 1) & training)
              .groupBy("id").agg(F.max("label").cast("int").alias("label")))
@@ -78,5 +79,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     share = F.lit(0.0)
     for label, count in counts.items():
         share = F.when(F.col("label") == label, F.lit(min(1.0, rows_per_class / count))).otherwise(share)
-    chosen = marks.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    return narrow(docs, id=id_col, text=text_col).join(chosen, "id")
+    chosen = marks.where(F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5 <= share)
+    return narrow(docs, id=id_col, text=text_col).join(F.broadcast(chosen), "id")
