@@ -48,7 +48,8 @@ def made_up_texts(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("longest,least", [(3, 10), (2, 3), (4, 12)])
-def test_phrases_equal_a_plain_count(spark, longest, least):
+def test_phrases_equal_a_plain_count(spark, monkeypatch, longest, least):
+    monkeypatch.setattr(phrases, "TEXT_BYTES", 900)  # many batches
     rows = made_up_texts(longest)
     found = phrases.phrase_scores(spark.createDataFrame(rows, SCHEMA), longest, least).collect()
     got = defaultdict(list)
