@@ -162,14 +162,15 @@ def frequent_runs(docs: DataFrame, longest: int, least: int, id_col: str = "doc_
         _spell(longest), "lang string, phrase string, size int, times bigint")
 
 
-def phrase_scores(docs: DataFrame, longest: int = 3, least: int = 10, covered_percent: int = 50,
+def phrase_scores(docs: DataFrame, longest: int = 3, least: int = 10, covered_percent: int = 50, best: int | None = None,
                   id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``lang, phrase, a, l, r, n, score`` of every phrase of 2 to ``longest`` words that stands for itself.
 
     Phrases occur at least ``least`` times (``a``). The score is a millionth part of a*a / (l*r) for the
     cut into two parts, found ``l`` and ``r`` times, that scores lowest; of equal cuts the first. A phrase is
     dropped when a longer one that holds it occurs at least ``covered_percent`` in a hundred times as often.
-    All numbers are exact up to 10^14 words a language; beyond, the job fails.
+    All numbers are exact up to 10^14 words a language; beyond, the job fails. With ``best``, only the first
+    phrases of each language are returned, with their ``rank``: by score, then count, then UTF-8 bytes.
     """
     # Each part of a frequent phrase is at least as frequent, so nothing rarer is looked up below.
     known = stored(frequent_runs(docs, longest, least, id_col, lang_col, text_col), "phrases")
@@ -191,14 +192,16 @@ def phrase_scores(docs: DataFrame, longest: int = 3, least: int = 10, covered_pe
     scored = cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).select(
         "lang", "phrase", "a", "l", "r", "cut", (wide("a") * wide("a") * F.lit(SCORE_UNIT).cast("decimal(7,0)")).alias("up"), (wide("l") * wide("r")).alias("down"))
     lowest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct(F.expr("up div down").alias("score"), "cut", "l", "r")).alias("best"))
-    return lowest.join(totals, "lang").select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    found = lowest.select("lang", "phrase", "a", "best.l", "best.r", "best.score")
+    if best is not None:
+        found = top_k_per_group(found, ["lang"], best, [F.desc("score"), F.desc("a"), F.asc("phrase")])
+    return found.join(totals, "lang")
 
 
 def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 2000 set phrases of each language of the documents."""
-    found = phrase_scores(read_table(spark, tables_dir, "documents"))
-    ranked = top_k_per_group(found, ["lang"], 2000, [F.desc("score"), F.desc("a"), F.asc("phrase")])
-    return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    found = phrase_scores(read_table(spark, tables_dir, "documents"), best=2000)
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def passages(docs: DataFrame, longest: int = 3, least: int = 10, id_col: str = "doc_id", lang_col: str = "lang",
