@@ -23,6 +23,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from tally.llm.bpe import byte_letters
 from tally.llm.frames import narrow, stored
 from tally.sources.tables import read_table
 
-BATCH_CHARACTERS = 6_000_000
-CACHED_WORDS = 400_000
+BATCH_CHARACTERS = 4_000_000
+CACHED_WORDS = 600_000
 STRETCH_WORDS = 64
 PAIRS_PER_ROW = 4096
 # Neither tokenizer joins characters across a space that follows something other than white space. A
@@ -72,25 +73,64 @@ class WordTokens:
         # Written forms of each id: followed by another of its side, and closing its side of a group.
         self.written = [[np.array([f"{number}{mark}" for number in range(len(values))], object) for mark in marks]
                         for values, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))]
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        # Words are numbered; each number has a run of ids on both sides, or is marked as not given back.
+        self.known: dict[str, int] = {}
+        self.ids = [np.empty(0, np.int32), np.empty(0, np.int32)]
+        self.lengths = [np.empty(0, np.int32), np.empty(0, np.int32)]
+        self.broken = np.empty(0, bool)
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.b.id_to_piece(number)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
 
-    def encode(self, words: set[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        """Both id sequences of words that begin with a space, or None where the bytes are not given back."""
-        new = sorted(word for word in words if word not in self.known)
-        found = {}
-        encoded = zip(new, self.a.encode_batch(new, add_special_tokens=False), self.b.encode([word[1:] for word in new], num_threads=1))
-        for word, a, b in encoded:
-            data = word.encode()
-            same = b"".join([self.bytes_a[i] for i in a.ids]) == data == b"".join([self.bytes_b[i] for i in b])
-            found[word] = (np.array(a.ids, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
-        if len(self.known) + len(found) <= CACHED_WORDS:
-            self.known.update(found)
-            return self.known
-        return {word: found[word] if word in found else self.known[word] for word in words}
+    def _learn(self, new: list[str]) -> None:
+        """Number and tokenize words that begin with a space."""
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        coded = ([word.ids for word in self.a.encode_batch(new, add_special_tokens=False)],
+                 self.b.encode([word[1:] for word in new], num_threads=1))
+        broken = np.zeros(len(new), bool)
+        data = "".join(new).encode()
+        for side, (own, token_bytes) in enumerate(zip(coded, (self.bytes_a, self.bytes_b))):
+            lengths = np.fromiter(map(len, own), np.int32, len(own))
+            ids = np.fromiter(chain.from_iterable(own), np.int32, lengths.sum())
+            if b"".join(map(token_bytes.__getitem__, ids.tolist())) != data:
+                broken |= [b"".join(map(token_bytes.__getitem__, word_ids)) != word.encode() for word, word_ids in zip(new, own)]
+            self.ids[side] = np.concatenate([self.ids[side], ids])
+            self.lengths[side] = np.concatenate([self.lengths[side], lengths])
+        self.broken = np.concatenate([self.broken, broken])
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Words that count in each text; then, for both sides, the ids of all words and how many each has.
+
+        A text with a word that is not given back has no words.
+        """
+        before = len(self.known)
+        new = set(chain.from_iterable(texts))
+        new.difference_update(self.known)
+        new = sorted(new)
+        if new:
+            self._learn(new)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        whole = np.bincount(text_of, self.broken[numbers], len(texts)) == 0
+        numbers = numbers[whole[text_of]]
+        ids, lengths = [], []
+        for own, counts in zip(self.ids, self.lengths):
+            length = counts[numbers].astype(np.int64)
+            first = (np.cumsum(counts, dtype=np.int64) - counts)[numbers]
+            ids.append(own[np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())].astype(np.int64))
+            lengths.append(length)
+        if len(self.known) > CACHED_WORDS:
+            self._forget(new, before)
+        return np.where(whole, sizes, 0), ids, lengths
+
+    def _forget(self, new: list[str], before: int) -> None:
+        for word in new:
+            del self.known[word]
+        self.ids = [own[:counts[:before].sum()] for own, counts in zip(self.ids, self.lengths)]
+        self.lengths = [counts[:before] for counts in self.lengths]
+        self.broken = self.broken[:before]
 
 
 @functools.lru_cache(maxsize=1)
@@ -136,15 +176,10 @@ def written_groups(tokens: WordTokens, ids: list[np.ndarray], cuts: list[np.ndar
 
 def align(tokens: WordTokens, texts: list[str | None]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
     """Per text its counts, digest and linked pairs; then all distinct pairs and how many texts hold each."""
-    words = [WORD_STARTS.split(" " + text) if text else [] for text in texts]
-    known = tokens.encode({word for own in words for word in own})
-    coded = [[known[word] for word in own] for own in words]
-    coded = [[] if None in own else own for own in coded]
-    flat = [pair for own in coded for pair in own]
-    ids = [np.frombuffer(b"".join([pair[side] for pair in flat]), "<u4").astype(np.int64) for side in (0, 1)]
+    counts, ids, lengths = tokens.encode([WORD_STARTS.split(" " + text) if text else [] for text in texts])
     # First token of every word, and of every text, on both sides.
-    starts = [np.append(0, np.cumsum([len(pair[side]) // 4 for pair in flat], dtype=np.int64)) for side in (0, 1)]
-    words_before = np.append(0, np.cumsum([len(own) for own in coded], dtype=np.int64))
+    starts = [np.append(0, np.cumsum(own)) for own in lengths]
+    words_before = np.append(0, np.cumsum(counts))
     text_a, text_b = starts[0][words_before], starts[1][words_before]
     stretches = np.concatenate([np.arange(low, high, STRETCH_WORDS) for low, high in zip(words_before, words_before[1:])])
     after = np.minimum(stretches + STRETCH_WORDS, words_before[np.searchsorted(words_before, stretches, "right")])

@@ -70,7 +70,8 @@ def test_small_limits_change_nothing(spark, data_dir):
     before = alignment.STRETCH_WORDS, alignment.CACHED_WORDS
     alignment.STRETCH_WORDS, alignment.CACHED_WORDS = 2, 20
     try:
-        tokens.known.clear()
+        tokens = alignment.WordTokens(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+        alignment.align(tokens, texts[:30])
         again, *others = alignment.align(tokens, texts)
     finally:
         alignment.STRETCH_WORDS, alignment.CACHED_WORDS = before
