@@ -31,6 +31,7 @@ LINE_JOBS = {
     "txn-records": transactions.txn_records_job,
     "daily-sales-by-category": transactions.daily_sales_by_category_job,
     "matrix-multiply": matrix.matrix_multiply_job,
+    "matrix-multiply-any-size": matrix.matrix_multiply_any_size_job,
     "matrix-multiply-checked": matrix.matrix_multiply_checked_job,
 }
 

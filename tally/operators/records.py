@@ -113,13 +113,14 @@ def parse_txn_lines(lines: DataFrame) -> DataFrame:
     })
 
 
-def parse_matrix_lines(lines: DataFrame, max_rows: int | None = None) -> DataFrame:
+def parse_matrix_lines(lines: DataFrame, max_rows: int | None = None, max_cols: int | None = MATRIX_SIZE) -> DataFrame:
     """Add ``row``, ``col`` (INT), ``v`` (DOUBLE) and ``status``.
 
     Indices are the first two fields untrimmed; the value is the trimmed
     third field and must be a finite number. Fields past the third are
-    ignored. Columns must lie in 0..999; rows must be non-negative and below
-    ``max_rows`` when given (1000 for the right operand, which is square).
+    ignored. Columns must lie in 0..999, or only be non-negative when ``max_cols``
+    is None; rows must be non-negative and below ``max_rows`` when given (1000
+    for the right operand, which is square).
     """
     parsed = lines.withColumn("_f", split_fields(F.col("line")))
     row = parse_int(field(F.col("_f"), 0))
@@ -129,7 +130,10 @@ def parse_matrix_lines(lines: DataFrame, max_rows: int | None = None) -> DataFra
     row_ok = F.col("_r") >= 0
     if max_rows is not None:
         row_ok = row_ok & (F.col("_r") < max_rows)
-    in_range = row_ok & F.col("_c").between(0, MATRIX_SIZE - 1)
+    col_ok = F.col("_c") >= 0
+    if max_cols is not None:
+        col_ok = col_ok & (F.col("_c") < max_cols)
+    in_range = row_ok & col_ok
     status = (
         F.when(F.size("_f") < 3, F.lit("field_count"))
         .when(F.col("_r").isNull() | F.col("_c").isNull(), F.lit("bad_index"))

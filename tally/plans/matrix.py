@@ -25,6 +25,7 @@ from tally.operators.matrix import (
     row_sums,
     top_singular_value,
 )
+from tally.operators.blocks import multiply_blocks
 from tally.operators.records import ACCEPTED, MATRIX_SIZE, fail_on, parse_matrix_lines
 from tally.sources.sinks import require_absent, write_kv
 from tally.sources.files import load_lines
@@ -178,6 +179,15 @@ def matrix_multiply_job(spark: SparkSession, a_path: str, b_path: str, output_pa
     write_kv(_ij(multiply(a, b, right_is_bounded=True)), output_path, ["i", "j"], "v", validate=True)
 
 
+def matrix_multiply_any_size_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
+                                 text_files: bool = False) -> None:
+    """Strict product of matrices of any shape, which are multiplied block by block."""
+    require_absent(spark, output_path)
+    a, b = (_strict_cells(parse_matrix_lines(load_lines(spark, path, text_files), max_cols=None)
+                          .where(F.col("status") != "out_of_range")) for path in (a_path, b_path))
+    write_kv(_ij(multiply_blocks(a, b)), output_path, ["i", "j"], "v")
+
+
 def matrix_multiply_checked_job(spark: SparkSession, a_path: str, b_path: str, output_path: str,
                                 quarantine_path: str, text_files: bool = False) -> None:
     """Product over valid lines; malformed lines of both inputs are written to ``quarantine_path``."""
