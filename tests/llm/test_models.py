@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tally.llm import quality, toxicity
+from tally.llm.frames import labelled_sample
 
 
 def made_up(spark, marker, classes):
@@ -70,3 +71,18 @@ def test_isotonic_is_monotone():
     places, chances = toxicity.isotonic(np.array([1.0, 2, 3, 4, 5]), np.array([0.0, 1, 0, 1, 1]))
     assert (np.diff(chances) >= 0).all()
     assert np.interp([0, 2.5, 6], places, chances).tolist() == [0, 0.5, 1]
+
+
+def test_sampling_labelled_texts_does_not_shuffle_them(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    sample = labelled_sample(spark.read.parquet(f"{scratch}/documents"), labels, "doc_id", "text", "quality", F.col("id") != 3, 1000)
+    assert {(row.id, row.label) for row in sample.collect()} == {(i, i % 2) for i in range(40) if i != 3}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only the hint counts
+    try:
+        plan = sample.select("id", "text", "label")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
