@@ -6,9 +6,12 @@ any other. Merge number ``m`` of ``u`` and ``v`` adds one gadget: an arc for ``u
 state that had an arc for ``u``, ending where ``v`` ended, and a state after ``u`` that no longer
 has an arc for ``v``. What remains are exactly the sequences that merging would produce, so each
 word has one path. States differ from an earlier one by one arc, so they are stored as that
-difference, and arcs are worked out from the gadgets the first time a word needs them.
+difference: whether a state has an arc is worked out from the gadgets the first time it is asked.
 
-Words are encoded by following arcs, and decoded by emitting the labels of the arcs. This serves
+Words are encoded by a second automaton over their bytes, compiled from the first. Its states hold the
+arcs whose labels have begun, and the one whose label ends there; as each prefix has one path,
+there is exactly one. Transitions are tables that fill up as words need them, so that encoding a word
+is a look-up per byte. Tokens are decoded by emitting the labels of the arcs. This serves
 tokenizers that normalise by NFC and lower-casing, drop white space and mark word ends. A null text
 counts as empty and has no tokens; special tokens written in a text are encoded as themselves.
 """
@@ -20,6 +23,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 import unicodedata
 
 import numpy as np
@@ -32,7 +36,11 @@ from pyspark.sql import types as T
 from tally.llm.frames import narrow
 from tally.sources.tables import read_table
 
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 300_000
+KEPT_ARCS = 1_000_000
+KEPT_STATES = 200_000
+WORD_END = 256
+NO_TOKEN = 2 ** 32 - 1
 # White space as the tokenizers see it; str.split() also cuts at \x1c-\x1f.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -51,7 +59,7 @@ class MergeAutomaton:
         self.born = dict.fromkeys(vocabulary.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
         self.removed: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.usable = set(vocabulary.values())
         for time, (left, right) in enumerate(merges):
             self._add_gadget(time, vocabulary[left], vocabulary[right], vocabulary[left + right])
@@ -78,14 +86,87 @@ class MergeAutomaton:
 
     def follows(self, last: int, following: int) -> bool:
         """Whether the finished automaton has an arc for ``following`` after ``last``."""
-        known = self.arcs.get((last, following))
+        arc = last << 32 | following
+        known = self.arcs.get(arc)
         if known is None:
             known = self._has_arc(last, len(self.removed), following)
-            if len(self.arcs) < 1_000_000:
-                self.arcs[last, following] = known
+            if len(self.arcs) < KEPT_ARCS:
+                self.arcs[arc] = known
         return known
 
 
+class State(dict):
+    """Where each next byte leads; ``token`` is the arc that ends here and ``size`` its label's length."""
+
+    __slots__ = ("automaton", "begun", "token", "size")
+
+    def __missing__(self, symbol: int) -> State:
+        self[symbol] = following = self.automaton.compile_transition(self, symbol)
+        return following
+
+
+class ByteAutomaton:
+    """The merge automaton over bytes, with ``WORD_END`` for the mark at a word's end.
+
+    ``labels`` gives the bytes of each token that a path can hold. They form a tree. A begun label
+    is a place in that tree with the token before it, packed into one number.
+    """
+
+    def __init__(self, merges: MergeAutomaton, labels: dict[tuple[int, ...], int]) -> None:
+        self.merges = merges
+        self.tree: dict[int, int] = {}
+        self.ends: list[tuple[int, int] | None] = [None]
+        for label, token in labels.items():
+            place = 0
+            for symbol in label:
+                place = self.tree.setdefault(place << 9 | symbol, len(self.ends))
+                if place == len(self.ends):
+                    self.ends.append(None)
+            self.ends[place] = token, len(label)
+        self.inner = {move >> 9 for move in self.tree}
+        self.restart()
+
+    def restart(self) -> None:
+        """Forget all compiled states."""
+        self.states: dict[tuple[int, ...], State] = {}
+        self.start = self._state((NO_TOKEN,), NO_TOKEN, 0)
+
+    def _state(self, begun: tuple[int, ...], token: int, size: int) -> State:
+        state = self.states.get(begun)
+        if state is None:
+            state = self.states[begun] = State()
+            state.automaton, state.begun, state.token, state.size = self, begun, token, size
+        return state
+
+    def compile_transition(self, state: State, symbol: int) -> State:
+        begun, token, size = [], NO_TOKEN, 0
+        for label in state.begun:
+            place, last = label >> 32, label & NO_TOKEN
+            place = self.tree.get(place << 9 | symbol)
+            if place is None:
+                continue
+            end = self.ends[place]
+            if end and token == NO_TOKEN and (last == NO_TOKEN or self.merges.follows(last, end[0])):
+                token, size = end
+            if place in self.inner:
+                begun.append(place << 32 | last)
+        return self._state((*begun, token), token, size)
+
+    def path(self, word: bytes) -> list[int]:
+        """The tokens of one word."""
+        if len(self.states) > KEPT_STATES:
+            self.restart()
+        state = self.start
+        passed = [state := state[byte] for byte in word]
+        state = state[WORD_END]
+        tokens, place = [state.token], len(word) + 1 - state.size
+        while place:
+            state = passed[place - 1]
+            tokens.append(state.token)
+            place -= state.size
+        return tokens[::-1]
+
+
 class WordBpe:
     """Encoder and decoder of one tokenizer file with word-end marks."""
 
@@ -98,34 +179,26 @@ class WordBpe:
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self.labels = {number: text for text, number in (vocabulary | self.special).items()}
         self.automaton = MergeAutomaton(vocabulary, [tuple(pair) for pair in model["merges"]])
-        usable = {text: number for text, number in vocabulary.items() if number in self.automaton.usable}
-        self.inner = {text: number for text, number in usable.items() if not text.endswith(self.end)}
-        self.final = {text.removesuffix(self.end): number for text, number in usable.items() if text.endswith(self.end)}
-        self.longest = max(map(len, [*self.inner, *self.final]))
-        self.letters = byte_letters()
+        self.bytes = ByteAutomaton(self.automaton, self._arc_labels(vocabulary))
         pattern = next(step["pattern"]["Regex"] for step in definition["pre_tokenizer"]["pretokenizers"]
                        if step["type"] == "Split")
         self.words = regex.compile(pattern)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
+    def _arc_labels(self, vocabulary: dict[str, int]) -> dict[tuple[int, ...], int]:
+        """The bytes of each token that the automaton can reach; special tokens are not among them."""
+        values = {letter: byte for byte, letter in byte_letters().items()}
+        labels = {}
+        for text, token in vocabulary.items():
+            letters = text.removesuffix(self.end)
+            if token in self.automaton.usable and (self.automaton.born[token] >= 0 or len(letters) == 1):
+                labels[(*map(values.__getitem__, letters), *([WORD_END] if letters != text else []))] = token
+        return labels
+
     def encode_word(self, word: str) -> list[int]:
-        """The automaton's path for one pre-split word, found prefix by prefix."""
-        text = "".join([self.letters[byte] for byte in word.encode("utf-8", "replace")])
-        follows, size = self.automaton.follows, len(text)
-        last, start = [-1] * (size + 1), [0] * (size + 1)
-        for stop in range(1, size + 1):
-            tokens = self.final if stop == size else self.inner
-            for begin in range(max(0, stop - self.longest), stop):
-                token = tokens.get(text[begin:stop])
-                if token is not None and (begin == 0 or follows(last[begin], token)):
-                    last[stop], start[stop] = token, begin
-                    break
-        path = []
-        while size:
-            path.append(last[size])
-            size = start[size]
-        return path[::-1]
+        """The automaton's path for one pre-split word."""
+        return self.bytes.path(word.encode("utf-8", "replace"))
 
     def _encode_chunk(self, chunk: str) -> bytes:
         ids: list[int] = []
@@ -133,11 +206,14 @@ class WordBpe:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            # Each character is lower-cased on its own, so a final sigma stays an ordinary one.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            if part.isascii():
+                plain = part.lower()
+            else:
+                # Each character is lower-cased on its own, so a final sigma stays an ordinary one.
+                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.words.findall(plain):
-                ids.extend(self.encode_word(word))
-        return np.array(ids, "<i4").tobytes()
+                ids += self.encode_word(word)
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers; no token crosses white space."""
