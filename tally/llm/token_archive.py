@@ -6,8 +6,8 @@ filter on the document id per row group. Stripes are read in parallel, and a rea
 documents opens only the stripes whose metadata can hold them.
 
 A null text counts as empty. Every document ends with the end id, so an empty one has one id. A
-null document id sorts first. Rows that repeat a document id are all kept, in an order fixed by
-their ids' contents.
+null document id sorts first. Rows without an id or with a repeated one are all kept, in the order of a
+digest of their texts, which is stored with them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.frames import narrow
+from tally.llm.frames import narrow, text_key
 from tally.sources.tables import read_table
 from tally.streaming.store import new_store
 
@@ -110,10 +110,10 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``doc_id, ids`` in ascending id order; files are numbered in the same order."""
-    ordered = (narrow(docs, doc_id=id_col, text=text_col)
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    (ordered.select("doc_id", token_ids(F.col("text"), tokenizer_path, end_id).alias("ids"))
+    """Write ``doc_id, key, ids`` in ascending order of id and text key; files are numbered in the same order."""
+    ordered = (narrow(docs, doc_id=id_col, text=text_col).withColumn("key", text_key("text"))
+               .repartitionByRange("doc_id", "key").sortWithinPartitions("doc_id", "key"))
+    (ordered.select("doc_id", "key", token_ids(F.col("text"), tokenizer_path, end_id).alias("ids"))
         .write.format("orc").option("compression", "zstd")
         .option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", ROWS_PER_INDEX_ENTRY)
         .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
@@ -130,13 +130,13 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
 
     Sums run within each file; only one total per file is summed over the whole folder.
     """
-    rows = read_tokens(spark, path).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"),
+    rows = spark.read.schema("doc_id bigint, key binary, ids array<int>").orc(path).select(
+        "doc_id", "key", F.size("ids").cast("bigint").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"),
         F.col("_metadata.file_name").alias("file"))
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     written = Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("int"), "file")
     before = totals.select("file", (F.sum("total").over(written) - F.col("total")).alias("before"))
-    in_file = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
+    in_file = Window.partitionBy("file").orderBy("doc_id", "key").rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("until", F.sum("n_tokens").over(in_file)).join(before, "file")
             .select("doc_id", (F.col("before") + F.col("until") - F.col("n_tokens")).alias("start"),
                     "n_tokens", "ids_crc32"))

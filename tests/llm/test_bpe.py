@@ -31,3 +31,20 @@ def test_columns(spark, path):
     docs = spark.createDataFrame([(1, "hello world"), (2, None), (3, "")], "doc_id long, text string")
     rows = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids")).withColumn("back", bpe.decode(F.col("ids"), path))
     assert {row["doc_id"]: row["back"] for row in rows.collect()} == {1: "hello</w> world</w>", 2: "", 3: ""}
+
+
+def test_same_tokens_after_forgetting_compiled_states(path, monkeypatch):
+    words = ["".join(random.Random(i).choices("abcdeinrsth'é!", k=i % 30 + 1)) for i in range(300)]
+    own = bpe.WordBpe(path)
+    expected = [own.encode(word) for word in words]
+    monkeypatch.setattr(bpe, "KEPT_STATES", 20)
+    own.known.clear()
+    assert [own.encode(word) for word in words] == expected
+
+
+def test_repeated_rows_and_an_empty_table(spark, path):
+    docs = spark.createDataFrame([(1, "same words"), (1, "same words")], "doc_id long, text string")
+    encoded = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
+    assert len({tuple(row["ids"]) for row in encoded.collect()}) == 1 and encoded.count() == 2
+    assert encoded.where("doc_id = 2").count() == 0
+    assert docs.limit(0).select(bpe.encode(F.col("text"), path)).count() == 0

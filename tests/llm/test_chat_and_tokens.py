@@ -39,3 +39,28 @@ def test_stored_tokens(spark, scratch):
         assert (row["start"], row["n_tokens"]) == (start, len(expected[row["doc_id"]]))
         start += row["n_tokens"]
     assert token_archive.read_tokens(spark, f"{scratch}/tokens").where("doc_id = 7").count() == 1
+
+
+def test_positions_of_rows_with_repeated_and_missing_ids(spark, scratch):
+    from pyspark.sql import functions as F
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(number, f"text {i} " + "word " * (i % 7)) for i in range(60) for number in (None, i // 6)] + [(None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_archive.write_tokens(docs, f"{scratch}/tokens", path)
+    archive = token_archive.read_tokens(spark, f"{scratch}/tokens").withColumn("file", F.col("_metadata.file_name"))
+    # Files are small, so that each is read in one piece and in order.
+    stream = [token for row in sorted(archive.collect(), key=lambda row: row["file"]) for token in row["ids"]]
+    found = [(row["doc_id"], tuple(stream[row["start"]:row["start"] + row["n_tokens"]]))
+             for row in token_archive.token_positions(spark, f"{scratch}/tokens").collect()]
+    library = Tokenizer.from_file(path)
+    expected = [(number, (*library.encode(text or "", add_special_tokens=False).ids, 0)) for number, text in rows]
+    order = lambda row: (row[0] is not None, row[0] or 0, row[1])
+    assert sorted(found, key=order) == sorted(expected, key=order)
+
+
+def test_empty_archive(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_archive.write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/tokens", path)
+    assert token_archive.token_positions(spark, f"{scratch}/tokens").count() == 0
