@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.keyed import wide_sum
+from tally.operators.scalar import with_scalars
 from tally.plans.sales import SALES_RECORDS_SQL, accepted_sales, parsed_sales
 from tally.plans.transactions import TXN_RECORDS_SQL, accepted_txns, parsed_txns
 
@@ -95,6 +96,68 @@ FROM n
 """
 
 
+# --- value: how recently, how often and for how much customers buy ------------------------
+
+def score_limits(values: DataFrame, value: str, name: str, scores: int = 5) -> DataFrame:
+    """One row with the array ``name``: the smallest values that reach the scores 2, 3, ... of ``scores``.
+
+    A value reaches score ``s`` when at least ``s - 1`` in ``scores`` of all rows have a smaller one.
+    Distinct values are put in order over all tasks together: each task counts within its own stretch,
+    and the short list of stretches tells how many rows came before.
+    """
+    counts = values.groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
+    # Stored, as the stretches have to stay the same for both steps.
+    placed = counts.repartitionByRange(value).withColumn("stretch", F.spark_partition_id()).checkpoint()
+    stretches = placed.groupBy("stretch").agg(F.sum("rows").alias("own"))
+    before = stretches.select("stretch", (F.sum("own").over(Window.orderBy("stretch")) - F.col("own")).alias("before"),
+                              F.sum("own").over(Window.partitionBy()).alias("total"))
+    smaller = F.sum("rows").over(Window.partitionBy("stretch").orderBy(value)) - F.col("rows")
+    ranked = placed.withColumn("smaller", smaller).join(F.broadcast(before), "stretch")
+    reached = (F.col("before") + F.col("smaller")) * scores
+    return ranked.agg(F.array(*(F.min(F.when(reached >= F.col("total") * score, F.col(value)))
+                                for score in range(1, scores))).alias(name))
+
+
+def value_scores(sales: DataFrame, txns: DataFrame) -> DataFrame:
+    """``customer_id, days_since, buying_days, amount, recency, frequency, spend``, with scores from 1 to 5.
+
+    Only customers who ever bought something have a row. Equal values get equal scores.
+    """
+    days = sales.where(F.col("quantity") > 0).select("customer_id", "dt").distinct()
+    habits = days.groupBy("customer_id").agg(F.max("dt").alias("last"), F.count(F.lit(1)).alias("buying_days"))
+    today = sales.agg(F.max("dt").alias("today"))
+    spent = spend_by_customer(sales, txns).select("customer_id", "amount")
+    known = with_scalars(habits, today).join(spent, "customer_id").select(
+        "customer_id", F.datediff("today", "last").alias("days_since"), "buying_days", "amount").checkpoint()
+    known = known.withColumn("nearness", -F.col("days_since"))
+    scored = known
+    for value, score in (("nearness", "recency"), ("buying_days", "frequency"), ("amount", "spend")):
+        limits = score_limits(known, value, "limits")
+        passed = F.size(F.filter("limits", lambda limit: limit <= F.col(value)))
+        scored = with_scalars(scored, limits).withColumn(score, passed + 1).drop("limits")
+    return scored.drop("nearness")
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom to keep and who is leaving: each customer's last purchase, buying days and spending, scored."""
+    sales = accepted_sales(parsed_sales(spark, tables_dir), ["dt", "customer_id", "product_id", "quantity"])
+    txns = accepted_txns(parsed_txns(spark, tables_dir), ["path", "offset", "dt", "product_id", "price"])
+    return value_scores(sales, txns)
+
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH s AS (SELECT * FROM ({SALES_RECORDS_SQL})),
+b AS (SELECT customer_id, CAST((SELECT max(dt) FROM s) - max(dt) AS INTEGER) AS days_since, count(DISTINCT dt) AS buying_days
+      FROM s WHERE quantity > 0 GROUP BY customer_id),
+v AS (SELECT b.*, amount, count(*) OVER () AS n FROM b JOIN ({CUSTOMER_SPEND_SQL}) USING (customer_id))
+SELECT customer_id, days_since, buying_days, amount,
+       CAST(1 + 5 * (rank() OVER (ORDER BY days_since DESC) - 1) // n AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY buying_days) - 1) // n AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY amount) - 1) // n AS INTEGER) AS spend
+FROM v
+"""
+
+
 # --- baskets: what is bought together -----------------------------------------------------
 
 def association_rules(records: DataFrame, least: int = 3, percent: int = 1) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.operators.keyed import wide_sum
+from tally.operators.scalar import with_scalars
 from tally.plans.transactions import TXN_RECORDS_SQL, accepted_txns, parsed_txns
 
 
@@ -59,3 +61,60 @@ FROM r JOIN q ON r.product_id = q.product_id
 WHERE price::HUGEINT < lower_quartile::HUGEINT - 3 * (upper_quartile::HUGEINT - lower_quartile::HUGEINT)
    OR price::HUGEINT > upper_quartile::HUGEINT + 3 * (upper_quartile::HUGEINT - lower_quartile::HUGEINT)
 """
+
+
+# --- price index: prices over time, apart from what was sold ------------------------------
+
+def price_index(records: DataFrame) -> DataFrame:
+    """``category, month, products, price_index``: a chained index that starts at 100.
+
+    Each month compares what the last month's quantities cost at both months' prices, over the products
+    sold in both. A product belongs to the category on most of its lines, and its price is its amount
+    divided by its quantity. Lines are summed per product, category and month first; later steps see
+    at most a row per product and calendar month.
+    """
+    sold = records.where((F.col("quantity") > 0) & (F.col("price") > 0))
+    sums = sold.groupBy("product_id", "category", F.trunc("dt", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), wide_sum("amount").alias("amount"), wide_sum("quantity").alias("quantity"))
+    named = sums.groupBy("product_id", "category").agg(F.sum("lines").alias("lines")).groupBy("product_id").agg(
+        F.min(F.struct(-F.col("lines"), "category"))["category"].alias("category"))
+    monthly = sums.groupBy("product_id", "month").agg(
+        F.sum("amount").cast("double").alias("amount"), F.sum("quantity").cast("double").alias("quantity"))
+    by_month = Window.partitionBy("product_id").orderBy("month")
+    in_both = F.lag("month").over(by_month) == F.add_months("month", -1)
+    cost = F.lag("quantity").over(by_month) * F.col("amount") / F.col("quantity")
+    compared = monthly.select("product_id", "month", in_both.alias("in_both"), cost.alias("cost"),
+                              F.lag("amount").over(by_month).alias("cost_before")).where("in_both")
+    steps = compared.join(named, "product_id").groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("products"), F.ln(F.sum("cost") / F.sum("cost_before")).alias("step"))
+    span = sums.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = with_scalars(named.select("category").distinct(), span).select(
+        "category", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("category").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.join(steps, ["category", "month"], "left").select(
+        "category", "month", F.coalesce("products", F.lit(0)).alias("products"),
+        (100 * F.exp(F.coalesce(F.sum("step").over(so_far), F.lit(0.0)))).alias("price_index"))
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much dearer or cheaper each category became from month to month."""
+    return price_index(accepted_txns(parsed_txns(spark, tables_dir),
+                                     ["dt", "product_id", "category", "quantity", "price", "amount"]))
+
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH RECURSIVE r AS (SELECT *, CAST(date_trunc('month', dt) AS DATE) AS month FROM ({TXN_RECORDS_SQL}) WHERE quantity > 0 AND price > 0),
+c AS (SELECT product_id, category FROM r GROUP BY product_id, category
+      QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, category) = 1),
+p AS (SELECT product_id, month, CAST(sum(amount) AS DOUBLE) AS amount, CAST(sum(quantity) AS DOUBLE) AS quantity
+      FROM r GROUP BY ALL),
+s AS (SELECT category, b.month, count(*) AS products, sum(a.quantity * b.amount / b.quantity) / sum(a.amount) AS ratio
+      FROM p a JOIN p b ON a.product_id = b.product_id AND b.month = a.month + INTERVAL 1 MONTH
+      JOIN c ON c.product_id = a.product_id GROUP BY ALL),
+i AS (SELECT DISTINCT category, (SELECT min(month) FROM r) AS month, 0::BIGINT AS products, 100.0::DOUBLE AS price_index FROM c
+      UNION ALL
+      SELECT i.category, CAST(i.month + INTERVAL 1 MONTH AS DATE), coalesce(s.products, 0), i.price_index * coalesce(s.ratio, 1)
+      FROM i LEFT JOIN s ON s.category = i.category AND s.month = i.month + INTERVAL 1 MONTH
+      WHERE i.month < (SELECT max(month) FROM r))
+SELECT * FROM i
+"""

@@ -9,11 +9,11 @@ not fit rejects the line (``amount_overflow``) instead of wrapping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.keyed import exact_sum, sum_by_key, top_k, wide_sum
-from tally.operators.lines import distinct_lines
+from tally.operators.lines import distinct_lines, loaded_at_micros
 from tally.operators.records import ACCEPTED, HEADER, TXN_REJECT_REASONS, fail_on, parse_txn_lines
 from tally.operators.scalar import with_scalars
 from tally.sources.sinks import require_absent, write_by_day, write_kv
@@ -189,6 +189,33 @@ def transaction_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_transactions(records)
 
 
+def restatements(records: DataFrame) -> DataFrame:
+    """``dt, known_on, total_sales, change``: each day on which a business day's total moved.
+
+    A line is known from the UTC day it was loaded on, and from then replaces the earlier lines of its
+    transaction. A transaction is first reduced to its last line of each such day, so one with very
+    many lines has no more rows than the calendar has days. Each of these rows adds its amount to its
+    business day and takes back the amount of the row it replaces.
+    """
+    known_on = F.date_from_unix_date(F.floor(loaded_at_micros() / 86_400_000_000).cast("int"))
+    latest = records.groupBy("transaction_id", known_on.alias("known_on")).agg(
+        F.max_by(F.struct("dt", "amount"), F.struct("loaded_at", "path", "offset")).alias("new"))
+    replaced = F.lag("new").over(Window.partitionBy("transaction_id").orderBy("known_on"))
+    amount = lambda row, sign: F.struct(row["dt"].alias("dt"), (row["amount"].cast("decimal(20,0)") * sign).alias("amount"))
+    moves = latest.withColumn("old", replaced).select("known_on", F.inline(F.array(
+        amount(F.col("new"), F.lit(1)), amount(F.col("old"), F.lit(-1)))))
+    changes = moves.where(F.col("amount").isNotNull()).groupBy("dt", "known_on").agg(
+        F.sum("amount").cast("decimal(38,0)").alias("change")).where("change != 0")
+    so_far = Window.partitionBy("dt").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("dt", "known_on", F.sum("change").over(so_far).cast("decimal(38,0)").alias("total_sales"), "change")
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late files and corrected transactions moved the sales total of each business day."""
+    return restatements(accepted_txns(parsed_txns(spark, tables_dir),
+                                      ["path", "offset", "dt", "loaded_at", "transaction_id", "amount"]))
+
+
 # --- file-to-file jobs -----------------------------------------------------------
 
 def sales_by_category_job(spark: SparkSession, lines_path: str, output_path: str,
@@ -325,6 +352,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_a
 WHERE rn = 1
 """
 
+# The table as it stood on every day, written out in full, and the differences between the days.
+SALES_RESTATEMENTS_SQL = f"""
+WITH r AS (SELECT *, CAST(make_timestamp(epoch_us(loaded_at)) AS DATE) AS loaded_on
+           FROM ({PARSED_TXNS_SQL}) WHERE status = 'accepted'),
+days AS (SELECT DISTINCT loaded_on AS known_on FROM r),
+standing AS (SELECT known_on, dt, amount FROM days JOIN r ON loaded_on <= known_on
+             QUALIFY row_number() OVER (PARTITION BY known_on, transaction_id
+                                        ORDER BY loaded_at DESC, path DESC, "offset" DESC) = 1),
+totals AS (SELECT known_on, dt, sum(amount) AS total FROM standing GROUP BY known_on, dt),
+every AS (SELECT known_on, dt, coalesce(total, 0) AS total
+          FROM days CROSS JOIN (SELECT DISTINCT dt FROM r) LEFT JOIN totals USING (known_on, dt)),
+moved AS (SELECT *, total - coalesce(lag(total) OVER (PARTITION BY dt ORDER BY known_on), 0) AS change FROM every)
+SELECT dt, known_on, CAST(total AS DECIMAL(38,0)) AS total_sales, CAST(change AS DECIMAL(38,0)) AS change
+FROM moved WHERE change <> 0
+"""
+
 TOP_PRODUCTS_BY_SALES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, product_id ASC) AS INTEGER) AS rank, product_id, total_sales
 FROM (SELECT product_id, CAST(sum(amount) AS BIGINT) AS total_sales FROM ({TXN_RECORDS_SQL}) GROUP BY product_id)

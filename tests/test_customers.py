@@ -15,6 +15,7 @@ JAN = [dt.date(2026, 1, day) for day in range(1, 32)]
 
 @pytest.mark.parametrize("query,sql,tables", [
     (customers.customer_spend, customers.CUSTOMER_SPEND_SQL, ["sales_lines", "txn_lines"]),
+    (customers.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL, ["sales_lines", "txn_lines"]),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL, ["sales_lines"])])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_dir, query, sql, tables, folder):
@@ -84,3 +85,18 @@ def test_rules_equal_a_search_of_all_sets(spark, buyers, percent):
 def test_no_purchases_give_no_rules(spark):
     records = spark.createDataFrame([("C1", "P1", 0)], "customer_id string, product_id string, quantity int")
     assert customers.association_rules(records).collect() == []
+
+
+def test_scores_follow_the_share_of_worse_customers(spark, scratch):
+    # Ten customers; the n-th last bought on day n, and A to D spent the same.
+    sales = [row for n, name in enumerate("ABCDEFGHIJ")
+             for row in file_rows(f"s/{name}.csv", [f"{name},P1,{max(1, n - 2)}"], JAN[n])]
+    sales += file_rows("s/back.csv", ["J,P1,-20", "K,P1,-1"], JAN[19])    # K never bought anything
+    write_table(spark, scratch, "sales_lines", sales)
+    write_table(spark, scratch, "txn_lines", file_rows("t/a.csv", ["T1,P1,Toys,1,10"], JAN[0]))
+    got = {row.customer_id: row for row in customers.customer_value_scores(spark, scratch).collect()}
+    assert [got[name].days_since for name in "AJ"] == [19, 10] and len(got) == 10
+    assert [got[name].recency for name in "ABCDEFGHIJ"] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+    assert {row.frequency for row in got.values()} == {1}
+    # J's returns outweigh what it bought, so it is last.
+    assert [got[name].spend for name in "ABCDEFGHIJ"] == [1, 1, 1, 1, 3, 4, 4, 5, 5, 1]

@@ -1,5 +1,6 @@
 """Exact quartiles and price outliers."""
 
+import datetime as dt
 import math
 import random
 
@@ -12,10 +13,12 @@ from tests.helpers import file_rows, write_table
 MOST = 2 ** 63 - 1
 
 
+@pytest.mark.parametrize("query,sql", [(prices.price_outliers, prices.PRICE_OUTLIERS_SQL),
+                                       (prices.category_price_index, prices.CATEGORY_PRICE_INDEX_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_outliers_match_sql(spark, data_dir, folder):
+def test_matches_sql(spark, data_dir, query, sql, folder):
     tables_dir = f"{data_dir}/{folder}"
-    assert_same_rows(prices.price_outliers(spark, tables_dir).collect(), duckdb_rows(tables_dir, prices.PRICE_OUTLIERS_SQL, ["txn_lines"]))
+    assert_same_rows(query(spark, tables_dir).collect(), duckdb_rows(tables_dir, sql, ["txn_lines"]))
 
 
 def test_quartiles_equal_those_of_a_sorted_list(spark):
@@ -41,3 +44,19 @@ def test_a_price_at_the_limit_is_usual(spark, scratch):
     got = sorted((row.product_id, row.price, row.lower_quartile, row.upper_quartile)
                  for row in prices.price_outliers(spark, scratch).collect())
     assert got == [("P1", -21, 10, 20), ("P1", 51, 10, 20), ("P2", 6, 5, 5)]
+
+
+def test_index_compares_equal_baskets(spark, scratch):
+    def month(number: int, lines: list[str]) -> list[tuple]:
+        return file_rows(f"t/{number}.csv", lines, dt.date(2026, number, 9))
+
+    # P1 doubles in price while far more of the dear P2 is sold; P3 is new; nothing is sold in March.
+    write_table(spark, scratch, "txn_lines",
+                month(1, ["T1,P1,Toys,3,10", "T2,P2,Toys,1,90", "T3,P1,Games,1,10"])
+                + month(2, ["T4,P1,Toys,1,20", "T5,P2,Toys,50,90", "T6,P3,Toys,1,7", "T7,P2,Toys,-9,1"])
+                + month(4, ["T8,P1,Toys,1,500", "T9,P4,Art,1,5"]))
+    got = {(row.category, row.month.month): (row.products, round(row.price_index, 9))
+           for row in prices.category_price_index(spark, scratch).collect()}
+    toys = round(100 * (4 * 20 + 90) / (4 * 10 + 90), 9)
+    assert got == {("Toys", 1): (0, 100), ("Toys", 2): (2, toys), ("Toys", 3): (0, toys), ("Toys", 4): (0, toys),
+                   **{("Art", number): (0, 100) for number in range(1, 5)}}
