@@ -121,6 +121,11 @@ class RecordReader:
         return fields, record
 
 
+def open_folder(address: str) -> tuple[FileSystem, str]:
+    """The file system of an address and the place in it; Spark's names for S3 are understood too."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", address))
+
+
 def _rewrite(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, archive, reader, sink, start, rows = None, "", RecordReader(), None, 0, []
@@ -131,7 +136,7 @@ def _rewrite(folder: str):
                         sink.close()
                     # A name per attempt: a repeated task never touches the files of an earlier one.
                     archive = f"{folder}/{re.sub(r'\W+', '-', path.rpartition('/')[2])}-{uuid.uuid4().hex}.warc.gz"
-                    filesystem, place = FileSystem.from_uri(archive)
+                    filesystem, place = open_folder(archive)
                     source, reader, start, sink = path, RecordReader(), 0, filesystem.open_output_stream(
                         place, compression=None)
                 done = reader.feed(line)
@@ -165,7 +170,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     task that was cut short can leave another file behind.
     """
     folder = re.sub(r"^file:/+", "file:///", target)
-    filesystem, place = FileSystem.from_uri(f"{folder}/archives")
+    filesystem, place = open_folder(f"{folder}/archives")
     filesystem.create_dir(place)
     lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(source)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("line")))
@@ -196,7 +201,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for archive, start, size in zip(*(batch[name].to_pylist() for name in ("archive", "start", "size"))):
             if archive != opened:
-                filesystem, place = FileSystem.from_uri(archive)
+                filesystem, place = open_folder(archive)
                 opened, stream = archive, filesystem.open_input_file(place)
             record = zlib.decompress(stream.read_at(size, start), 31)
             rows.append(_parse_record(record))

@@ -37,3 +37,12 @@ def test_short_pages_stay_responses(spark, scratch):
 def test_empty_table(spark, scratch):
     _, records = round_trip(spark, scratch, spark.createDataFrame([], "page_id long, url string, html string"))
     assert records.count() == 0
+
+
+def test_addresses_as_spark_writes_them(monkeypatch):
+    class Addresses:
+        from_uri = staticmethod(lambda address: address)
+
+    monkeypatch.setattr(warc, "FileSystem", Addresses)
+    assert [warc.open_folder(address) for address in ("s3a://bucket/s3a", "s3n://b/x", "s3://b/x", "file:///x", "hdfs://n/x")] == [
+        "s3://bucket/s3a", "s3://b/x", "s3://b/x", "file:///x", "hdfs://n/x"]
