@@ -65,7 +65,8 @@ def runs_by_language(texts: pa.Table, longest: int):
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         begins = np.flatnonzero(hashes != STOP)
         following = np.append(hashes, np.full(longest, STOP))
-        run = np.full(len(begins), xxhash.xxh3_64_intdigest(lang.encode()), np.uint64)
+        # Words are added to this. With a seed of its own, word "en" of language "de" is not word "de" of "en".
+        run = np.full(len(begins), xxhash.xxh3_64_intdigest(lang.encode(), 1), np.uint64)
         runs, whole = [run], [np.ones(len(begins), bool)]
         for place in range(longest):
             word = following[begins + place]

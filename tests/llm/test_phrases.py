@@ -68,6 +68,13 @@ def test_the_query_ranks_each_language(spark, scratch):
     assert got == {lang: [(rank, *row) for rank, row in enumerate(own, 1)] for lang, own in plain_ranking(rows, 3, 10).items()}
 
 
+def test_words_spelled_like_languages_are_counted_in_their_own_language(spark):
+    rows = [(i, "de", "en gros en detail", None, None) for i in range(12)] + [(i, "en", "de gros de luxe en", None, None) for i in range(15)]
+    found = phrases.phrase_scores(spark.createDataFrame(rows, SCHEMA), 3, 10).collect()
+    want = {(lang, *row) for lang, own in plain_ranking(rows, 3, 10).items() for row in own}
+    assert {(row.lang, row.phrase, row.a, row.l, row.r, row.n, row.score) for row in found} == want
+
+
 def test_repeated_passages_are_joined(spark):
     texts = ["a b c d e f g h"] * 6 + ["x c d y"] * 5 + ["one two three"] * 4 + ["o p q o p q o p q o p q o p q"]
     found = phrases.passages(spark.createDataFrame([(i, "en", t, None, None) for i, t in enumerate(texts)], SCHEMA), 3, 4)
