@@ -1,6 +1,7 @@
 """Sparse products worked out by hand and on random matrices checked with NumPy."""
 
 import numpy as np
+import pytest
 
 from tally.plans import matrix
 from tests.helpers import file_rows, write_table
@@ -76,6 +77,15 @@ def test_power_matches_numpy(spark, scratch):
     assert np.allclose(m, np.linalg.matrix_power(b, 4))
 
 
+@pytest.mark.parametrize("product", [matrix.matrix_multiply, matrix.matrix_multiply_checked])
+def test_products_get_tasks_by_the_cells_of_a(spark, scratch, monkeypatch, product):
+    monkeypatch.setattr("tally.operators.matrix.CELLS_PER_TASK", 2)
+    _write(spark, scratch, [f"{i},0,1" for i in range(200)], ["0,0,1", "0,5,1"])
+    found = product(spark, scratch)
+    assert found.rdd.getNumPartitions() == 100
+    assert sorted(map(tuple, found.collect())) == [(i, j, 1.0) for i in range(200) for j in (0, 5)]
+
+
 def test_ordered_sums_follow_the_inner_index(spark):
     from tally.operators.matrix import multiply
 
@@ -88,8 +98,6 @@ def test_ordered_sums_follow_the_inner_index(spark):
 
 
 def test_singular_value_fails_rather_than_return_an_unsettled_one(spark):
-    import pytest
-
     from tally.operators.matrix import top_singular_value
 
     cells = spark.createDataFrame([(i, i, float(i + 1)) for i in range(12)], "row int, col int, v double")
