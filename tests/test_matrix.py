@@ -77,7 +77,7 @@ def test_power_matches_numpy(spark, scratch):
     assert np.allclose(m, np.linalg.matrix_power(b, 4))
 
 
-@pytest.mark.parametrize("product", [matrix.matrix_multiply, matrix.matrix_multiply_checked])
+@pytest.mark.parametrize("product", [matrix.matrix_multiply, matrix.matrix_multiply_checked, matrix.matrix_chain_product])
 def test_products_get_tasks_by_the_cells_of_a(spark, scratch, monkeypatch, product):
     monkeypatch.setattr("tally.operators.matrix.CELLS_PER_TASK", 2)
     _write(spark, scratch, [f"{i},0,1" for i in range(200)], ["0,0,1", "0,5,1"])
