@@ -18,12 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.matrix import multiply
+from tally.operators.matrix import by_row, multiply
 from tally.operators.records import ACCEPTED, parse_matrix_lines
 from tally.plans.matrix import MALFORMED, cells_b
 from tally.streaming.running import _write_epoch, maybe_snapshot, read_log, stream_lines
 from tally.streaming.store import new_store
 
+# Each row has up to 1000 sums, which a task keeps in memory.
+ROWS_PER_TASK = 500
+
 
 def _winners(rows: DataFrame) -> DataFrame:
     """One stored cell per coordinate: the line with the greatest ``(path, offset)``."""
@@ -32,8 +35,15 @@ def _winners(rows: DataFrame) -> DataFrame:
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:
-    """The result rows of the newest version of each row of A."""
-    newest = rows.groupBy("row").agg(F.max("version").alias("version"))
+    """The result rows of the newest version of each row of A.
+
+    Every version has one mark, so versions are compared without their cells. While none has been
+    replaced, nothing is moved.
+    """
+    marks = rows.where(F.col("col").isNull())
+    newest = marks.groupBy("row").agg(F.max("version").alias("version"), F.count(F.lit(1)).alias("versions"))
+    if newest.where("versions > 1").isEmpty():
+        return rows
     return rows.join(newest, ["row", "version"], "left_semi")
 
 
@@ -49,7 +59,8 @@ def run_matrix_stream(spark: SparkSession, a_path: str, b: DataFrame, store: str
         _write_epoch(fresh, f"{store}/cells", epoch)
         cells = read_log(spark, store, "cells", _winners, before=epoch + 1)
         if cells is not None:
-            product = multiply(cells.join(touched, "row", "left_semi").select("row", "col", "v"), b, right_is_bounded=True)
+            current = cells.join(touched, "row", "left_semi").select("row", "col", "v")
+            product = multiply(by_row(current, -(-touched.count() // ROWS_PER_TASK)), b, right_is_bounded=True)
             marks = touched.select("row", F.lit(None).cast("int").alias("col"), F.lit(None).cast("double").alias("v"))
             rows = product.select("row", "col", "v").union(marks).withColumn("version", F.lit(epoch).cast("bigint"))
             _write_epoch(rows, f"{store}/products", epoch)

@@ -190,3 +190,14 @@ def test_files_without_a_load_time_are_counted(spark, scratch):
             pass
         got = incremental.stored_table(spark, store, incremental.sum_fold("word", "cnt"), incremental.WORD_TABLE)
         assert {row["word"]: row["cnt"] for row in got.collect()} == {"one": 1, "two": 3, "three": 1}
+
+
+def test_matrix_rows_are_joined_only_after_one_was_replaced(spark):
+    from tally.streaming.matrix import _newest_rows
+
+    schema = "row int, col int, v double, version bigint"
+    rows = [(1, None, None, 0), (1, 2, 3.0, 0), (4, None, None, 0), (4, 0, 1.0, 0)]
+    first = _newest_rows(spark.createDataFrame(rows, schema))
+    assert "Join" not in first._jdf.queryExecution().executedPlan().toString() and first.count() == 4
+    later = _newest_rows(spark.createDataFrame([*rows, (1, None, None, 1), (1, 7, 5.0, 1)], schema))
+    assert {tuple(row) for row in later.where("v is not null").select("row", "col", "v", "version").collect()} == {(1, 7, 5.0, 1), (4, 0, 1.0, 0)}
