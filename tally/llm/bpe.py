@@ -19,7 +19,6 @@ counts as empty and has no tokens; special tokens written in a text are encoded
 from __future__ import annotations
 
 import functools
-import hashlib
 import json
 import os
 import re
@@ -36,9 +35,11 @@ from pyspark.sql import types as T
 from tally.llm.frames import narrow
 from tally.sources.tables import read_table
 
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 200_000
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 500
 KEPT_ARCS = 1_000_000
-KEPT_STATES = 200_000
+KEPT_STATES = 150_000
 WORD_END = 256
 NO_TOKEN = 2 ** 32 - 1
 # White space as the tokenizers see it; str.split() also cuts at \x1c-\x1f.
@@ -184,7 +185,9 @@ class WordBpe:
                        if step["type"] == "Split")
         self.words = regex.compile(pattern)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        # Chunks as written, and the lower-case words in them, which many chunks share.
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def _arc_labels(self, vocabulary: dict[str, int]) -> dict[tuple[int, ...], int]:
         """The bytes of each token that the automaton can reach; special tokens are not among them."""
@@ -201,10 +204,10 @@ class WordBpe:
         return self.bytes.path(word.encode("utf-8", "replace"))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
+        found = []
         for part in self.specials.split(chunk) if self.specials else [chunk]:
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(struct.pack("<i", self.special[part]))
                 continue
             if part.isascii():
                 plain = part.lower()
@@ -212,19 +215,24 @@ class WordBpe:
                 # Each character is lower-cased on its own, so a final sigma stays an ordinary one.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.words.findall(plain):
-                ids += self.encode_word(word)
-        return struct.pack(f"<{len(ids)}i", *ids)
+                ids = self.known_words.get(word)
+                if ids is None:
+                    tokens = self.encode_word(word)
+                    ids = struct.pack(f"<{len(tokens)}i", *tokens)
+                    if len(self.known_words) < CACHED_WORDS:
+                        self.known_words[word] = ids
+                found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers; no token crosses white space."""
-        known, found = self.known, []
-        for chunk in SPACES.split(text) if any("\x1c" <= mark <= "\x1f" for mark in set(text)) else text.split():
-            ids = known.get(chunk)
+        chunks = SPACES.split(text) if any(mark in text for mark in "\x1c\x1d\x1e\x1f") else text.split()
+        found = list(map(self.known.get, chunks))
+        for i, ids in enumerate(found):
             if ids is None:
-                ids = self._encode_chunk(chunk)
-                if len(known) < CACHED_CHUNKS:
-                    known[chunk] = ids
-            found.append(ids)
+                found[i] = ids = self._encode_chunk(chunks[i])
+                if len(self.known) < CACHED_CHUNKS:
+                    self.known[chunks[i]] = ids
         return b"".join(found)
 
     def decode(self, ids: list[int]) -> str:
@@ -238,47 +246,64 @@ def load(tokenizer_path: str) -> WordBpe:
     return WordBpe(tokenizer_path)
 
 
+def _encode_all(texts: pa.Array, tokenizer: WordBpe) -> pa.Array:
+    """An array of ids for each text; few texts are handled at once, to save memory."""
+    if len(texts) > TEXTS_AT_ONCE:
+        return pa.concat_arrays([_encode_all(texts.slice(start, TEXTS_AT_ONCE), tokenizer)
+                                 for start in range(0, len(texts), TEXTS_AT_ONCE)])
+    ids = [tokenizer.encode(value or "") for value in texts.to_pylist()]
+    offsets = np.zeros(len(ids) + 1, np.int32)
+    np.cumsum([len(value) // 4 for value in ids], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def _decode_all(arrays: pa.Array, tokenizer: WordBpe) -> pa.Array:
+    """The text of each array of ids; null counts as empty."""
+    values, offsets = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy()
+    return pa.array([tokenizer.decode(values[low:high].tolist()) for low, high in zip(offsets, offsets[1:])], pa.string())
+
+
 def encode(text: Column, tokenizer_path: str) -> Column:
     """Token ids of each text as an array of integers."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def run(texts: pa.Array) -> pa.Array:
-        tokenizer = load(tokenizer_path)
-        ids = [tokenizer.encode(value or "") for value in texts.to_pylist()]
-        offsets = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([len(value) // 4 for value in ids], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return _encode_all(texts, load(tokenizer_path))
 
     return run(text)
 
 
-def id_lists(ids: pa.Array):
-    """Each array of a column as a list of integers; null counts as empty."""
-    values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-    return (values[low:high].tolist() for low, high in zip(offsets, offsets[1:]))
-
-
 def decode(ids: Column, tokenizer_path: str) -> Column:
     """The text of each array of token ids."""
 
     @F.arrow_udf(T.StringType())
     def run(arrays: pa.Array) -> pa.Array:
-        return pa.array([load(tokenizer_path).decode(values) for values in id_lists(arrays)], pa.string())
+        return _decode_all(arrays, load(tokenizer_path))
 
     return run(ids)
 
 
-@F.arrow_udf(T.StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256, in hex, of each array's decimal ids joined by single spaces."""
-    return pa.array([hashlib.sha256(" ".join(map(str, values)).encode()).hexdigest() for values in id_lists(ids)],
-                    pa.string())
+def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
+    """``ids`` of each text and ``text``, what they decode to.
+
+    Spark would encode a text anew for ``encode`` and for each ``decode`` of its result; here it is encoded once.
+    """
+
+    @F.arrow_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())]))
+    def run(texts: pa.Array) -> pa.Array:
+        tokenizer = load(tokenizer_path)
+        ids = _encode_all(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, _decode_all(ids, tokenizer)], ["ids", "text"])
+
+    return run(text)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both results."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = narrow(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text").select(
-        "doc_id", encode(F.col("text"), path).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    coded = narrow(read_table(spark, tables_dir, "documents"), doc_id="doc_id", text="text").select(
+        "doc_id", encode_and_decode(F.col("text"), path).alias("coded"))
+    decimals = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(decimals.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))

@@ -1,7 +1,9 @@
 """The merge automaton against the tokenizers library; the texts are made up for the tests."""
 
+import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -39,6 +41,7 @@ def test_same_tokens_after_forgetting_compiled_states(path, monkeypatch):
     expected = [own.encode(word) for word in words]
     monkeypatch.setattr(bpe, "KEPT_STATES", 20)
     own.known.clear()
+    own.known_words.clear()
     assert [own.encode(word) for word in words] == expected
 
 
@@ -48,3 +51,14 @@ def test_repeated_rows_and_an_empty_table(spark, path):
     assert len({tuple(row["ids"]) for row in encoded.collect()}) == 1 and encoded.count() == 2
     assert encoded.where("doc_id = 2").count() == 0
     assert docs.limit(0).select(bpe.encode(F.col("text"), path)).count() == 0
+
+
+def test_documents_are_encoded_once(spark, path, scratch):
+    spark.createDataFrame([(1, "hello world"), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = bpe.encoded_documents(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"pythonUDF\d+", plan))) == 1
+    ids = Tokenizer.from_file(path).encode("hello world", add_special_tokens=False).ids
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted(map(tuple, found.collect())) == [
+        (1, len(ids), digest(" ".join(map(str, ids))), digest("hello</w> world</w>")), (2, 0, digest(""), digest(""))]
