@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -29,15 +30,18 @@ from tally.streaming.store import new_store
 CACHED_PIECES = 1_000_000
 STRIPE_BYTES = 16 * 1024 * 1024
 ROWS_PER_INDEX_ENTRY = 1000
+# Between a Latin letter or digit and punctuation, and before a line feed that stands alone.
+WORD_ENDS = re.compile(r"(?<=[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])(?=[.,;:!?])|(?<=\S)(?=\n\S)")
 
 
 class PieceEncoder:
     """Encode texts with a byte-level tokenizer, looking repeated pieces up.
 
     Such a tokenizer never joins characters across a single space that stands between two other
-    characters; the space opens the next piece. Pieces cut there are encoded once and kept, up to
-    ``CACHED_PIECES``. Texts in which white space meets white space, or that hold a special
-    token, are encoded whole.
+    characters; the space opens the next piece. Nor does it join a word and the punctuation or line
+    feed after it, so new pieces are cut there too. Pieces and their parts are encoded once and kept,
+    up to about ``CACHED_PIECES``. Texts in which white space meets white space, or that hold a
+    special token, are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
@@ -47,33 +51,48 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(letters) for letters in vocabulary]
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def together(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that each begin with white space, encoded in one call.
+
+        Each letter of a byte-level token stands for one byte, which tells where a piece's tokens end.
+        """
+        joined = "".join(pieces)
+        if any(token in joined for token in self.special):
+            return [self.whole(piece) for piece in pieces]
+        ids = self.whole(joined)
+        ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        cuts = (4 * (np.searchsorted(np.cumsum(self.sizes[np.frombuffer(ids, "<u4")]), ends) + 1)).tolist()
+        return [ids[low:high] for low, high in zip([0, *cuts], cuts)]
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if any(token in text for token in self.special):
             return self.whole(text)
         first, *others = text.split(" ")
         pieces = [first, *[" " + piece for piece in others]]
-        known = self.known
-        try:
-            return b"".join([known[piece] for piece in pieces])
-        except KeyError:
-            pass
-        if any(piece not in known and not _stands_alone(piece) for piece in pieces):
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if not all(_stands_alone(pieces[i]) for i in missing):
             return self.whole(text)
-        encoded = []
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.whole(piece)
-                if len(known) < CACHED_PIECES:
-                    known[piece] = ids
-            encoded.append(ids)
-        return b"".join(encoded)
+        parts = [WORD_ENDS.split(pieces[i]) for i in missing]
+        new = {part for cut in parts for part in cut if part not in self.known}
+        opened = [part for part in new if part[0] in " \n"]
+        encoded = dict(zip(opened, self.together(opened))) if opened else {}
+        encoded.update((part, self.whole(part)) for part in new if part not in encoded)
+        for i, cut in zip(missing, parts):
+            found[i] = b"".join([encoded[part] if part in encoded else self.known[part] for part in cut])
+        if missing and len(self.known) < CACHED_PIECES:
+            self.known.update(encoded)
+            self.known.update((pieces[i], found[i]) for i in missing)
+        return b"".join(found)
 
 
 def _stands_alone(piece: str) -> bool:

@@ -60,6 +60,24 @@ def test_positions_of_rows_with_repeated_and_missing_ids(spark, scratch):
     assert sorted(found, key=order) == sorted(expected, key=order)
 
 
+def test_pieces_have_the_ids_that_whole_texts_have():
+    import random
+
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(5)
+    encoder, calls = token_archive.PieceEncoder(path), []
+    whole = encoder.whole
+    encoder.whole = lambda text: calls.append(text) or whole(text)
+    for _ in range(3000):
+        text = "".join(rng.choices(["word", "Süß", "12", "_", "²", "'s", "é", "日", ".", ",", "?!", "\n", "\t", "\r", "\xa0", " ", " ", " "], k=12))
+        assert encoder.encode(text) == whole(text), repr(text)
+    calls.clear()
+    # New words are encoded in one call, and known ones not again for the punctuation after them.
+    encoder.encode("word unseen words, enter here")
+    assert len(calls) == 1
+    encoder.encode("word unseen, words here")
+    assert len(calls) == 1
+
+
 def test_empty_archive(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_archive.write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/tokens", path)
