@@ -18,7 +18,6 @@ counts as empty and has no tokens; special tokens written in a text are encoded
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -32,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.frames import narrow
+from tally.llm.frames import kept_model, narrow
 from tally.sources.tables import read_table
 
 CACHED_CHUNKS = 200_000
@@ -240,10 +239,9 @@ class WordBpe:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
-@functools.lru_cache(maxsize=1)
 def load(tokenizer_path: str) -> WordBpe:
     """The compiled tokenizer, kept by each Python worker between its tasks."""
-    return WordBpe(tokenizer_path)
+    return kept_model(WordBpe, tokenizer_path)
 
 
 def _encode_all(texts: pa.Array, tokenizer: WordBpe) -> pa.Array:

@@ -7,6 +7,10 @@ called, never clash with an operator's own.
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Callable
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +19,21 @@ from pyspark.sql import functions as F
 from tally.streaming.store import new_store
 
 
+_kept_model: dict[tuple, Any] = {}
+
+
+def kept_model(load: Callable, *args: Any) -> Any:
+    """``load(*args)``, kept by a Python worker between its tasks.
+
+    A worker keeps one model only. It would otherwise hold those of all operators that ran in it before.
+    """
+    if (load, args) not in _kept_model:
+        _kept_model.clear()
+        gc.collect()  # models may refer to themselves
+        _kept_model[load, args] = load(*args)
+    return _kept_model[load, args]
+
+
 def narrow(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, renamed: ``narrow(docs, id="doc_id", text="text")``."""
     return df.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.frames import labelled_sample, narrow, remainder, stored
+from tally.llm.frames import kept_model, labelled_sample, narrow, remainder, stored
 from tally.llm.similar import shingle_set
 from tally.sources.tables import read_table
 
 TRAINING_TEXTS = 12_000
 LEXICON_ENTRIES = 4000
+CACHED_WORDS = 300_000
 STEM_LENGTHS = (4, 5, 6)
 NEAR = 3
 TEXTS_AT_ONCE = 500
@@ -105,7 +106,10 @@ def learn_lexicon(sample: DataFrame) -> dict[str, bool]:
 
 
 class WordMarks(dict):
-    """Marks of each written word, worked out once and kept for up to a million words."""
+    """Marks of each written word, worked out once and kept.
+
+    Once there are ``CACHED_WORDS``, all are forgotten; common words soon return.
+    """
 
     def __init__(self, lexicon: dict[str, bool]) -> None:
         super().__init__()
@@ -118,20 +122,25 @@ class WordMarks(dict):
         marks = (ABUSIVE * abusive | ADDRESS * (plain in SECOND_PERSON) | DISGUISED * (restored and abusive)
                  | CAPITALS * (len(word) > 1 and word.isupper()) | SHOUT * (word[-1] in "!?")
                  | SYMBOLS * (restored or not word.isalpha()) | SUSPECT * (bool(found) and not abusive))
-        if len(self) < 1_000_000:
-            self[word] = marks
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = marks
         return marks
 
 
-def text_features(texts: list[str], marks: WordMarks) -> np.ndarray:
+def word_marks(*lexicon: tuple[str, bool]) -> WordMarks:
+    return WordMarks(dict(lexicon))
+
+
+def text_features(texts: pa.Array, marks: WordMarks) -> np.ndarray:
     """One row of dense features for each text; few texts are handled at once, to save memory."""
     if len(texts) > TEXTS_AT_ONCE:
-        return np.concatenate([text_features(texts[start:start + TEXTS_AT_ONCE], marks)
+        return np.concatenate([text_features(texts.slice(start, TEXTS_AT_ONCE), marks)
                                for start in range(0, len(texts), TEXTS_AT_ONCE)])
     gap = [0] * NEAR
     codes, counts = [], np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        words = text.split()
+    for i, text in enumerate(texts.to_pylist()):
+        words = (text or "").split()
         counts[i] = len(words)
         codes.extend(map(marks.__getitem__, words))
         codes.extend(gap)
@@ -152,13 +161,9 @@ def text_features(texts: list[str], marks: WordMarks) -> np.ndarray:
 
 
 def features(text: Column, lexicon: dict[str, bool]) -> Column:
-    marks = []
-
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def compute(texts: pa.Array) -> pa.Array:
-        if not marks:
-            marks.append(WordMarks(lexicon))
-        values = text_features([value or "" for value in texts.to_pylist()], marks[0])
+        values = text_features(texts, kept_model(word_marks, *lexicon.items()))
         return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * FEATURES, pa.array(values.ravel()))
 
     return compute(text)
@@ -260,13 +265,9 @@ def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
     """The probability that each text is toxic."""
     if model is None:
         return F.lit(0.0)
-    marks = []
-
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        if not marks:
-            marks.append(WordMarks(model.lexicon))
-        return pa.array(model.score(text_features([value or "" for value in texts.to_pylist()], marks[0])))
+        return pa.array(model.score(text_features(texts, kept_model(word_marks, *model.lexicon.items()))))
 
     return score(text)
 

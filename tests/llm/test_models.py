@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tally.llm import quality, toxicity
-from tally.llm.frames import labelled_sample
+from tally.llm.frames import kept_model, labelled_sample
 
 
 def made_up(spark, marker, classes):
@@ -67,6 +67,18 @@ def test_without_labels_scores_are_constant(spark):
     assert toxicity.train(docs, labels, F.lit(True)) is None
 
 
+def test_a_worker_keeps_one_model_only():
+    import weakref
+
+    class Model:
+        def __init__(self, size):
+            self.size, self.itself = size, self
+
+    first = weakref.ref(kept_model(Model, 1))
+    assert kept_model(Model, 1) is first()
+    assert kept_model(Model, 2).size == 2 and first() is None
+
+
 def test_isotonic_is_monotone():
     places, chances = toxicity.isotonic(np.array([1.0, 2, 3, 4, 5]), np.array([0.0, 1, 0, 1, 1]))
     assert (np.diff(chances) >= 0).all()
