@@ -27,7 +27,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
@@ -36,6 +36,7 @@ from tally.sources.tables import read_table
 
 BLOCK_SHINGLES = 3_000_000
 TEXT_BYTES = 5_000_000
+MEMBER_BITS = 2 ** 26
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -192,6 +193,23 @@ def connect(sets: list[np.ndarray], percent: int, parts: np.ndarray | None = Non
     return links
 
 
+def likely_members(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Texts whose ``id`` and ``key`` are among ``keep_id`` and ``keep_key`` of ``rows``, and hardly any others.
+
+    Each row sets a bit at the hash of its id and key. The bits, 8 MB at most, are sent to every task, so that
+    texts which belong to no row are dropped where they are read.
+    """
+    def place(*names: str) -> Column:
+        return F.pmod(F.xxhash64(*names), F.lit(MEMBER_BITS)) + 1
+
+    member, bit = place("keep_id", "keep_key"), F.bitmap_bit_position(place("id", "key"))
+    bits = rows.groupBy(F.bitmap_bucket_number(member).alias("range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("range", F.bitmap_bucket_number(place("id", "key"))).join(F.broadcast(bits), "range")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def _search_block(width: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
         # Rows that repeat both id and text are one node.
@@ -239,7 +257,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     # Stored, so that its size is known when the texts are joined to it.
     routed = stored(sized.join(large, "block").withColumn("part", part).join(keepers, "node")
                     .select("node", "keep_id", "keep_key", "block", "part", F.explode(pairs).alias("pair")), "routes")
-    links = (texts.join(routed, is_keeper).select("node", "text", "block", "part", "pair").groupBy("block", "pair")
+    links = (likely_members(texts, routed).join(routed, is_keeper).select("node", "text", "block", "part", "pair").groupBy("block", "pair")
              .applyInArrow(_search_block(width, percent), "a bigint, b bigint"))
     leaders = components(links).join(classes.select(F.col("node").alias("component"), F.col("keep").alias("leader")), "component")
     reached = classes.join(leaders.select("node", "leader"), "node", "left").select(

@@ -69,3 +69,14 @@ def test_null_and_repeated_ids(spark):
     assert sorted((row["id"] or 0, row["shingles"], row["component"] or 0, row["kept"]) for row in found) == sorted([
         (7, 38, 7, True), (7, 0, 7, True), (7, 0, 7, True), (7, 38, 7, True), (9, 38, 7, False), (9, 38, 7, False),
         (0, 39, 7, False), (0, 39, 7, False), (0, 1, 0, True), (0, 1, 0, True), (0, 18, 0, False), (0, 19, 0, True)])
+
+
+def test_texts_outside_all_blocks_are_dropped_before_the_join(spark):
+    from pyspark.sql import functions as F
+
+    texts = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, F.col("id")).alias("id"),
+                                       F.col("id").cast("string").alias("text")).withColumn("key", similar.text_key("text"))
+    rows = texts.where("cast(text as int) % 100 < 2").select(F.col("id").alias("keep_id"), F.col("key").alias("keep_key"))
+    found = {row["text"] for row in similar.likely_members(texts, rows).collect()}
+    wanted = {str(i) for i in range(20_000) if i % 100 < 2}
+    assert wanted <= found and len(found) < len(wanted) + 20
