@@ -12,26 +12,28 @@ digest of their texts, which is stored with them.
 
 from __future__ import annotations
 
-import functools
 import os
-import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.frames import narrow, text_key
+from tally.llm.frames import kept_model, narrow, text_key
 from tally.sources.tables import read_table
 from tally.streaming.store import new_store
 
 CACHED_PIECES = 1_000_000
+TEXTS_AT_ONCE = 1000
 STRIPE_BYTES = 16 * 1024 * 1024
 ROWS_PER_INDEX_ENTRY = 1000
-# Between a Latin letter or digit and punctuation, and before a line feed that stands alone.
-WORD_ENDS = re.compile(r"(?<=[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])(?=[.,;:!?])|(?<=\S)(?=\n\S)")
+# Pieces end before a space, between a Latin letter or digit and punctuation, and before a line feed between words.
+LETTERS = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+PIECE_END = "\0"
+PIECE_ENDS = [(f"([{LETTERS}])([.,;:!?])", r"\1" + PIECE_END + r"\2"), (f"([{LETTERS}.,;:!?])(\n[{LETTERS}])", r"\1" + PIECE_END + r"\2")]
 
 
 class PieceEncoder:
@@ -39,9 +41,9 @@ class PieceEncoder:
 
     Such a tokenizer never joins characters across a single space that stands between two other
     characters; the space opens the next piece. Nor does it join a word and the punctuation or line
-    feed after it, so new pieces are cut there too. Pieces and their parts are encoded once and kept,
-    up to about ``CACHED_PIECES``. Texts in which white space meets white space, or that hold a
-    special token, are encoded whole.
+    feed after it, so texts are cut there too. The distinct new pieces of many texts are encoded in
+    one call and kept. Once there are ``CACHED_PIECES``, all are forgotten; common ones soon return.
+    Texts in which white space meets white space, or that hold a special token, are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
@@ -57,7 +59,7 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def together(self, pieces: list[str]) -> list[bytes]:
         """The ids of pieces that each begin with white space, encoded in one call.
@@ -72,38 +74,58 @@ class PieceEncoder:
         cuts = (4 * (np.searchsorted(np.cumsum(self.sizes[np.frombuffer(ids, "<u4")]), ends) + 1)).tolist()
         return [ids[low:high] for low, high in zip([0, *cuts], cuts)]
 
+    def learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of those new pieces that stand alone, which are also kept."""
+        alone = list(filter(_stands_alone, pieces))
+        opened = [piece for piece in alone if piece[:1] in (" ", "\n")]
+        found = dict(zip(opened, self.together(opened))) if opened else {}
+        found.update((piece, self.whole(piece)) for piece in alone if piece not in found)
+        if len(self.known) >= CACHED_PIECES:
+            self.known.clear()
+        self.known.update(found)
+        return found
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        cut = pc.replace_substring(texts, " ", PIECE_END + " ")
+        for pattern, replacement in PIECE_ENDS:
+            cut = pc.replace_substring_regex(cut, pattern, replacement)
+        cut = pc.split_pattern(cut, PIECE_END)
+        coded = cut.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, unknown = list(map(self.known.get, pieces)), np.zeros(len(pieces), bool)
+        new = [i for i, found in enumerate(ids) if found is None]
+        learned = self.learn([pieces[i] for i in new])
+        for i in new:
+            ids[i] = learned.get(pieces[i], b"")
+            unknown[i] = pieces[i] not in learned
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        offsets = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+        distinct = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        place = coded.indices.to_numpy()
+        stream = distinct.take(coded.indices).flatten().to_numpy()
+        ends = np.append(0, np.cumsum(sizes[place], dtype=np.int64))
+        bounds = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        whole = np.diff(np.append(0, np.cumsum(unknown[place]))[bounds]) > 0
+        for mark in [PIECE_END, *self.special]:
+            whole |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
+        return [self.whole(texts[i].as_py()) if whole[i] else stream[low:high].tobytes()
+                for i, (low, high) in enumerate(zip(ends[bounds], ends[bounds[1:]]))]
+
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        if any(token in text for token in self.special):
-            return self.whole(text)
-        first, *others = text.split(" ")
-        pieces = [first, *[" " + piece for piece in others]]
-        found = list(map(self.known.get, pieces))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if not all(_stands_alone(pieces[i]) for i in missing):
-            return self.whole(text)
-        parts = [WORD_ENDS.split(pieces[i]) for i in missing]
-        new = {part for cut in parts for part in cut if part not in self.known}
-        opened = [part for part in new if part[0] in " \n"]
-        encoded = dict(zip(opened, self.together(opened))) if opened else {}
-        encoded.update((part, self.whole(part)) for part in new if part not in encoded)
-        for i, cut in zip(missing, parts):
-            found[i] = b"".join([encoded[part] if part in encoded else self.known[part] for part in cut])
-        if missing and len(self.known) < CACHED_PIECES:
-            self.known.update(encoded)
-            self.known.update((pieces[i], found[i]) for i in missing)
-        return b"".join(found)
+        """The ids of one text."""
+        return self.encode_all(pa.array([text], pa.string()))[0]
 
 
 def _stands_alone(piece: str) -> bool:
-    """Whether white space at the piece's edges is at most the one space that opens it."""
-    return piece.strip(" ") != "" and not piece[-1].isspace() and not (piece[0] == " " and piece[1].isspace())
+    """Whether white space at the piece's edges is at most the one character that opens it."""
+    return not piece[-1:].isspace() and not (piece[:1] == " " and piece[1].isspace())
 
 
-@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> PieceEncoder:
     """One encoder per Python worker, kept between its tasks."""
-    return PieceEncoder(tokenizer_path)
+    return kept_model(PieceEncoder, tokenizer_path)
 
 
 def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
@@ -112,7 +134,8 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        ids = [encoder.encode(value or "") + end for value in texts.to_pylist()]
+        ids = [found + end for start in range(0, len(texts), TEXTS_AT_ONCE)
+               for found in encoder.encode_all(texts.slice(start, TEXTS_AT_ONCE))]
         offsets = np.zeros(len(ids) + 1, np.int32)
         np.cumsum([len(value) // 4 for value in ids], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))

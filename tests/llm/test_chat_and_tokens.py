@@ -78,6 +78,20 @@ def test_pieces_have_the_ids_that_whole_texts_have():
     assert len(calls) == 1
 
 
+def test_new_pieces_of_many_texts_are_encoded_in_one_call():
+    import pyarrow as pa
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, calls = token_archive.PieceEncoder(path), []
+    whole = encoder.whole
+    encoder.encode("a,")
+    encoder.whole = lambda text: calls.append(text) or whole(text)
+    texts = ["a new word", None, "a, word\nbeside a newer one", "", "a\0b c", "a  b", "a third new word"]
+    assert encoder.encode_all(pa.array(texts)[1:]) == [whole(text or "") for text in texts[1:]]
+    # One call for the new pieces, one each for the texts with a control character and with double spaces.
+    assert len([text for text in calls if text.startswith(" ")]) == 1 and {"a\0b c", "a  b"} < set(calls)
+
+
 def test_empty_archive(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_archive.write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/tokens", path)
