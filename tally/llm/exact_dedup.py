@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.frames import byte_values, narrow, stored
+from tally.llm.frames import byte_values, forget_model, narrow, stored
 from tally.sources.tables import read_table
 from tally.streaming.store import new_store
 
@@ -32,6 +32,7 @@ BUCKET_TEXTS = 500_000
 @F.arrow_udf(T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("size", T.LongType())]))
 def text_digest(text: pa.Array) -> pa.Array:
     """SHA-256 and byte length of each text with A-Z lower-cased."""
+    forget_model()
     values = byte_values(text)
     return pa.StructArray.from_arrays(
         [pa.array([hashlib.sha256(value.lower()).digest() for value in values], pa.binary()),
@@ -139,7 +140,8 @@ def _bucket(buckets: int):
 def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` with their texts, found by id and digest: many texts may share an id or have none."""
     hashed = docs.select(F.col("id").alias("text_id"), "text", text_digest("text")["digest"].alias("own_digest"))
-    return hashed.join(rows, F.col("text_id").eqNullSafe(F.col("id")) & (F.col("own_digest") == F.col("digest")))
+    # No digest is null. A plain = would make Spark check that first, which hashes every text twice, in two Python workers.
+    return hashed.join(rows, F.col("text_id").eqNullSafe(F.col("id")) & F.col("own_digest").eqNullSafe(F.col("digest")))
 
 
 def write_snapshot(docs: DataFrame, digests: DataFrame, path: str) -> int:

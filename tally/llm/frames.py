@@ -28,12 +28,19 @@ def kept_model(load: Callable, *args: Any) -> Any:
     A worker keeps one model only. It would otherwise hold those of all operators that ran in it before.
     """
     if (load, args) not in _kept_model:
-        _kept_model.clear()
-        gc.collect()  # models may refer to themselves
+        forget_model()
         _kept_model[load, args] = load(*args)
     return _kept_model[load, args]
 
 
+def forget_model() -> None:
+    """Free the model that an earlier operator left in this Python worker, for steps that need the memory themselves."""
+    if _kept_model:
+        _kept_model.clear()
+        gc.collect()  # models may refer to themselves
+        pa.default_memory_pool().release_unused()
+
+
 def narrow(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, renamed: ``narrow(docs, id="doc_id", text="text")``."""
     return df.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))

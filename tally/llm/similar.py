@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.components import components
-from tally.llm.frames import byte_values, narrow, pack, stored, text_key, unpack
+from tally.llm.frames import byte_values, forget_model, narrow, pack, stored, text_key, unpack
 from tally.sources.tables import read_table
 
 BLOCK_SHINGLES = 3_000_000
@@ -71,6 +71,7 @@ def overlap_needed(size: int, percent: int) -> int:
 def _ask(width: int, shift: np.uint64, cells_per_part: np.uint64):
     """How many documents of a batch have a shingle in each cell of hashes, a row for each range of cells."""
     def run(texts: pa.Table) -> pa.Table:
+        forget_model()
         sets = [shingle_set(text, width) for text in byte_values(texts["text"].combine_chunks())]
         cells, counts = np.unique(np.concatenate(sets) >> shift, return_counts=True)
         parts, first = np.unique(cells // cells_per_part, return_index=True)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.frames import kept_model, labelled_sample, narrow, remainder, stored
+from tally.llm.frames import forget_model, kept_model, labelled_sample, narrow, remainder, stored
 from tally.llm.similar import shingle_set
 from tally.sources.tables import read_table
 
@@ -71,7 +71,8 @@ def _sketch(text: str) -> int:
 
 @F.arrow_udf(T.LongType())
 def text_sketch(texts: pa.Array) -> pa.Array:
-    return pa.array([_sketch(text or "") for text in texts.to_pylist()], pa.int64())
+    forget_model()
+    return pa.array([_sketch(text.as_py() or "") for text in texts], pa.int64())
 
 
 def _entry_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,14 @@ def test_snapshot_holds_each_text_once_when_ids_are_missing(spark, scratch):
     assert spark.read.parquet(scratch + "/snapshot/texts").count() == 50
 
 
+def test_texts_are_hashed_once_to_find_them(spark, scratch):
+    spark.createDataFrame([(i, f"text {i}") for i in range(9)], "id long, text string").write.parquet(f"{scratch}/texts")
+    docs = spark.read.parquet(f"{scratch}/texts")
+    rows = spark.createDataFrame([(1, b"a")], "id long, digest binary")
+    plan = exact_dedup._texts_of(docs, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_empty_table(spark):
     assert exact_dedup.deduplicate(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tally.llm import quality, toxicity
@@ -77,6 +78,9 @@ def test_a_worker_keeps_one_model_only():
     first = weakref.ref(kept_model(Model, 1))
     assert kept_model(Model, 1) is first()
     assert kept_model(Model, 2).size == 2 and first() is None
+    second = weakref.ref(kept_model(Model, 2))
+    toxicity.text_sketch.func(pa.array(["some text", None]))
+    assert second() is None
 
 
 def test_isotonic_is_monotone():
