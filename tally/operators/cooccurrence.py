product_copurchase: count pairs where they are formed, in tasks sized by pairs

Symptom: the query spilled to disk once a few customers had bought many products.
Evidence: the task count of the pair join followed its small input, not the pairs it makes. On a copy of the sf0.1 sales lines with 40 times the rows and 134 million pairs, 8 tasks built hash tables of up to 948 MB each, spilled 13,238 MB (850 MB on disk) and shuffled 1,078 MB of pairs.
Fix: products are split into hash groups by the number of pairs; customers send their products to each pair of groups, which forms and counts its own pairs. The number of pairs is counted first, which reads the sales lines a second time.
Effect: at 1 GB of input CPU 1528 -> 972 s, shuffle 2.96 -> 0.79 GB, spill 1.81 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 91 -> 6 s, peak JVM execution memory of a task 986 -> 201 MB; at 6 GB of input CPU 4075 -> 2610 s, shuffle 9.77 -> 4.91 GB, spill 5.80 -> 0.00 GB, read 0.36 -> 0.73 GB, longest task 209 -> 13 s, peak JVM execution memory of a task 3993 -> 503 MB; with hot keys, at 1 GB of input CPU 1597 -> 1000 s, shuffle 2.96 -> 0.79 GB, spill 1.81 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 92 -> 7 s, peak JVM execution memory of a task 986 -> 201 MB.

@@ -1,19 +1,21 @@
 """Pair counts: for each pair of items, how many baskets hold both.
 
-This is the sparse product ``X^T X`` of the basket x item incidence matrix,
-computed as a self-join on the basket. A basket with d items yields
-d(d-1)/2 pairs, all of which are answer rows, so the pairs have to be
-formed; what must not happen is one busy basket forming them all in one
-task. Each basket's items are therefore split by hash into
-``ceil(d / block)`` blocks, and the join key is ``(basket, block_x,
-block_y)``. A key then pairs at most ``block`` items with ``block`` items,
-and a busy basket's work spreads over many keys (and tasks), while
-ordinary baskets keep one block and are not replicated. Pair counts are
-partially aggregated per task before their shuffle.
+This is the sparse product ``X^T X`` of the basket x item incidence matrix.
+A basket with d items yields d(d-1)/2 pairs, all of which are answer rows,
+so the pairs have to be formed; what must not happen is a task that holds
+more pairs than fit in its memory. Items are therefore split by hash into
+groups, and each pair of groups is a cell of the result that is counted on
+its own. A basket sends each cell the items it has in the two groups, so
+the pairs themselves are formed where they are counted and are never
+shuffled. The number of groups follows from the number of pairs: a cell
+gets about ``block * block`` of them however large the input is, and the
+pairs of a busy basket spread over all cells.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +23,24 @@ from pyspark.sql import functions as F
 def pair_counts(baskets: DataFrame, basket: str, item: str, block: int = 512,
                 names: tuple[str, str] = ("item_a", "item_b"), count: str = "baskets") -> DataFrame:
     """One row per unordered pair ``item_a < item_b`` held by at least one common basket."""
-    # NULL basket or item ids pair with nothing; filtering them here also keeps the
-    # distinct items identical in both join branches, so Spark computes them once.
+    # NULL basket or item ids pair with nothing.
     items = (baskets.select(F.col(basket).alias("_basket"), F.col(item).alias("_item"))
              .where(F.col("_basket").isNotNull() & F.col("_item").isNotNull()).distinct())
+    size = F.col("_d").cast("double")
     sizes = items.groupBy("_basket").agg(F.count(F.lit(1)).alias("_d"))
-    n_blocks = F.ceil(F.col("_d") / F.lit(block)).cast("int")
-    tagged = items.join(sizes, "_basket").select(
-        "_basket", "_item", n_blocks.alias("_nb"),
-        F.pmod(F.xxhash64("_item"), n_blocks).cast("int").alias("_block"))
-    # Spread a busy basket's items first, so that its copies are made by many tasks.
-    tagged = tagged.repartition("_basket", "_item")
-    # Left copies go to every block pair (own, y >= own); right copies to (x <= own, own).
-    left = tagged.select("_basket", F.col("_item").alias("_a"), F.col("_block").alias("_x"),
-                         F.explode(F.sequence(F.col("_block"), F.col("_nb") - 1)).alias("_y"))
-    right = tagged.select("_basket", F.col("_item").alias("_b"), F.col("_block").alias("_y"),
-                          F.explode(F.sequence(F.lit(0), F.col("_block"))).alias("_x"))
-    joined = left.join(right, ["_basket", "_x", "_y"])
-    # Inside one block each pair appears in both orders: keep a < b. Across blocks each pair appears once.
-    pairs = joined.where((F.col("_x") < F.col("_y")) | (F.col("_a") < F.col("_b"))).where(F.col("_a") != F.col("_b"))
-    ordered = pairs.select(F.least("_a", "_b").alias(names[0]), F.greatest("_a", "_b").alias(names[1]))
-    return ordered.groupBy(*names).agg(F.count(F.lit(1)).alias(count))
+    ordered_pairs = sizes.agg(F.sum(size * (size - 1))).first()[0] or 0.0
+    groups = max(1, math.ceil(math.sqrt(ordered_pairs) / block))
+    cells = groups * (groups + 1) // 2
+
+    group = F.pmod(F.xxhash64("_item"), F.lit(groups)).cast("int")
+    grouped = (items.repartition(cells, "_basket").groupBy("_basket", group.alias("_group"))
+               .agg(F.collect_list("_item").alias("_items")))
+    left = grouped.select("_basket", F.col("_group").alias("_x"), F.col("_items").alias("_left"))
+    right = grouped.select("_basket", F.col("_group").alias("_y"), F.col("_items").alias("_right"))
+    shared = left.join(right, "_basket").where(F.col("_x") <= F.col("_y")).drop("_basket").repartition(cells, "_x", "_y")
+    pairs = (shared.select("_x", "_y", "_right", F.explode("_left").alias("_a"))
+             .select("_x", "_y", "_a", F.explode("_right").alias("_b")))
+    # Inside one group each pair appears in both orders: keep a < b. Across groups each pair appears once.
+    pairs = pairs.where((F.col("_x") < F.col("_y")) | (F.col("_a") < F.col("_b")))
+    counted = pairs.groupBy("_x", "_y", F.least("_a", "_b").alias(names[0]), F.greatest("_a", "_b").alias(names[1]))
+    return counted.agg(F.count(F.lit(1)).alias(count)).select(*names, count)

@@ -1,4 +1,4 @@
-"""Pair counts with busy baskets split into blocks, and collocations, against a brute-force count."""
+"""Pair counts with busy baskets split into groups, and collocations, against a brute-force count."""
 
 import itertools
 import random
@@ -31,6 +31,22 @@ def test_pair_counts_match_brute_force(spark, block):
     assert got == dict(want)
 
 
+def test_pairs_are_counted_where_they_are_formed_in_tasks_sized_by_their_number(spark):
+    rows = [("busy", f"p{i}") for i in range(40)] + [("c1", "p1"), ("c1", "p2"), (None, "p1"), (None, "p2"), ("c1", None)]
+    found = pair_counts(spark.createDataFrame(rows, "basket string, item string"), "basket", "item", block=4)
+    # 781 pairs, about 16 in each task; only items are shuffled, so no exchange stands between forming and counting.
+    assert found.rdd.getNumPartitions() >= 781 // 16
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode")]
+    got = {(r.item_a, r.item_b): r.baskets for r in found.collect()}
+    assert len(got) == 780 and got.pop(("p1", "p2")) == 2 and set(got.values()) == {1}
+
+
+def test_no_pairs(spark):
+    for rows in ([], [("c1", "p1"), ("c1", "p1"), ("c2", "p2")]):
+        assert pair_counts(spark.createDataFrame(rows, "basket string, item string"), "basket", "item").collect() == []
+
+
 def test_collocations_equal_a_plain_count_and_keep_their_lift_when_files_double(spark, scratch):
     rng = random.Random(9)
     words = ["New", "York", "the", "of", "é", "a"]
