matrix_chain_product: multiply the dense B x B by strips of columns

Symptom: the query took far more CPU time than reading its lines and multiplying them needs.
Evidence: on a copy of the sf0.1 tables with 1.8 million lines of A and 100,000 of B, 325 of 355 CPU seconds went into the last product, which looked up a group for each of 1.8 billion products of two cells.
Fix: multiply() can take a dense right operand as strips of 20 columns, so that one look-up serves 20 sums; B x B is made in ten tasks instead of one.
Effect: at 1 GB of input CPU 1304 -> 712 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 213 -> 205 MB; at 6 GB of input CPU 7504 -> 2969 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1237 -> 662 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 213 -> 205 MB.

@@ -161,10 +161,11 @@ def matrix_chain_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A x B x B as A x (B x B).
 
     B x B has at most 10^6 cells, while A x B has up to 1000 for every row of A, far more than A itself.
+    It is made in tasks of about 100 rows, as its few input cells alone would end up in a single task.
     """
     b = cells_b(spark, tables_dir)
-    square = multiply(by_row(b), b, right_is_bounded=True)
-    return _ij(multiply(rows_a(spark, tables_dir), square, right_is_bounded=True))
+    square = multiply(by_row(b, MATRIX_SIZE // 100), b, right_is_bounded=True)
+    return _ij(multiply(rows_a(spark, tables_dir), square, right_is_bounded=True, right_is_dense=True))
 
 
 def matrix_gram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,6 +86,27 @@ def test_products_get_tasks_by_the_cells_of_a(spark, scratch, monkeypatch, produ
     assert sorted(map(tuple, found.collect())) == [(i, j, 1.0) for i in range(200) for j in (0, 5)]
 
 
+def test_dense_operands_give_the_same_product(spark):
+    from tally.operators.matrix import STRIP, multiply
+
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(-3, 4, (9, 30)), rng.integers(-3, 4, (30, 2 * STRIP + 3))
+    b[:, STRIP:2 * STRIP] = 0
+    frame = lambda m: spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "row int, col int, v double")
+    # A stored zero yields a cell only with keep_zeros, and a missing cell never does.
+    left, right = frame(a), frame(b).union(spark.createDataFrame([(0, STRIP + 1, 0.0)], "row int, col int, v double"))
+    for options in ({}, {"keep_zeros": True}, {"right_is_bounded": True}, {"ordered": True}):
+        plain, dense = (sorted(map(tuple, multiply(left, right, right_is_dense=d, **options).collect())) for d in (False, True))
+        assert plain == dense and len(plain) > 9 * STRIP
+
+
+def test_chain_product_sums_strips_of_columns(spark, scratch):
+    _write(spark, scratch, A, B)
+    plan = matrix.matrix_chain_product(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    # One group for each row of A and strip of columns, not for each cell of the result.
+    assert "keys=[i#" in plan and any("strip#" in line and "keys=[i#" in line for line in plan.splitlines())
+
+
 def test_ordered_sums_follow_the_inner_index(spark):
     from tally.operators.matrix import multiply
 
