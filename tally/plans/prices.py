price_outliers: shuffle only suspects again, and counts once less

Symptom: the query shuffled several times the size of the transaction lines it reads.
Evidence: all lines were shuffled with all their ids three times: twice to drop copies and once to meet their product's quartiles; the counts per price were moved three times. With 40 times the sf0.1 lines, 679 MB were written to shuffles.
Fix: lines are first compared with broadcast limits for a fixed number of product buckets, so that only suspects are shuffled for the exact comparison. The quartiles are worked out by stretches of prices instead of a range sort.
Effect: at 1 GB of input CPU 542 -> 499 s, shuffle 1.72 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 2061 -> 1686 s, shuffle 6.65 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 566 -> 474 s, shuffle 1.72 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -10,17 +10,22 @@ from tally.operators.scalar import with_scalars
 from tally.plans.transactions import TXN_RECORDS_SQL, accepted_txns, parsed_txns
 
 
+# Buckets of products whose limits are broadcast, however many products there are.
+BUCKETS = 1 << 17
+
+
 def quartiles(values: DataFrame, key: str, value: str) -> DataFrame:
-    """``key, lower_quartile, upper_quartile``: exact, by counts per distinct value.
+    """``key, lower_quartile, upper_quartile``: exact, by counts per distinct value of whole numbers.
 
     A quartile is the smallest value that at least a quarter (three quarters) of the key's rows do
-    not exceed. The counts are put in order over all tasks together, so that a key with very many
-    rows and values is spread as well: each task adds up its own stretch of a key, and the short
-    list of stretches tells how many rows came before.
+    not exceed. A key's values are put in order by stretches of 65,536 neighbouring numbers, so that a
+    key with very many rows and values is spread over tasks: each stretch adds up its own counts, and
+    the short list of stretches tells how many rows came before.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("rows"))
-    # Stored, as the stretches have to stay the same for both steps.
-    placed = counts.repartitionByRange(key, value).withColumn("stretch", F.spark_partition_id()).checkpoint()
+    counts = values.where(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("rows"))
+    # NULL comes before all numbers.
+    stretch = F.coalesce(F.shiftright(F.col(value).cast("bigint"), 16), F.lit(-(1 << 48)))
+    placed = counts.withColumn("stretch", stretch)
     stretches = placed.groupBy(key, "stretch").agg(F.sum("rows").alias("own"))
     per_key = Window.partitionBy(key)
     before = F.sum("own").over(per_key.orderBy("stretch")) - F.col("own")
@@ -35,21 +40,48 @@ def quartiles(values: DataFrame, key: str, value: str) -> DataFrame:
     return ranked.groupBy(key).agg(smallest(1).alias("lower_quartile"), smallest(3).alias("upper_quartile"))
 
 
-def outliers(records: DataFrame, distance: int = 3) -> DataFrame:
-    """Records whose ``price`` lies more than ``distance`` quartile ranges outside its product's quartiles.
+def with_limits(usual: DataFrame, distance: int = 3) -> DataFrame:
+    """Quartiles with ``lowest`` and ``highest``, ``distance`` quartile ranges outside them.
 
     The limits are decimals, as they can pass 64 bits.
     """
-    usual = quartiles(records, "product_id", "price")
-    low, high, price = (F.col(name).cast("decimal(20,0)") for name in ("lower_quartile", "upper_quartile", "price"))
+    low, high = (F.col(name).cast("decimal(20,0)") for name in ("lower_quartile", "upper_quartile"))
     reach = (high - low) * F.lit(distance)
-    return records.join(usual, "product_id").where((price < low - reach) | (price > high + reach))
+    return usual.withColumn("lowest", low - reach).withColumn("highest", high + reach)
+
+
+def outliers(records: DataFrame, usual: DataFrame) -> DataFrame:
+    """Records whose ``price`` lies outside the limits of their product."""
+    return records.join(usual, "product_id").where(_outside())
+
+
+def suspects(records: DataFrame, usual: DataFrame) -> DataFrame:
+    """All outliers, and few other records, found without a shuffle of the records.
+
+    Products are dealt into ``BUCKETS`` by hash. The broadcast table has the narrowest limits of each
+    bucket, so it stays small with any number of products; only more records then remain to be checked.
+    """
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(BUCKETS))
+    limits = usual.groupBy(bucket.alias("bucket")).agg(F.max("lowest").alias("lowest"), F.min("highest").alias("highest"))
+    return records.withColumn("bucket", bucket).join(F.broadcast(limits), "bucket").where(_outside()).drop("bucket", "lowest", "highest")
+
+
+def _outside() -> Column:
+    price = F.col("price").cast("decimal(20,0)")
+    return (price < F.col("lowest")) | (price > F.col("highest"))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction lines whose price is far from the product's usual ones, likely typing errors."""
-    records = accepted_txns(parsed_txns(spark, tables_dir), ["path", "offset", "transaction_id", "product_id", "price"])
-    return outliers(records).select("path", "offset", "transaction_id", "product_id", "price", "lower_quartile", "upper_quartile")
+    """Transaction lines whose price is far from the product's usual ones, likely typing errors.
+
+    Only suspects are shuffled with all their columns.
+    """
+    parsed = parsed_txns(spark, tables_dir)
+    prices = accepted_txns(parsed, ["product_id", "price"])
+    # Stored, as both steps below need these few rows.
+    usual = with_limits(quartiles(prices, "product_id", "price")).checkpoint()
+    records = accepted_txns(suspects(parsed, usual), ["path", "offset", "transaction_id", "product_id", "price"])
+    return outliers(records, usual).select("path", "offset", "transaction_id", "product_id", "price", "lower_quartile", "upper_quartile")
 
 
 PRICE_OUTLIERS_SQL = f"""

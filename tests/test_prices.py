@@ -33,7 +33,25 @@ def test_quartiles_equal_those_of_a_sorted_list(spark):
     assert got == {key: (rank(own, 0.25), rank(own, 0.75)) for key, own in values.items()}
 
 
-def test_a_price_at_the_limit_is_usual(spark, scratch):
+def test_quartiles_count_null_values_first_and_skip_null_keys(spark):
+    rows = [("a", None), ("a", 1), ("a", 2), ("a", 3), ("b", None), (None, 5), ("", 70000), ("", -70000)]
+    got = {row.k: (row.lower_quartile, row.upper_quartile)
+           for row in prices.quartiles(spark.createDataFrame(rows, "k string, v long"), "k", "v").collect()}
+    assert got == {"a": (1, 2), "b": (None, None), "": (-70000, 70000)}
+
+
+def test_only_suspects_are_shuffled_with_their_ids(spark, sf001):
+    plan = prices.price_outliers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan[:plan.index("FileScan parquet")].splitlines()
+    joined = max(n for n, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    shuffled = max(n for n, line in enumerate(lines) if "Exchange hashpartitioning(path#" in line)
+    assert shuffled < joined  # the plan is printed from its end to the scan
+
+
+@pytest.mark.parametrize("buckets", [1, 1 << 17])
+def test_a_price_at_the_limit_is_usual(spark, scratch, monkeypatch, buckets):
+    monkeypatch.setattr(prices, "BUCKETS", buckets)
+
     def lines(product: str, own: list[int]) -> list[str]:
         return [f"T{i},{product},Toys,1,{price}" for i, price in enumerate(own)]
 
